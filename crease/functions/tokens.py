@@ -9,13 +9,13 @@ text; Spark parses, validates and distributes the records.
 from __future__ import annotations
 
 import json
-
 import sys
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions.json import NULL_TOKENS
 
@@ -24,7 +24,7 @@ from crease.functions.json import NULL_TOKENS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TOKENS = set(NULL_TOKENS)
-_RESULT = "array<struct<json_path string, token string>>"
+_RESULT = T.ArrayType(T.StructType([T.StructField("json_path", T.StringType()), T.StructField("token", T.StringType())]))
 
 
 def _walk(value, path: str, out: list) -> None:
@@ -38,7 +38,6 @@ def _walk(value, path: str, out: list) -> None:
         out.append({"json_path": path, "token": value})
 
 
-@F.pandas_udf(_RESULT)
 def _token_paths(texts: pd.Series) -> pd.Series:
     results = []
     for text in texts:
@@ -52,5 +51,6 @@ def _token_paths(texts: pd.Series) -> pd.Series:
 def null_token_paths(records: DataFrame) -> DataFrame:
     """One row per token string value in records of valid files."""
     valid = records.where("valid").select("file_path", "record_no", F.to_json("record").alias("_json"))
-    found = valid.select("file_path", "record_no", F.explode(_token_paths("_json")).alias("t"))
+    paths = F.pandas_udf(_token_paths, _RESULT)
+    found = valid.select("file_path", "record_no", F.explode(paths("_json")).alias("t"))
     return found.select("file_path", "record_no", F.col("t.json_path").alias("json_path"), F.col("t.token").alias("token"))

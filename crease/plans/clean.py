@@ -16,7 +16,11 @@ from crease.operators.flatten import flatten_array, flatten_array_outer, flatten
 from crease.schemas import MATCH_KEY
 from crease.sources.records import LINEAGE_COLUMNS
 
-INFO = F.col("info")
+
+def info_col() -> Column:
+    """The typed ``info`` struct of a document row."""
+    return F.col("info")
+
 
 HEADER_COLUMNS = [
     *MATCH_KEY, "event_name", "match_stage", "event_date", "event_year", "event_month", "event_day",
@@ -30,7 +34,8 @@ def first_upper(c: Column) -> Column:
     return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 30)))
 
 
-def match_result(info: Column = INFO) -> Column:
+def match_result(info: Column | None = None) -> Column:
+    info = info if info is not None else info_col()
     outcome = info.getField("outcome")
     result = outcome.getField("result")
     return (
@@ -41,25 +46,28 @@ def match_result(info: Column = INFO) -> Column:
     )
 
 
-def event_date(info: Column = INFO) -> Column:
+def event_date(info: Column | None = None) -> Column:
+    info = info if info is not None else info_col()
     return F.get(info.getField("dates"), 0)
 
 
-def team_slot(i: int, info: Column = INFO) -> Column:
+def team_slot(i: int, info: Column | None = None) -> Column:
+    info = info if info is not None else info_col()
     return F.get(info.getField("teams"), i)
 
 
-def other_team(team: Column, info: Column = INFO) -> Column:
+def other_team(team: Column, info: Column | None = None) -> Column:
     """The name in ``teams`` that is not ``team``."""
+    info = info if info is not None else info_col()
     a, b = team_slot(0, info), team_slot(1, info)
     return F.when(team == a, b).when(team == b, a)
 
 
 def match_header(docs: DataFrame) -> DataFrame:
     """One clean header row per document."""
-    event = INFO.getField("event")
-    outcome = INFO.getField("outcome")
-    toss = INFO.getField("toss")
+    event = info_col().getField("event")
+    outcome = info_col().getField("outcome")
+    toss = info_col().getField("toss")
     d = event_date()
     return docs.select(
         *MATCH_KEY,
@@ -69,12 +77,12 @@ def match_header(docs: DataFrame) -> DataFrame:
         F.year(d).alias("event_year"),
         F.month(d).alias("event_month"),
         F.dayofmonth(d).alias("event_day"),
-        INFO.getField("season").alias("season"),
-        INFO.getField("team_type").alias("team_type"),
-        INFO.getField("overs").alias("overs"),
-        INFO.getField("balls_per_over").alias("balls_per_over"),
-        INFO.getField("city").alias("city"),
-        INFO.getField("venue").alias("venue"),
+        info_col().getField("season").alias("season"),
+        info_col().getField("team_type").alias("team_type"),
+        info_col().getField("overs").alias("overs"),
+        info_col().getField("balls_per_over").alias("balls_per_over"),
+        info_col().getField("city").alias("city"),
+        info_col().getField("venue").alias("venue"),
         team_slot(0).alias("first_team"),
         team_slot(1).alias("second_team"),
         match_result().alias("match_result"),
@@ -87,7 +95,7 @@ def match_header(docs: DataFrame) -> DataFrame:
 
 def player_roster(docs: DataFrame) -> DataFrame:
     """One row per name in each team list of ``info.players``."""
-    df = docs.select(*MATCH_KEY, INFO.getField("players").alias("players"), *LINEAGE_COLUMNS)
+    df = docs.select(*MATCH_KEY, info_col().getField("players").alias("players"), *LINEAGE_COLUMNS)
     df = flatten_map(df, "players", "country", "names")
     df = flatten_array(df, "names", "player_name")
     return df.select(*MATCH_KEY, "country", "player_name", *LINEAGE_COLUMNS)
@@ -95,7 +103,7 @@ def player_roster(docs: DataFrame) -> DataFrame:
 
 def match_officials(docs: DataFrame) -> DataFrame:
     """First referee, reserve and TV umpire, and both field umpires of each match."""
-    o = INFO.getField("officials")
+    o = info_col().getField("officials")
     return docs.select(
         *MATCH_KEY,
         F.get(o.getField("match_referees"), 0).alias("match_referee"),

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from crease.functions.calendar import calendar_attributes
 from crease.operators.keys import dense_ids, ordered_ids
-from crease.plans.clean import event_date, team_slot
+from crease.plans.clean import info_col, event_date, team_slot
 from crease.schemas import DATE_DIM, VENUE_ATTRIBUTES, VENUE_DIM
 
-INFO = F.col("info")
 OFFICIAL_ROLES = [
     ("match_referees", 0, "match_referee"),
     ("reserve_umpires", 0, "reserve_umpire"),
@@ -40,7 +39,7 @@ def team_dim(docs: DataFrame) -> DataFrame:
 
 def player_pairs(docs: DataFrame) -> DataFrame:
     """Distinct (team name, player name) pairs from the players maps."""
-    df = docs.select(F.explode(INFO.getField("players")).alias("team_name", "names"))
+    df = docs.select(F.explode(info_col().getField("players")).alias("team_name", "names"))
     return df.select("team_name", F.explode("names").alias("player_name")).where(
         F.col("player_name").isNotNull()
     ).distinct()
@@ -52,12 +51,12 @@ def player_dim(docs: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def city_or_na(city=None):
-    return F.coalesce(city if city is not None else INFO.getField("city"), F.lit("NA"))
+    return F.coalesce(city if city is not None else info_col().getField("city"), F.lit("NA"))
 
 
 def venue_pairs(docs: DataFrame) -> DataFrame:
     return (
-        docs.select(INFO.getField("venue").alias("venue_name"), city_or_na().alias("city"))
+        docs.select(info_col().getField("venue").alias("venue_name"), city_or_na().alias("city"))
         .where(F.col("venue_name").isNotNull())
         .distinct()
     )
@@ -132,7 +131,7 @@ def date_dim(docs: DataFrame) -> DataFrame:
 
 def official_slots(docs: DataFrame) -> DataFrame:
     """(referee_name, referee_type) for the five official slots of each match."""
-    o = INFO.getField("officials")
+    o = info_col().getField("officials")
     slots = F.array(*[F.struct(F.get(o.getField(lst), i).alias("referee_name"), F.lit(role).alias("referee_type"))
                       for lst, i, role in OFFICIAL_ROLES])
     return docs.select(F.explode(slots).alias("s")).select("s.referee_name", "s.referee_type")

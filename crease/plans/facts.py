@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.keys import dense_ids
 from crease.plans.clean import (
+    info_col,
     _innings_balls,
     _sum_over,
     event_date,
@@ -29,7 +30,6 @@ from crease.plans.clean import (
 from crease.plans.dimensions import city_or_na
 from crease.schemas import DELIVERY_FACT, MATCH_FACT, MATCH_KEY, SIDE_MEASURES
 
-INFO = F.col("info")
 
 
 def match_ids(docs: DataFrame) -> DataFrame:
@@ -56,11 +56,11 @@ def _lookup(df: DataFrame, dim: DataFrame, left_on: Column | list, dim_cols: lis
 
 def match_keys(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Each match's date, team, format, venue and referee ids."""
-    o = INFO.getField("officials")
+    o = info_col().getField("officials")
     df = docs.select(
         *MATCH_KEY, "match_id", "info", "innings", "stg_file_name", "stg_file_row_number",
         event_date().alias("_date"), team_slot(0).alias("_ta"), team_slot(1).alias("_tb"),
-        INFO.getField("venue").alias("_venue"), city_or_na().alias("_city"),
+        info_col().getField("venue").alias("_venue"), city_or_na().alias("_city"),
         F.get(o.getField("match_referees"), 0).alias("_referee"),
     )
     df = _lookup(df, dims["date_dim"], F.col("_date"), ["full_dt"], "date_id", "date_id")
@@ -108,18 +108,18 @@ def match_fact(docs: DataFrame, dims: dict[str, DataFrame], keep_key: bool = Fal
     ``docs`` carry ``match_id`` (see ``with_match_ids``).
     """
     keyed = match_keys(docs, dims)
-    toss = INFO.getField("toss")
+    toss = info_col().getField("toss")
     a, b = side_measures(team_slot(0)), side_measures(team_slot(1))
     df = keyed.select(
         "*",
-        INFO.getField("overs").cast("long").alias("total_overs"),
-        INFO.getField("balls_per_over").cast("long").alias("balls_per_over"),
+        info_col().getField("overs").cast("long").alias("total_overs"),
+        info_col().getField("balls_per_over").cast("long").alias("balls_per_over"),
         *[a[m].alias(f"{m}_by_team_a") for m in SIDE_MEASURES],
         *[b[m].alias(f"{m}_by_team_b") for m in SIDE_MEASURES],
         first_upper(toss.getField("decision")).alias("toss_decision"),
         match_result().alias("match_result"),
         toss.getField("winner").alias("_toss_winner"),
-        INFO.getField("outcome").getField("winner").alias("_winner"),
+        info_col().getField("outcome").getField("winner").alias("_winner"),
     )
     df = _lookup(df, dims["team_dim"], F.col("_toss_winner"), ["team_name"], "team_id", "toss_winner_team_id")
     df = _lookup(df, dims["team_dim"], F.col("_winner"), ["team_name"], "team_id", "winner_team_id")

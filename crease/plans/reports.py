@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crease.plans.clean import (
+    info_col,
     _innings_balls,
     _sum_over,
     balls,
@@ -23,7 +24,6 @@ from crease.plans.clean import (
 )
 from crease.schemas import MATCH_KEY
 
-INFO = F.col("info")
 DOC = ["stg_file_name", "stg_file_row_number"]
 
 
@@ -33,7 +33,7 @@ def _count(pred: Column) -> Column:
 
 def team_results(docs: DataFrame) -> DataFrame:
     """Matches, wins, losses, ties, no results and draws per team and format."""
-    outcome = INFO.getField("outcome")
+    outcome = info_col().getField("outcome")
     df = docs.select(
         "match_type", outcome.getField("winner").alias("winner"), outcome.getField("result").alias("result"),
         F.explode(F.array(team_slot(0), team_slot(1))).alias("team"),
@@ -50,7 +50,7 @@ def team_results(docs: DataFrame) -> DataFrame:
 
 def toss_impact(docs: DataFrame) -> DataFrame:
     """How often the toss winner also wins, by format and toss decision."""
-    toss, outcome = INFO.getField("toss"), INFO.getField("outcome")
+    toss, outcome = info_col().getField("toss"), info_col().getField("outcome")
     df = docs.where(
         toss.getField("winner").isNotNull() & outcome.getField("winner").isNotNull()
     ).select(
@@ -67,7 +67,7 @@ def venue_scoring(docs: DataFrame) -> DataFrame:
     """Average first-innings total and match count per venue and format."""
     first = F.get(F.col("innings"), 0)
     df = docs.where(F.coalesce(F.array_size("innings"), F.lit(0)) > 0).select(
-        INFO.getField("venue").alias("venue"), "match_type", innings_figures(first)["runs"].alias("r1"))
+        info_col().getField("venue").alias("venue"), "match_type", innings_figures(first)["runs"].alias("r1"))
     return df.groupBy("venue", "match_type").agg(
         F.count(F.lit(1)).alias("matches"), F.avg("r1").cast("double").alias("first_innings_avg"))
 
@@ -180,7 +180,7 @@ def dismissal_kinds(docs: DataFrame) -> DataFrame:
 def head_to_head(docs: DataFrame) -> DataFrame:
     """Results between each pair of teams (team_1 the lesser name)."""
     a, b = team_slot(0), team_slot(1)
-    winner = INFO.getField("outcome").getField("winner")
+    winner = info_col().getField("outcome").getField("winner")
     df = docs.where(a.isNotNull() & b.isNotNull()).select(
         F.least(a, b).alias("team_1"), F.greatest(a, b).alias("team_2"), "match_type", winner.alias("winner"))
     return df.groupBy("team_1", "team_2", "match_type").agg(
@@ -195,7 +195,7 @@ def season_summary(docs: DataFrame) -> DataFrame:
     """Matches, balls, runs and wickets per season, format and gender."""
     all_balls = F.flatten(F.transform(F.coalesce(F.col("innings"), F.array()), _innings_balls))
     df = docs.select(
-        INFO.getField("season").alias("season"), "match_type", "gender",
+        info_col().getField("season").alias("season"), "match_type", "gender",
         F.array_size(all_balls).cast("long").alias("b"),
         _sum_over(all_balls, lambda d: d.getField("runs").getField("total")).alias("r"),
         _sum_over(all_balls, lambda d: F.array_size(d.getField("wickets"))).alias("w"),
@@ -205,7 +205,7 @@ def season_summary(docs: DataFrame) -> DataFrame:
 
 
 def player_of_match_awards(docs: DataFrame) -> DataFrame:
-    df = docs.select(F.explode(INFO.getField("player_of_match")).alias("player_name"), "match_type")
+    df = docs.select(F.explode(info_col().getField("player_of_match")).alias("player_name"), "match_type")
     return df.where(F.col("player_name").isNotNull()).groupBy("player_name", "match_type").agg(
         F.count(F.lit(1)).alias("awards"))
 
@@ -214,14 +214,15 @@ OFFICIAL_LISTS = [("match_referees", "match_referee"), ("reserve_umpires", "rese
                   ("tv_umpires", "tv_umpire"), ("umpires", "umpire")]
 
 
+def _role_entries(names: Column, role: str) -> Column:
+    return F.transform(F.coalesce(names, F.array().cast("array<string>")),
+                       lambda n: F.struct(n.alias("official"), F.lit(role).alias("role")))
+
+
 def official_appearances(docs: DataFrame) -> DataFrame:
     """Matches per official and role (a name listed twice in one match counts once)."""
-    o = INFO.getField("officials")
-    entries = F.flatten(F.array(*[
-        F.transform(F.coalesce(o.getField(lst), F.array().cast("array<string>")),
-                    lambda n, role=role: F.struct(n.alias("official"), F.lit(role).alias("role")))
-        for lst, role in OFFICIAL_LISTS
-    ]))
+    o = info_col().getField("officials")
+    entries = F.flatten(F.array(*[_role_entries(o.getField(lst), role) for lst, role in OFFICIAL_LISTS]))
     df = docs.select(F.explode(F.array_distinct(entries)).alias("e")).select("e.official", "e.role")
     return df.where(F.col("official").isNotNull()).groupBy("official", "role").agg(F.count(F.lit(1)).alias("matches"))
 
