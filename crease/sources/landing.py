@@ -23,6 +23,9 @@ LANDED_SCHEMA = T.StructType(
 )
 LANDED_COLUMNS = [f.name for f in LANDED_SCHEMA.fields]
 
+# The fixed schema of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def read_landed_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing table (one row per file) as a batch."""
@@ -71,6 +74,7 @@ def stream_landed_dir(spark: SparkSession, root: str, glob: str = "*.json", max_
     """Stream files as they land in a directory; each file is read once."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", glob)
     )

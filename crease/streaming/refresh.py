@@ -124,9 +124,10 @@ def committed_batches(spark: SparkSession, lay: Layout, before: int | None = Non
     return sorted(i for i in ids if before is None or i < before)
 
 
-def read_table(spark: SparkSession, lay: Layout, name: str, before: int | None = None) -> DataFrame | None:
+def read_table(spark: SparkSession, lay: Layout, name: str, before: int | None = None,
+               batches: list[int] | None = None) -> DataFrame | None:
     """Rows of a refresh table from committed batches (earlier than ``before`` if given)."""
-    batches = committed_batches(spark, lay, before)
+    batches = committed_batches(spark, lay, before) if batches is None else batches
     path = lay.table(name)
     if not batches or not _exists(spark, path):
         return None
@@ -166,12 +167,17 @@ def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list
 def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id: int) -> None:
     """Carry one micro-batch of raw records through clean, dimensions and facts."""
     accepted = batch.where(F.col("reason").isNull()).select(*RC.RAW_COLUMNS)
-    docs = typed_documents(accepted).checkpoint(eager=True)
+    docs = typed_documents(accepted).persist()
     if docs.isEmpty():
+        docs.unpersist()
         return
+    done = committed_batches(spark, lay, before=batch_id)
+
+    def earlier(name: str) -> DataFrame | None:
+        return read_table(spark, lay, name, batches=done)
 
     # First arrival wins: drop keys already loaded, then pick one per key in the batch.
-    seen = read_table(spark, lay, "match_detail_clean", before=batch_id)
+    seen = earlier("match_detail_clean")
     complete = F.col("match_type").isNotNull() & F.col("gender").isNotNull() & F.col("match_type_number").isNotNull()
     if seen is not None:
         loaded = seen.where(complete).select(*MATCH_KEY).distinct()
@@ -179,7 +185,7 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     else:
         fresh = docs
     winners_ids = winner_ids(fresh, rule="arrival")
-    win = docs.join(winners_ids, DOC_ID, "left_semi").checkpoint(eager=True)
+    win = docs.join(winners_ids, DOC_ID, "left_semi").persist()
     lost = docs.join(winners_ids, DOC_ID, "left_anti").select(
         "stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts",
         F.lit(RC.REASON_DUPLICATE_MATCH).alias("reason"))
@@ -192,11 +198,11 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     _write(C.side_totals(win).drop("side_no", "winner"), lay, "side_scores", batch_id)
 
     # Dimensions, teams before players.
-    prev = {d: read_table(spark, lay, d, before=batch_id) for d in DIMS}
+    prev = {d: earlier(d) for d in DIMS}
     new_teams, teams = _extend(spark, prev["team_dim"], DM.team_names(win), ["team_name"], "team_id",
                                "team_id long, team_name string", ordered=True)
     _write(new_teams, lay, "team_dim", batch_id)
-    teams = teams.checkpoint(eager=True)
+    teams = teams.persist()
     pairs = DM.player_pairs(win).join(F.broadcast(teams), "team_name").select("team_id", "player_name")
     new_players, players = _extend(spark, prev["player_dim"], pairs, ["team_id", "player_name"], "player_id",
                                    "player_id long, team_id long, player_name string")
@@ -219,19 +225,19 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     new_days, days = _extend_calendar(spark, prev["date_dim"], win)
     _write(new_days, lay, "date_dim", batch_id)
 
-    dims = {"team_dim": teams, "player_dim": players.checkpoint(eager=True), "venue_dim": venues,
+    dims = {"team_dim": teams, "player_dim": players.persist(), "venue_dim": venues,
             "match_type_dim": formats, "date_dim": days, "referee_dim": referees}
 
     # Facts: only matches not yet in the match fact; deliveries only for matches without them.
-    prev_fact = read_table(spark, lay, "match_fact", before=batch_id)
+    prev_fact = earlier("match_fact")
     ids = FT.match_ids(win)
     start = _max_id(prev_fact, "match_id")
     keyed = win.join(ids, DOC_ID).withColumn("match_id", F.col("match_id") + F.lit(start))
     if prev_fact is not None:
         keyed = keyed.join(prev_fact.select(*MATCH_KEY).where(complete), MATCH_KEY, "left_anti")
-    keyed = keyed.checkpoint(eager=True)
+    keyed = keyed.persist()
     _write(FT.match_fact(keyed, dims, keep_key=True), lay, "match_fact", batch_id)
-    prev_deliv = read_table(spark, lay, "delivery_fact", before=batch_id)
+    prev_deliv = earlier("delivery_fact")
     deliv_docs = keyed
     if prev_deliv is not None:
         deliv_docs = keyed.join(prev_deliv.select("match_id").distinct(), "match_id", "left_anti")
@@ -240,6 +246,8 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     # Completion marker last: readers ignore batches without it.
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
         .parquet(f"{lay.markers}/marker={batch_id}")
+    for df in (docs, win, teams, dims["player_dim"], keyed):
+        df.unpersist()
 
 
 def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataFrame) -> tuple[DataFrame, DataFrame]:
