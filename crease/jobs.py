@@ -36,12 +36,12 @@ def _path(tables_dir: str, name: str) -> str:
 
 def backlog_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     tune_session(spark)
-    return LD.read_landed_table(spark, _path(tables_dir, BACKLOG))
+    return LD.spread(LD.read_landed_table(spark, _path(tables_dir, BACKLOG)))
 
 
 def all_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     tune_session(spark)
-    return LD.read_landed_tables(spark, [_path(tables_dir, BACKLOG), _path(tables_dir, ARRIVALS)])
+    return LD.spread(LD.read_landed_tables(spark, [_path(tables_dir, BACKLOG), _path(tables_dir, ARRIVALS)]))
 
 
 def grounds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ def winners(files: DataFrame, rule: str = "revision") -> DataFrame:
 
 
 def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return LD.file_manifest(backlog_files(spark, tables_dir))
+    tune_session(spark)
+    return LD.file_manifest(LD.read_landed_table(spark, _path(tables_dir, BACKLOG)))
 
 
 def json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

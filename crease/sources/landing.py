@@ -91,6 +91,21 @@ def stream_landed_table(spark: SparkSession, root: str, max_files: int | None =
     return reader.parquet(root).select(*LANDED_COLUMNS)
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread a landing table over all cores when it arrives in fewer splits.
+
+    Parsing JSON is the costly step and a file is parsed in the task that
+    reads it. A small landing table may sit in one or two Parquet row groups,
+    which would leave most cores idle, so it is dealt out round-robin first.
+    A large table already has many more splits than cores and is left as is,
+    so at scale this adds no shuffle.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def file_manifest(files: DataFrame) -> DataFrame:
     """Every landed file with its size and landing time; nothing is parsed."""
     return files.select("file_path", "file_size", "modified_ts")
