@@ -59,7 +59,8 @@ def loaded_documents(files: DataFrame) -> DataFrame:
 
 
 def winners(files: DataFrame, rule: str = "revision") -> DataFrame:
-    return winning_documents(loaded_documents(files), rule)
+    """The documents that count, one per match, materialised once for all branches."""
+    return winning_documents(loaded_documents(files), rule).checkpoint(eager=True)
 
 
 # ---------------------------------------------------------------- ingest
@@ -178,7 +179,8 @@ def _winners_and_dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
         "date_dim": DM.date_dim(docs),
         "referee_dim": DM.referee_dim(docs),
     }
-    return docs, dims
+    # Each dimension is looked up several times; compute it once.
+    return docs, {k: (v if k == "team_dim" else v.checkpoint(eager=True)) for k, v in dims.items()}
 
 
 def team_dim(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,7 +124,8 @@ def match_fact(docs: DataFrame, dims: dict[str, DataFrame], keep_key: bool = Fal
     df = _lookup(df, dims["team_dim"], F.col("_toss_winner"), ["team_name"], "team_id", "toss_winner_team_id")
     df = _lookup(df, dims["team_dim"], F.col("_winner"), ["team_name"], "team_id", "winner_team_id")
     cols = [f.name for f in MATCH_FACT.fields]
-    return df.select(*(MATCH_KEY if keep_key else []), *cols)
+    keys = [*MATCH_KEY, "stg_file_name", "stg_file_row_number"] if keep_key else []
+    return df.select(*keys, *cols)
 
 
 def _joined_sorted(arr: Column) -> Column:
@@ -279,14 +280,18 @@ def document_ball_totals(docs: DataFrame) -> DataFrame:
 def cross_layer_reconciliation(docs: DataFrame, clean_deliveries: DataFrame, fact: DataFrame,
                                delivery_fact_rows: DataFrame) -> DataFrame:
     """Ball counts and run totals per match in documents, clean deliveries and the fact."""
+    doc_id = ["stg_file_name", "stg_file_row_number"]
     doc = document_ball_totals(docs)
-    clean = clean_deliveries.groupBy(*MATCH_KEY).agg(
+    clean = clean_deliveries.groupBy(*doc_id).agg(
         F.count(F.lit(1)).alias("balls_clean"), F.sum(F.col("total").cast("long")).alias("runs_clean"))
     fct = delivery_fact_rows.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("balls_fact"),
         F.sum((F.coalesce(F.col("runs"), F.lit(0)) + F.col("extra_runs")).cast("long")).alias("runs_fact"))
-    keyed = fact.select(*MATCH_KEY, "match_id").join(fct, "match_id", "left").drop("match_id")
-    out = doc.join(clean, MATCH_KEY, "left").join(keyed, MATCH_KEY, "left")
+    keyed = fact.select(*doc_id, "match_id").join(fct, "match_id", "left").drop("match_id")
+    # Layers are matched on the document's lineage, which is unique even when
+    # a natural key part is missing.
+    out = doc.join(clean, doc_id, "left").join(keyed, doc_id, "left")
+
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("long")
 

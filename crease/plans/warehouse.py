@@ -30,11 +30,14 @@ from crease.plans import dimensions as DM
 from crease.plans import facts as FT
 from crease.plans.documents import resolve_matches, typed_documents, winning_documents
 from crease.functions.json import content_md5
+from crease.operators.checks import null_counts
+from crease.schemas import NOT_NULL
 from crease.sources import records as RC
 
 LAYERS = {
     "match_raw_tbl": "raw", "load_rejects": "raw", "loaded_files": "raw",
     "match_detail_clean": "clean", "player_clean_tbl": "clean", "delivery_clean_tbl": "clean",
+    "clean_not_null_counts": "clean",
 }
 CLEAN_TABLES = ["match_detail_clean", "player_clean_tbl", "delivery_clean_tbl"]
 DIMENSION_TABLES = ["team_dim", "player_dim", "venue_dim", "match_type_dim", "date_dim", "referee_dim"]
@@ -155,6 +158,10 @@ def build_clean(spark: SparkSession, raw: RawLoad, wh: Warehouse, rule: str = "r
     wh.write(C.match_header(docs), "match_detail_clean")
     wh.write(C.player_roster(docs), "player_clean_tbl")
     wh.write(C.delivery_detail(docs, lineage=True), "delivery_clean_tbl")
+    # Declared key columns must be filled; the counts are kept beside the tables.
+    clean = {t: wh.read(spark, t) for t in CLEAN_TABLES}
+    keys = {t: cols for t, cols in NOT_NULL.items() if t in clean}
+    wh.write(null_counts(clean, keys), "clean_not_null_counts")
     return docs
 
 

@@ -185,3 +185,16 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
     a = {r["k"]: r["id"] for r in dense_ids(keys.repartition(3), ["k"], "id").collect()}
     b = {r["k"]: r["id"] for r in dense_ids(keys.repartition(11), ["k"], "id", ).collect()}
     assert a == b and sorted(a.values()) == list(range(1, 5001))
+
+
+def test_raw_load_twice_adds_nothing(spark, tmp_path):
+    from crease.plans import warehouse as WH
+    files = D.landed(spark, [("r/1.json", D.text(D.match(1)), D.at(1)), ("r/bad.json", "{", D.at(1)),
+                             ("r/2.json", "[" + D.text(D.match(2)) + "]", D.at(2))])
+    root = str(tmp_path / "wh")
+    first = WH.load_raw(spark, files, root)
+    assert first.raw().count() == 2 and first.rejects().count() == 1
+    again = WH.load_raw(spark, files, root)
+    assert again.raw().count() == 2 and again.rejects().count() == 1
+    more = D.landed(spark, [("r/3.json", D.text(D.match(3)), D.at(3))])
+    assert WH.load_raw(spark, more, root).raw().count() == 3
