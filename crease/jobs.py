@@ -83,6 +83,10 @@ def json_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TK.null_token_paths(RC.file_records(backlog_files(spark, tables_dir), null_tokens=False))
 
 
+def duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RC.duplicate_content(all_files(spark, tables_dir))
+
+
 def file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.file_lineage(backlog_files(spark, tables_dir))
 
@@ -200,6 +204,10 @@ def venue_dim_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DM.venue_dim_enriched(winners(backlog_files(spark, tables_dir)), grounds(spark, tables_dir))
 
 
+def unmatched_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DM.unmatched_venues(winners(backlog_files(spark, tables_dir)), grounds(spark, tables_dir))
+
+
 def match_type_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DM.match_type_dim(winners(backlog_files(spark, tables_dir)))
 

@@ -101,6 +101,15 @@ def venue_dim_enriched(docs: DataFrame, grounds: DataFrame) -> DataFrame:
     return conform(venues.join(picked, "venue_id", "left"), VENUE_DIM)
 
 
+def unmatched_venues(docs: DataFrame, grounds: DataFrame) -> DataFrame:
+    """(venue, city) pairs of the documents that no grounds row matches, with their match counts."""
+    pairs = docs.select(info_col().getField("venue").alias("venue_name"), city_or_na().alias("city")) \
+        .where(F.col("venue_name").isNotNull()).groupBy("venue_name", "city").agg(F.count(F.lit(1)).alias("matches"))
+    g = grounds.select(F.lower(F.trim(F.col("venue_name"))).alias("_g_name"), F.col("city").alias("_g_city")).distinct()
+    cond = (F.lower(F.trim(pairs["venue_name"])) == g["_g_name"]) & (g["_g_city"].isNull() | (g["_g_city"] == pairs["city"]))
+    return pairs.join(g, cond, "left_anti")
+
+
 def match_type_dim(docs: DataFrame) -> DataFrame:
     fmt = docs.select(F.col("match_type")).where(F.col("match_type").isNotNull()).distinct()
     return ordered_ids(fmt, ["match_type"], "match_type_id")

@@ -154,13 +154,15 @@ def raw_rows(files: DataFrame) -> DataFrame:
     return classified_records(files).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
 
 
-def reject_rows(files: DataFrame) -> DataFrame:
-    """Rejects in the side-table layout: lineage, reason and the record as JSON text."""
-    c = classified_records(files).where(F.col("reason").isNotNull())
-    return c.select(
-        "stg_file_name",
-        F.when(F.col("reason") != REASON_INVALID_JSON, F.col("stg_file_row_number")).alias("stg_file_row_number"),
-        "stg_file_hashkey",
-        "stg_modified_ts",
-        "reason",
-    )
+def duplicate_content(files: DataFrame) -> DataFrame:
+    """Files whose content equals another file's (same MD5), for spotting resends.
+
+    Copies are counted with a partial aggregate per hash, so one hash shared
+    by very many files (for example empty files) is combined inside each task.
+    """
+    hashed = files.select("file_path", "file_size", "modified_ts", J.content_md5(F.col("content")).alias("hashkey"))
+    groups = hashed.groupBy("hashkey").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("modified_ts").alias("first_landed")
+    ).where(F.col("copies") > 1)
+    return hashed.join(groups, "hashkey").select(
+        "file_path", "hashkey", "file_size", "modified_ts", "copies", "first_landed")
