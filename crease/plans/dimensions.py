@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.calendar import calendar_attributes
 from crease.operators.keys import dense_ids, ordered_ids
+from crease.operators.joins import broadcast_if_small
 from crease.plans.clean import info_col, event_date, team_slot
 from crease.schemas import DATE_DIM, VENUE_ATTRIBUTES, VENUE_DIM
 
@@ -46,7 +47,7 @@ def player_pairs(docs: DataFrame) -> DataFrame:
 
 
 def player_dim(docs: DataFrame, teams: DataFrame) -> DataFrame:
-    pairs = player_pairs(docs).join(F.broadcast(teams), "team_name").select("team_id", "player_name").distinct()
+    pairs = player_pairs(docs).join(broadcast_if_small(teams), "team_name").select("team_id", "player_name").distinct()
     return dense_ids(pairs, ["team_id", "player_name"], "player_id").select("player_id", "team_id", "player_name")
 
 

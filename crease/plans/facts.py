@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crease.operators.joins import broadcast_if_small
 from crease.operators.keys import dense_ids
 from crease.plans.clean import (
     info_col,
@@ -44,8 +45,12 @@ def with_match_ids(docs: DataFrame) -> DataFrame:
 
 
 def _lookup(df: DataFrame, dim: DataFrame, left_on: Column | list, dim_cols: list[str], id_col: str, alias: str) -> DataFrame:
-    """Left join to a small dimension under a role name; unmatched rows keep a NULL id."""
-    d = F.broadcast(dim.select(*[F.col(c).alias(f"{alias}__{c}") for c in dim_cols], F.col(id_col).alias(alias)))
+    """Left join to a dimension under a role name; unmatched rows keep a NULL id.
+
+    Dimensions here (teams, formats, venues, officials, days) are small by
+    nature; the broadcast is still behind a row-count check.
+    """
+    d = broadcast_if_small(dim.select(*[F.col(c).alias(f"{alias}__{c}") for c in dim_cols], F.col(id_col).alias(alias)))
     lefts = left_on if isinstance(left_on, list) else [left_on]
     cond = None
     for l, c in zip(lefts, dim_cols):
@@ -155,7 +160,8 @@ def delivery_fact(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
     b = _lookup(b, dims["team_dim"], F.col("_bat_team"), ["team_name"], "team_id", "team_id")
     b = _lookup(b, dims["team_dim"], F.col("_bowl_team"), ["team_name"], "team_id", "_bowl_team_id")
-    players = dims["player_dim"].select("team_id", "player_name", "player_id")
+    # The player dimension grows with the data: broadcast only below the row bound.
+    players = broadcast_if_small(dims["player_dim"].select("team_id", "player_name", "player_id"))
     for role, team_col, name_col in [("batter_id", "team_id", "_batter"), ("non_striker_id", "team_id", "_non_striker"),
                                      ("bowler_id", "_bowl_team_id", "_bowler")]:
         p = players.select(F.col("team_id").alias(f"{role}__t"), F.col("player_name").alias(f"{role}__n"),
@@ -249,7 +255,7 @@ def match_scorecard(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     t = dims["team_dim"]
 
     def label(df, id_col, name):
-        return df.join(F.broadcast(t.select(F.col("team_id").alias(f"_{name}"), F.col("team_name").alias(name))),
+        return df.join(broadcast_if_small(t.select(F.col("team_id").alias(f"_{name}"), F.col("team_name").alias(name))),
                        F.col(id_col) == F.col(f"_{name}"), "left").drop(f"_{name}")
 
     df = fact
@@ -258,8 +264,8 @@ def match_scorecard(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         df = label(df, id_col, name)
     v = dims["venue_dim"].select(F.col("venue_id").alias("_v"), F.col("venue_name").alias("venue"), "city")
     dd = dims["date_dim"].select(F.col("date_id").alias("_d"), F.col("full_dt").alias("event_date"))
-    df = df.join(F.broadcast(v), F.col("venue_id") == F.col("_v"), "left").join(
-        F.broadcast(dd), F.col("date_id") == F.col("_d"), "left")
+    df = df.join(broadcast_if_small(v), F.col("venue_id") == F.col("_v"), "left").join(
+        broadcast_if_small(dd), F.col("date_id") == F.col("_d"), "left")
     return df.select(
         *MATCH_KEY, "event_date", "team_a", "team_b", "venue", "city", "toss_winner", "toss_decision", "winner",
         F.col("total_score_by_team_a").alias("runs_a"), F.col("wicket_lost_by_team_a").alias("wickets_a"),

@@ -76,38 +76,54 @@ def _ball_rows(docs: DataFrame) -> DataFrame:
     return balls(docs, [*MATCH_KEY, "info", *DOC])
 
 
-def batter_stats(docs: DataFrame) -> DataFrame:
-    """Career batting figures per player and format."""
-    b = _ball_rows(docs).select(
-        "match_type", *DOC, "innings_no",
-        F.col("d.batter").alias("batter"), F.col("d.non_striker").alias("non_striker"),
-        F.col("d.runs.batter").alias("runs"), F.col("d.extras").alias("extras"), F.col("d.wickets").alias("wickets"),
+def _batting_event(name: Column, appear: int, faced_any: Column, faced: Column, runs: Column, out: int) -> Column:
+    return F.struct(
+        name.alias("name"), F.lit(appear).alias("appear"), faced_any.cast("long").alias("faced_any"),
+        faced.cast("long").alias("faced"), runs.cast("long").alias("runs"), F.lit(out).cast("long").alias("out"),
     )
-    wide = F.coalesce(F.map_contains_key("extras", F.lit("wides")), F.lit(False))
-    faced = b.where(F.col("batter").isNotNull()).groupBy("batter", "match_type").agg(
-        F.sum(F.col("runs").cast("long")).alias("runs"),
-        _count(~wide).alias("balls_faced"),
-        _count(F.col("runs") == 4).alias("fours"),
-        _count(F.col("runs") == 6).alias("sixes"),
-    )
-    appear = (
-        b.select("match_type", *DOC, "innings_no", F.explode(F.array("batter", "non_striker")).alias("batter"))
-        .where(F.col("batter").isNotNull())
-        .select("batter", "match_type", *DOC, "innings_no").distinct()
-        .groupBy("batter", "match_type").agg(F.count(F.lit(1)).alias("innings"))
+
+
+def batter_stats(docs: DataFrame) -> DataFrame:
+    """Career batting figures per player and format.
+
+    Each ball is read once and turned into events (the batter facing it, the
+    non-striker at the crease, each player dismissed); events are summed per
+    player and innings, then per player and format, both with partial
+    aggregation before the shuffle.
+    """
+    d = F.col("d")
+    wide = F.coalesce(F.map_contains_key(d.getField("extras"), F.lit("wides")), F.lit(False))
+    r = F.coalesce(d.getField("runs").getField("batter"), F.lit(0))
+    zero = F.lit(0)
+    events = F.concat(
+        F.array(
+            _batting_event(d.getField("batter"), 1, F.lit(1), F.when(wide, 0).otherwise(1), r, 0),
+            _batting_event(d.getField("non_striker"), 1, zero, zero, zero, 0),
+        ),
+        F.transform(F.coalesce(d.getField("wickets"), F.array()),
+                    lambda w: _batting_event(w.getField("player_out"), 0, zero, zero, zero, 1)),
     )
-    outs = (
-        b.select("match_type", F.explode("wickets").alias("w"))
-        .select(F.col("w.player_out").alias("batter"), "match_type")
-        .where(F.col("batter").isNotNull())
-        .groupBy("batter", "match_type").agg(F.count(F.lit(1)).alias("dismissals"))
+    e = _ball_rows(docs).select("match_type", *DOC, "innings_no", r.alias("_r"), F.explode(events).alias("e")) \
+        .where(F.col("e.name").isNotNull())
+    per_innings = e.groupBy(F.col("e.name").alias("batter"), "match_type", *DOC, "innings_no").agg(
+        F.max("e.appear").alias("appear"),
+        F.sum("e.faced_any").alias("faced_any"),
+        F.sum("e.faced").alias("faced"),
+        F.sum("e.runs").alias("runs"),
+        F.sum(F.when(F.col("e.faced_any") == 1, (F.col("_r") == 4).cast("long")).otherwise(0)).alias("fours"),
+        F.sum(F.when(F.col("e.faced_any") == 1, (F.col("_r") == 6).cast("long")).otherwise(0)).alias("sixes"),
+        F.sum("e.out").alias("out"),
     )
-    out = faced.join(appear, ["batter", "match_type"], "left").join(outs, ["batter", "match_type"], "left")
-    return out.select(
-        "batter", "match_type", F.coalesce("innings", F.lit(0)).cast("long").alias("innings"),
-        F.coalesce("runs", F.lit(0)).cast("long").alias("runs"), "balls_faced", "fours", "sixes",
-        F.coalesce("dismissals", F.lit(0)).cast("long").alias("dismissals"),
+    career = per_innings.groupBy("batter", "match_type").agg(
+        F.sum("appear").cast("long").alias("innings"),
+        F.sum("faced_any").alias("_faced_any"),
+        F.sum("runs").cast("long").alias("runs"),
+        F.sum("faced").cast("long").alias("balls_faced"),
+        F.sum("fours").cast("long").alias("fours"),
+        F.sum("sixes").cast("long").alias("sixes"),
+        F.sum("out").cast("long").alias("dismissals"),
     )
+    return career.where(F.col("_faced_any") > 0).drop("_faced_any")
 
 
 # Dismissal kinds not credited to the bowler.

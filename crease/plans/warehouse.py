@@ -31,6 +31,7 @@ from crease.plans import facts as FT
 from crease.plans.documents import resolve_matches, typed_documents, winning_documents
 from crease.functions.json import content_md5
 from crease.operators.checks import null_counts
+from crease.operators.joins import broadcast_if_small
 from crease.schemas import NOT_NULL
 from crease.sources import records as RC
 
@@ -84,7 +85,7 @@ def read_committed(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
     if not _exists(spark, log):
         return df.limit(0).drop("load_id")
     done = spark.read.parquet(log).select("load_id").distinct()
-    return df.join(F.broadcast(done), "load_id", "left_semi").drop("load_id")
+    return df.join(broadcast_if_small(done), "load_id", "left_semi").drop("load_id")
 
 
 @dataclass

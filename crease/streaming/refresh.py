@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from crease.functions.calendar import calendar_attributes
 from crease.operators.keys import dense_ids, ordered_ids
+from crease.operators.joins import broadcast_if_small
 from crease.plans import clean as C
 from crease.plans import dimensions as DM
 from crease.plans import facts as FT
@@ -203,7 +204,7 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
                                "team_id long, team_name string", ordered=True)
     _write(new_teams, lay, "team_dim", batch_id)
     teams = teams.persist()
-    pairs = DM.player_pairs(win).join(F.broadcast(teams), "team_name").select("team_id", "player_name")
+    pairs = DM.player_pairs(win).join(broadcast_if_small(teams), "team_name").select("team_id", "player_name")
     new_players, players = _extend(spark, prev["player_dim"], pairs, ["team_id", "player_name"], "player_id",
                                    "player_id long, team_id long, player_name string")
     _write(new_players, lay, "player_dim", batch_id)
