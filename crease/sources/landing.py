@@ -106,6 +106,10 @@ def spread(files: DataFrame) -> DataFrame:
     return files
 
 
+# The manifest in SQL over a landing table registered as ``match_files``.
+FILE_MANIFEST_SQL = "SELECT file_path, file_size, modified_ts FROM match_files"
+
+
 def file_manifest(files: DataFrame) -> DataFrame:
     """Every landed file with its size and landing time; nothing is parsed."""
     return files.select("file_path", "file_size", "modified_ts")

@@ -442,3 +442,32 @@ def test_json_null_tokens(spark, tables_dir, files):
             for p, t in found:
                 exp[(f["file_path"], i + 1, p, t)] += 1
     assert rows(jobs.json_null_tokens(spark, tables_dir)) == exp
+
+
+def test_file_manifest_matches_sql(spark, tables_dir):
+    import duckdb
+
+    from crease.sources.landing import FILE_MANIFEST_SQL
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW match_files AS SELECT * FROM '{tables_dir}/match_files.parquet'")
+    exp = Counter((p, s, t.replace(tzinfo=None)) for p, s, t in con.execute(FILE_MANIFEST_SQL).fetchall())
+    assert rows(jobs.file_manifest(spark, tables_dir)) == exp
+
+
+def test_venue_dim_enriched(spark, tables_dir, win):
+    import pyarrow.parquet as pq
+    grounds = pq.read_table(f"{tables_dir}/grounds.parquet").to_pylist()
+    attrs = ["state", "country", "continent", "end_names", "capacity", "pitch", "flood_light", "established_dt",
+             "playing_area", "other_sports", "curator", "latitude", "longitude"]
+    distinct = {tuple(sorted((k, v) for k, v in g.items())) for g in grounds}
+    distinct = [dict(g) for g in distinct]
+    got = {(r["venue_name"], r["city"]): r for r in jobs.venue_dim_enriched(spark, tables_dir).collect()}
+    venues = {(d["info"].get("venue"), d["info"].get("city") or "NA") for _, _, d, _ in win}
+    assert set(got) == venues
+    for (v, c), r in got.items():
+        match = [g for g in distinct if (g["venue_name"] or "").strip().lower() == v.strip().lower()
+                 and (g["city"] is None or g["city"] == c)]
+        exp = [match[0][a] for a in attrs] if len(match) == 1 else [None] * len(attrs)
+        out = [r[a if a != "latitude" else "lattitude"] for a in attrs]
+        assert [_norm(x) for x in out] == [_norm(x) for x in exp], (v, c)
