@@ -59,8 +59,8 @@ def loaded_documents(files: DataFrame) -> DataFrame:
 
 
 def winners(files: DataFrame, rule: str = "revision") -> DataFrame:
-    """The documents that count, one per match, materialised once for all branches."""
-    return winning_documents(loaded_documents(files), rule).checkpoint(eager=True)
+    """The documents that count, one per match."""
+    return winning_documents(loaded_documents(files), rule)
 
 
 # ---------------------------------------------------------------- ingest
@@ -173,7 +173,8 @@ def clean_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _winners_and_dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    docs = winners(backlog_files(spark, tables_dir))
+    # The winners feed six dimensions and the facts: materialise them once.
+    docs = winners(backlog_files(spark, tables_dir)).checkpoint(eager=True)
     teams = DM.team_dim(docs).checkpoint(eager=True)
     dims = {
         "team_dim": teams,

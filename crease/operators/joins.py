@@ -18,6 +18,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     counting it is cheap. A larger side is left to an ordinary shuffle join,
     which adaptive execution may still turn into a broadcast at run time.
     """
+    decided = getattr(df, "_crease_sized", None)
+    if decided is not None:
+        return decided
     if max_rows is None:
         max_rows = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    out = F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    # Remember the decision on both frames, so a dimension joined under
+    # several roles is counted once.
+    df._crease_sized = out
+    out._crease_sized = out
+    return out

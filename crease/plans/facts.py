@@ -50,7 +50,7 @@ def _lookup(df: DataFrame, dim: DataFrame, left_on: Column | list, dim_cols: lis
     Dimensions here (teams, formats, venues, officials, days) are small by
     nature; the broadcast is still behind a row-count check.
     """
-    d = broadcast_if_small(dim.select(*[F.col(c).alias(f"{alias}__{c}") for c in dim_cols], F.col(id_col).alias(alias)))
+    d = broadcast_if_small(dim).select(*[F.col(c).alias(f"{alias}__{c}") for c in dim_cols], F.col(id_col).alias(alias))
     lefts = left_on if isinstance(left_on, list) else [left_on]
     cond = None
     for l, c in zip(lefts, dim_cols):
@@ -73,7 +73,7 @@ def match_keys(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     df = _lookup(df, dims["team_dim"], F.col("_tb"), ["team_name"], "team_id", "team_b_id")
     df = _lookup(df, dims["match_type_dim"], F.col("match_type"), ["match_type"], "match_type_id", "match_type_id")
     df = _lookup(df, dims["venue_dim"], [F.col("_venue"), F.col("_city")], ["venue_name", "city"], "venue_id", "venue_id")
-    refs = dims["referee_dim"].where(F.col("referee_type") == "match_referee")
+    refs = broadcast_if_small(dims["referee_dim"]).where(F.col("referee_type") == "match_referee")
     df = _lookup(df, refs, F.col("_referee"), ["referee_name"], "referee_id", "_ref_id")
     return df.withColumn(
         "referee_id", F.when(F.col("_referee").isNull(), F.lit(0).cast("long")).otherwise(F.col("_ref_id"))
@@ -161,7 +161,7 @@ def delivery_fact(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     b = _lookup(b, dims["team_dim"], F.col("_bat_team"), ["team_name"], "team_id", "team_id")
     b = _lookup(b, dims["team_dim"], F.col("_bowl_team"), ["team_name"], "team_id", "_bowl_team_id")
     # The player dimension grows with the data: broadcast only below the row bound.
-    players = broadcast_if_small(dims["player_dim"].select("team_id", "player_name", "player_id"))
+    players = broadcast_if_small(dims["player_dim"]).select("team_id", "player_name", "player_id")
     for role, team_col, name_col in [("batter_id", "team_id", "_batter"), ("non_striker_id", "team_id", "_non_striker"),
                                      ("bowler_id", "_bowl_team_id", "_bowler")]:
         p = players.select(F.col("team_id").alias(f"{role}__t"), F.col("player_name").alias(f"{role}__n"),

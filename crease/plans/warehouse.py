@@ -36,7 +36,7 @@ from crease.schemas import NOT_NULL
 from crease.sources import records as RC
 
 LAYERS = {
-    "match_raw_tbl": "raw", "load_rejects": "raw", "loaded_files": "raw",
+    "match_records": "raw", "superseded": "raw", "loaded_files": "raw",
     "match_detail_clean": "clean", "player_clean_tbl": "clean", "delivery_clean_tbl": "clean",
     "clean_not_null_counts": "clean",
 }
@@ -44,6 +44,7 @@ CLEAN_TABLES = ["match_detail_clean", "player_clean_tbl", "delivery_clean_tbl"]
 DIMENSION_TABLES = ["team_dim", "player_dim", "venue_dim", "match_type_dim", "date_dim", "referee_dim"]
 FACT_TABLES = ["match_fact", "delivery_fact"]
 STAR_TABLES = ["raw", *CLEAN_TABLES, *DIMENSION_TABLES, *FACT_TABLES]
+REJECT_COLUMNS = ["stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts", "reason"]
 
 
 @dataclass
@@ -57,8 +58,19 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        if table in ("match_raw_tbl", "load_rejects"):
-            return read_committed(spark, self, table)
+        """A table by name; ``match_raw_tbl`` and ``load_rejects`` are views of the raw layer."""
+        if table == "match_raw_tbl":
+            recs = read_committed(spark, self, "match_records")
+            return recs.where(F.col("reason").isNull()).select(*RC.RAW_COLUMNS)
+        if table == "load_rejects":
+            recs = read_committed(spark, self, "match_records").where(F.col("reason").isNotNull()).select(
+                "stg_file_name",
+                F.when(F.col("reason") != RC.REASON_INVALID_JSON, F.col("stg_file_row_number"))
+                .alias("stg_file_row_number"),
+                "stg_file_hashkey", "stg_modified_ts", "reason")
+            if _exists(spark, self.path("superseded")):
+                recs = recs.unionByName(read_committed(spark, self, "superseded").select(*REJECT_COLUMNS))
+            return recs
         return spark.read.parquet(self.path(table))
 
     def row_counts(self, spark: SparkSession, tables: list[str]) -> DataFrame:
@@ -107,7 +119,13 @@ class RawLoad:
 
 
 def load_raw(spark: SparkSession, files: DataFrame, root: str) -> RawLoad:
-    """Append loadable records of files not loaded before; quarantine the rest."""
+    """Append the records of files not loaded before, loadable or not, in one pass.
+
+    Every record is written once, with its reject reason (NULL when it
+    loads) and lineage; the raw table and the rejects are views of it. The
+    load is then listed in ``loaded_files``, which readers use as the commit
+    log, so a load that failed half-way is invisible and is redone next time.
+    """
     wh = Warehouse(root)
     log_path = wh.path("loaded_files")
     fresh = files.select("file_path", "modified_ts", "content", content_md5(F.col("content")).alias("_h"))
@@ -116,17 +134,16 @@ def load_raw(spark: SparkSession, files: DataFrame, root: str) -> RawLoad:
         fresh = fresh.join(loaded, ["file_path", "_h"], "left_anti")
     fresh = fresh.drop("_h")
     load_id = uuid.uuid4().hex
-    classified = RC.classified_records(fresh).withColumn("load_id", F.lit(load_id)).checkpoint(eager=True)
-    classified.where(F.col("reason").isNull()).select(*RC.RAW_COLUMNS, "load_id") \
-        .write.mode("append").partitionBy("load_id").parquet(wh.path("match_raw_tbl"))
-    rejects = classified.where(F.col("reason").isNotNull()).select(
-        "stg_file_name",
-        F.when(F.col("reason") != RC.REASON_INVALID_JSON, F.col("stg_file_row_number")).alias("stg_file_row_number"),
-        "stg_file_hashkey", "stg_modified_ts", "reason", "load_id",
-    ).distinct()
-    rejects.write.mode("append").partitionBy("load_id").parquet(wh.path("load_rejects"))
-    classified.select(F.col("file_path"), F.col("hashkey"), "modified_ts", "load_id").distinct() \
-        .write.mode("append").parquet(log_path)
+    records_path = wh.path("match_records")
+    RC.classified_records(fresh).select(*RC.RAW_COLUMNS, "reason", F.lit(load_id).alias("load_id")) \
+        .write.mode("append").partitionBy("load_id").parquet(records_path)
+    batch_path = f"{records_path}/load_id={load_id}"
+    if not _exists(spark, batch_path):
+        return RawLoad(spark, wh)
+    written = spark.read.parquet(batch_path)
+    written.select(F.col("stg_file_name").alias("file_path"), F.col("stg_file_hashkey").alias("hashkey"),
+                   F.col("stg_modified_ts").alias("modified_ts")).distinct() \
+        .withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(log_path)
     return RawLoad(spark, wh)
 
 
@@ -140,14 +157,19 @@ def quarantine_superseded(spark: SparkSession, wh: Warehouse, docs: DataFrame, r
     load_id = "superseded-" + uuid.uuid4().hex
     lost.select("stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts",
                 F.lit(RC.REASON_DUPLICATE_MATCH).alias("reason"), F.lit(load_id).alias("load_id")) \
-        .write.mode("append").partitionBy("load_id").parquet(wh.path("load_rejects"))
+        .write.mode("append").partitionBy("load_id").parquet(wh.path("superseded"))
     spark.createDataFrame([(None, None, None, load_id)], "file_path string, hashkey string, modified_ts timestamp, load_id string") \
         .write.mode("append").parquet(wh.path("loaded_files"))
 
 
 def winner_documents(spark: SparkSession, raw: DataFrame, wh: Warehouse | None = None, rule: str = "revision") -> DataFrame:
-    """Typed documents of the matches that count, checkpointed for reuse."""
-    docs = typed_documents(raw).checkpoint(eager=True)
+    """Typed documents of the matches that count, checkpointed for reuse.
+
+    ``raw`` is the stored raw table, so the typed view is cheap to re-read for
+    the choice of winners; only the winners, which feed every later table,
+    are materialised.
+    """
+    docs = typed_documents(raw)
     if wh is not None:
         quarantine_superseded(spark, wh, docs, rule)
     return winning_documents(docs, rule).checkpoint(eager=True)
