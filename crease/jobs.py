@@ -213,6 +213,28 @@ def match_type_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DM.match_type_dim(winners(backlog_files(spark, tables_dir)))
 
 
+def match_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DM.match_date_range(winners(backlog_files(spark, tables_dir)))
+
+
+def new_teams_in_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Teams of the arriving files that the backlog's team dimension lacks."""
+    tune_session(spark)
+    backlog = winners(backlog_files(spark, tables_dir))
+    arrivals = winners(LD.spread(LD.read_landed_table(spark, _path(tables_dir, ARRIVALS))))
+    return DM.new_team_names(arrivals, DM.team_dim(backlog))
+
+
+def new_matches_in_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Match headers of arriving documents whose natural key the backlog does not hold."""
+    tune_session(spark)
+    backlog = winners(backlog_files(spark, tables_dir)).select("match_type", "gender", "match_type_number")
+    arrivals = winners(LD.spread(LD.read_landed_table(spark, _path(tables_dir, ARRIVALS))))
+    fresh = arrivals.join(backlog, ["match_type", "gender", "match_type_number"], "left_anti")
+    return C.match_header(fresh).select("match_type", "gender", "match_type_number", "event_date", "venue",
+                                        "first_team", "second_team", "stg_file_name", "stg_modified_ts")
+
+
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DM.date_spine(winners(backlog_files(spark, tables_dir)))
 

@@ -111,6 +111,11 @@ def unmatched_venues(docs: DataFrame, grounds: DataFrame) -> DataFrame:
     return pairs.join(g, cond, "left_anti")
 
 
+def new_team_names(docs: DataFrame, teams: DataFrame) -> DataFrame:
+    """Team names of ``docs`` that the team dimension does not hold yet (set difference)."""
+    return team_names(docs).subtract(teams.select("team_name"))
+
+
 def match_type_dim(docs: DataFrame) -> DataFrame:
     fmt = docs.select(F.col("match_type")).where(F.col("match_type").isNotNull()).distinct()
     return ordered_ids(fmt, ["match_type"], "match_type_id")
@@ -120,6 +125,13 @@ def _date_bounds(docs: DataFrame) -> DataFrame:
     return docs.agg(F.min(event_date()).alias("lo"), F.max(event_date()).alias("hi")).where(F.col("lo").isNotNull())
 
 
+def match_date_range(docs: DataFrame) -> DataFrame:
+    """First and last match date and the number of days between them, inclusive."""
+    return _date_bounds(docs).select(
+        F.col("lo").alias("first_match_date"), F.col("hi").alias("last_match_date"),
+        (F.datediff("hi", "lo") + 1).cast("long").alias("days"))
+
+
 def date_spine(docs: DataFrame) -> DataFrame:
     """Every day from the least to the greatest match date (one row per day)."""
     return _date_bounds(docs).select(F.explode(F.sequence("lo", "hi")).alias("full_dt"))
