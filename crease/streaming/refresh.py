@@ -154,12 +154,20 @@ def _empty_like(spark: SparkSession, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- one batch
 
 
+def _read_state(spark: SparkSession, lay: Layout, done: list[int]) -> dict[str, int]:
+    """Largest ids handed out so far, from the last committed batch's state row."""
+    if not done or not _exists(spark, f"{lay.table('_state')}/batch_id={done[-1]}"):
+        return {}
+    rows = spark.read.parquet(f"{lay.table('_state')}/batch_id={done[-1]}").collect()
+    return {r["id_name"]: int(r["max_id"]) for r in rows}
+
+
 def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list[str], id_col: str,
-            schema: str, ordered: bool = False) -> tuple[DataFrame, DataFrame]:
+            schema: str, ordered: bool = False, state: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """New dimension members numbered after the current maximum; returns (new rows, full dimension)."""
     current = existing if existing is not None else _empty_like(spark, schema)
     fresh = candidates.select(*keys).distinct().join(current.select(*keys), keys, "left_anti")
-    start = _max_id(existing, id_col)
+    start = state[id_col] if state and id_col in state else _max_id(existing, id_col)
     numbered = ordered_ids(fresh, keys, id_col, start) if ordered else dense_ids(fresh, keys, id_col, start)
     new_rows = numbered.select(*[c for c in current.columns])
     return new_rows, current.unionByName(new_rows)
@@ -177,11 +185,16 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     def earlier(name: str) -> DataFrame | None:
         return read_table(spark, lay, name, batches=done)
 
+    state = _read_state(spark, lay, done)
+
     # First arrival wins: drop keys already loaded, then pick one per key in the batch.
+    # History is only probed for this batch's keys: the (small) batch keys are
+    # broadcast into a narrow scan of the loaded keys, so history is never shuffled.
     seen = earlier("match_detail_clean")
     complete = F.col("match_type").isNotNull() & F.col("gender").isNotNull() & F.col("match_type_number").isNotNull()
+    batch_keys = docs.where(complete).select(*MATCH_KEY).distinct().persist()
     if seen is not None:
-        loaded = seen.where(complete).select(*MATCH_KEY).distinct()
+        loaded = seen.select(*MATCH_KEY).join(broadcast_if_small(batch_keys), MATCH_KEY, "left_semi").distinct()
         fresh = docs.join(loaded, MATCH_KEY, "left_anti").unionByName(docs.where(~complete))
     else:
         fresh = docs
@@ -201,57 +214,70 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     # Dimensions, teams before players.
     prev = {d: earlier(d) for d in DIMS}
     new_teams, teams = _extend(spark, prev["team_dim"], DM.team_names(win), ["team_name"], "team_id",
-                               "team_id long, team_name string", ordered=True)
+                               "team_id long, team_name string", ordered=True, state=state)
     _write(new_teams, lay, "team_dim", batch_id)
     teams = teams.persist()
     pairs = DM.player_pairs(win).join(broadcast_if_small(teams), "team_name").select("team_id", "player_name")
     new_players, players = _extend(spark, prev["player_dim"], pairs, ["team_id", "player_name"], "player_id",
-                                   "player_id long, team_id long, player_name string")
+                                   "player_id long, team_id long, player_name string", state=state)
     _write(new_players, lay, "player_dim", batch_id)
     new_venues, venues = _extend(spark, prev["venue_dim"], DM.venue_pairs(win), ["venue_name", "city"], "venue_id",
-                                 "venue_id long, venue_name string, city string")
+                                 "venue_id long, venue_name string, city string", state=state)
     _write(new_venues, lay, "venue_dim", batch_id)
     fmts = win.select("match_type").where(F.col("match_type").isNotNull())
     new_fmts, formats = _extend(spark, prev["match_type_dim"], fmts, ["match_type"], "match_type_id",
-                                "match_type_id long, match_type string")
+                                "match_type_id long, match_type string", state=state)
     _write(new_fmts, lay, "match_type_dim", batch_id)
     refs = DM.official_slots(win).where(F.col("referee_name").isNotNull())
     new_refs, referees = _extend(spark, prev["referee_dim"], refs, ["referee_name", "referee_type"], "referee_id",
-                                 "referee_id long, referee_name string, referee_type string")
+                                 "referee_id long, referee_name string, referee_type string", state=state)
     if prev["referee_dim"] is None:
         new_refs = spark.createDataFrame([DM.UNKNOWN_REFEREE], "referee_id long, referee_name string, referee_type string") \
             .unionByName(new_refs)
         referees = referees.unionByName(spark.createDataFrame([DM.UNKNOWN_REFEREE], referees.schema))
     _write(new_refs, lay, "referee_dim", batch_id)
-    new_days, days = _extend_calendar(spark, prev["date_dim"], win)
+    new_days, days = _extend_calendar(spark, prev["date_dim"], win, state)
     _write(new_days, lay, "date_dim", batch_id)
 
     dims = {"team_dim": teams, "player_dim": players.persist(), "venue_dim": venues,
             "match_type_dim": formats, "date_dim": days, "referee_dim": referees}
 
-    # Facts: only matches not yet in the match fact; deliveries only for matches without them.
+    # Facts: only matches not yet in the match fact. Their ids are new (after
+    # the largest id handed out), and a batch writes both facts before its
+    # marker, so a loaded match always has its deliveries and a new one has none.
     prev_fact = earlier("match_fact")
     ids = FT.match_ids(win)
-    start = _max_id(prev_fact, "match_id")
+    start = state["match_id"] if "match_id" in state else _max_id(prev_fact, "match_id")
     keyed = win.join(ids, DOC_ID).withColumn("match_id", F.col("match_id") + F.lit(start))
     if prev_fact is not None:
-        keyed = keyed.join(prev_fact.select(*MATCH_KEY).where(complete), MATCH_KEY, "left_anti")
+        present = prev_fact.select(*MATCH_KEY).join(broadcast_if_small(batch_keys), MATCH_KEY, "left_semi")
+        keyed = keyed.join(present, MATCH_KEY, "left_anti")
     keyed = keyed.persist()
     _write(FT.match_fact(keyed, dims, keep_key=True), lay, "match_fact", batch_id)
-    prev_deliv = earlier("delivery_fact")
-    deliv_docs = keyed
-    if prev_deliv is not None:
-        deliv_docs = keyed.join(prev_deliv.select("match_id").distinct(), "match_id", "left_anti")
-    _write(FT.delivery_fact(deliv_docs, dims), lay, "delivery_fact", batch_id)
+    _write(FT.delivery_fact(keyed, dims), lay, "delivery_fact", batch_id)
+
+    # Largest ids so far, so the next batch need not scan the tables for them.
+    maxima = [("team_id", teams, "team_id"), ("player_id", dims["player_dim"], "player_id"),
+              ("venue_id", venues, "venue_id"), ("match_type_id", formats, "match_type_id"),
+              ("referee_id", referees, "referee_id"), ("date_id", days, "date_id")]
+    state_rows = None
+    for name, df, col in maxima:
+        r = df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("max_id")).select(
+            F.lit(name).alias("id_name"), "max_id")
+        state_rows = r if state_rows is None else state_rows.unionByName(r)
+    ids_max = keyed.agg(F.coalesce(F.max("match_id"), F.lit(start)).cast("long").alias("max_id")).select(
+        F.lit("match_id").alias("id_name"), "max_id")
+    _write(state_rows.unionByName(ids_max), lay, "_state", batch_id)
 
     # Completion marker last: readers ignore batches without it.
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
         .parquet(f"{lay.markers}/marker={batch_id}")
-    for df in (docs, win, teams, dims["player_dim"], keyed):
+    for df in (docs, win, teams, dims["player_dim"], keyed, batch_keys):
         df.unpersist()
 
 
-def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataFrame,
+                     state: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Cover every day from the least to the greatest match date seen so far.
 
     New days get ids after the current maximum (earlier days added later get
@@ -265,7 +291,7 @@ def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataF
         lo_hi = lo_hi.unionByName(bounds).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     days = lo_hi.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("full_dt"))
     fresh = days.join(current.select("full_dt"), "full_dt", "left_anti")
-    start = _max_id(existing, "date_id")
+    start = state["date_id"] if state and "date_id" in state else _max_id(existing, "date_id")
     numbered = fresh.select(
         (F.row_number().over(Window.orderBy("full_dt")) + F.lit(start)).cast("long").alias("date_id"), "full_dt")
     d = F.col("full_dt")
