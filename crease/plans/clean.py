@@ -179,7 +179,7 @@ FLAT_REFERENCE_COLUMNS = [
 
 
 def delivery_flat_reference(docs: DataFrame) -> DataFrame:
-    """The original flattened layout: a ball repeats per extra kind times per wicket."""
+    """The legacy flattened layout: a ball repeats once per extra kind times once per wicket."""
     b = balls(docs, ["match_type_number"]).select(
         "match_type_number", "country", "over",
         F.col("d.bowler").alias("bowler"), F.col("d.batter").alias("batter"),

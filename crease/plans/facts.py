@@ -172,11 +172,11 @@ def delivery_fact(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 
 def match_fact_reference(flat: DataFrame, header: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The original scripts' match fact, defects included.
+    """The legacy match fact, with its known faults kept for comparison.
 
     ``flat`` is the flattened delivery table (a ball repeats per extra kind
     and per wicket) and ``header`` the clean header of all loaded documents.
-    As in the original: overs are the highest over number, balls are row
+    As in the legacy build: overs are the highest over number, balls are row
     counts, extra balls sum ``runs.extras`` over rows, fours and sixes are 0,
     overs are 50 and balls per over 6, the referee is 0, and matches without
     a winner, a city or deliveries, or outside the calendar, are dropped.
@@ -230,7 +230,7 @@ def match_fact_reference(flat: DataFrame, header: DataFrame, dims: dict[str, Dat
 
 
 def delivery_fact_reference(flat: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The original scripts' delivery fact: repeated balls, players looked up by name alone."""
+    """The legacy delivery fact: repeated balls, players looked up by name alone."""
     name_only = dims["player_dim"].select("player_name", "player_id")
     out = (
         flat.join(dims["team_dim"].select(F.col("team_name").alias("_t"), "team_id"), F.col("country") == F.col("_t"))

@@ -19,6 +19,7 @@ def _raw_docs(files):
 
 
 def test_records_rejects_and_lineage(spark):
+    # Broken files (truncated, byte-order mark, repeated key, ...) are made up for the test.
     good = D.text(D.match(1))
     files = D.landed(spark, [
         ("a/two docs.json", "[" + D.text(D.match(2)) + ",\n" + D.text(D.match(3)) + "]", D.at(1)),
