@@ -169,7 +169,9 @@ def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list
     fresh = candidates.select(*keys).distinct().join(current.select(*keys), keys, "left_anti")
     start = state[id_col] if state and id_col in state else _max_id(existing, id_col)
     numbered = ordered_ids(fresh, keys, id_col, start) if ordered else dense_ids(fresh, keys, id_col, start)
-    new_rows = numbered.select(*[c for c in current.columns])
+    # New members are few; keep them so the write, the lookups and the id
+    # state all reuse one computation.
+    new_rows = numbered.select(*[c for c in current.columns]).persist()
     return new_rows, current.unionByName(new_rows)
 
 
@@ -231,6 +233,7 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     refs = DM.official_slots(win).where(F.col("referee_name").isNotNull())
     new_refs, referees = _extend(spark, prev["referee_dim"], refs, ["referee_name", "referee_type"], "referee_id",
                                  "referee_id long, referee_name string, referee_type string", state=state)
+    cached_refs = new_refs
     if prev["referee_dim"] is None:
         new_refs = spark.createDataFrame([DM.UNKNOWN_REFEREE], "referee_id long, referee_name string, referee_type string") \
             .unionByName(new_refs)
@@ -272,7 +275,8 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     # Completion marker last: readers ignore batches without it.
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
         .parquet(f"{lay.markers}/marker={batch_id}")
-    for df in (docs, win, teams, dims["player_dim"], keyed, batch_keys):
+    for df in (docs, win, teams, dims["player_dim"], keyed, batch_keys, new_teams, new_players, new_venues,
+               new_fmts, cached_refs, new_days):
         df.unpersist()
 
 
@@ -295,7 +299,8 @@ def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataF
     numbered = fresh.select(
         (F.row_number().over(Window.orderBy("full_dt")) + F.lit(start)).cast("long").alias("date_id"), "full_dt")
     d = F.col("full_dt")
-    new_rows = numbered.select("date_id", d, *calendar_attributes(d)).select(*[f.name for f in DATE_DIM.fields])
+    new_rows = numbered.select("date_id", d, *calendar_attributes(d)).select(
+        *[f.name for f in DATE_DIM.fields]).persist()
     return new_rows, current.unionByName(new_rows)
 
 
