@@ -154,12 +154,30 @@ def _empty_like(spark: SparkSession, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- one batch
 
 
-def _read_state(spark: SparkSession, lay: Layout, done: list[int]) -> dict[str, int]:
-    """Largest ids handed out so far, from the last committed batch's state row."""
-    if not done or not _exists(spark, f"{lay.table('_state')}/batch_id={done[-1]}"):
-        return {}
-    rows = spark.read.parquet(f"{lay.table('_state')}/batch_id={done[-1]}").collect()
-    return {r["id_name"]: int(r["max_id"]) for r in rows}
+def _read_state(spark: SparkSession, lay: Layout, batch_id: int) -> dict[str, int]:
+    """Largest ids handed out before ``batch_id``: the state row of the latest earlier batch.
+
+    Batches that had nothing to load write no state, so this walks back over
+    them; usually the previous batch has one.
+    """
+    for b in range(batch_id - 1, -1, -1):
+        path = f"{lay.table('_state')}/batch_id={b}"
+        if _exists(spark, path):
+            return {r["id_name"]: int(r["max_id"]) for r in spark.read.parquet(path).collect()}
+    return {}
+
+
+def _read_before(spark: SparkSession, lay: Layout, name: str, batch_id: int) -> DataFrame | None:
+    """Rows a refresh table got from batches before ``batch_id``.
+
+    Inside the stream every earlier batch is complete: a batch that fails is
+    replayed under the same id before any later one runs, and one with nothing
+    to load writes nothing. So no marker list is needed here.
+    """
+    path = lay.table(name)
+    if batch_id == 0 or not _exists(spark, path):
+        return None
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list[str], id_col: str,
@@ -182,12 +200,10 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     if docs.isEmpty():
         docs.unpersist()
         return
-    done = committed_batches(spark, lay, before=batch_id)
-
     def earlier(name: str) -> DataFrame | None:
-        return read_table(spark, lay, name, batches=done)
+        return _read_before(spark, lay, name, batch_id)
 
-    state = _read_state(spark, lay, done)
+    state = _read_state(spark, lay, batch_id)
 
     # First arrival wins: drop keys already loaded, then pick one per key in the batch.
     # History is only probed for this batch's keys: the (small) batch keys are
@@ -234,10 +250,12 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     new_refs, referees = _extend(spark, prev["referee_dim"], refs, ["referee_name", "referee_type"], "referee_id",
                                  "referee_id long, referee_name string, referee_type string", state=state)
     cached_refs = new_refs
-    if prev["referee_dim"] is None:
-        new_refs = spark.createDataFrame([DM.UNKNOWN_REFEREE], "referee_id long, referee_name string, referee_type string") \
-            .unionByName(new_refs)
-        referees = referees.unionByName(spark.createDataFrame([DM.UNKNOWN_REFEREE], referees.schema))
+    # The unknown official (id 0) is added once, by the first batch that has none.
+    unknown = spark.createDataFrame([DM.UNKNOWN_REFEREE], "referee_id long, referee_name string, referee_type string")
+    if prev["referee_dim"] is not None:
+        unknown = unknown.join(prev["referee_dim"].select("referee_id"), "referee_id", "left_anti")
+    new_refs = unknown.unionByName(new_refs)
+    referees = referees.unionByName(unknown)
     _write(new_refs, lay, "referee_dim", batch_id)
     new_days, days = _extend_calendar(spark, prev["date_dim"], win, state)
     _write(new_days, lay, "date_dim", batch_id)
