@@ -471,3 +471,98 @@ def test_venue_dim_enriched(spark, tables_dir, win):
         exp = [match[0][a] for a in attrs] if len(match) == 1 else [None] * len(attrs)
         out = [r[a if a != "latitude" else "lattitude"] for a in attrs]
         assert [_norm(x) for x in out] == [_norm(x) for x in exp], (v, c)
+
+
+def test_partnerships(spark, tables_dir, win):
+    exp = Counter()
+    for _, _, d, _ in win:
+        for i, inn in enumerate(M.lst(d.get("innings"))):
+            bs = [(M._int(M.obj(o).get("over")), j, M.obj(b)) for o in M.lst(M.obj(inn).get("overs"))
+                  for j, b in enumerate(M.lst(M.obj(o).get("deliveries")))]
+            bs.sort(key=lambda x: (x[0], x[1]))
+            parts, prev = [], None
+            for _, _, b in bs:
+                pair = (b.get("batter"), b.get("non_striker"))
+                pair = tuple(sorted(pair, key=lambda x: (x is None, x or "")))
+                if pair != prev:
+                    parts.append([pair, 0, 0, 0, 0])
+                    prev = pair
+                p = parts[-1]
+                p[1] += M.runs(b, "total") or 0
+                p[2] += 0 if M.is_wide_or_noball(b) else 1
+                p[3] += (M.runs(b, "batter") or 0) if b.get("batter") == pair[0] else 0
+                p[4] += (M.runs(b, "batter") or 0) if b.get("batter") == pair[1] else 0
+            for k, (pair, r, n, r1, r2) in enumerate(parts):
+                exp[(*M.key_of(d), i + 1, k + 1, inn.get("team"), pair[0], pair[1], r, n, r1, r2)] += 1
+    assert rows(jobs.partnerships(spark, tables_dir)) == exp
+
+
+def test_legacy_delivery_layout(spark, tables_dir, files):
+    acc = M.accepted(files)
+    flat = Counter()
+    for _, _, d, _ in acc:
+        for _, over, _, team, b in M.balls(d):
+            ex = list((M.extras(b) or {}).items()) or [(None, None)]
+            ws = M.wickets(b) or [None]
+            for k, v in ex:
+                for w in ws:
+                    flat[(M._int(d["info"].get("match_type_number")), team, over, b.get("bowler"), b.get("batter"),
+                          b.get("non_striker"), M.runs(b, "batter"), M.runs(b, "extras"), M.runs(b, "total"), k,
+                          M._int(v), (w or {}).get("player_out"), (w or {}).get("kind"))] += 1
+    got = jobs.delivery_flat_reference(spark, tables_dir)
+    assert rows(got, got.columns[:13]) == flat
+    # Name-only player lookups: a ball row repeats once per (bowler, batter, non-striker) id combination.
+    ids = Counter()
+    for _, _, d, _ in acc:
+        for team, names in M.obj(d["info"].get("players")).items():
+            for n in M.lst(names):
+                ids[(team, n)] = 1
+    per_name = Counter(n for (_, n) in ids)
+    teams = {t for _, _, d, _ in acc for t in M.teams(d["info"]) if t is not None}
+    expected_rows = sum(c * per_name[k[3]] * per_name[k[4]] * per_name[k[5]] for k, c in flat.items() if k[1] in teams)
+    assert jobs.delivery_fact_reference(spark, tables_dir).count() == expected_rows
+
+
+def test_legacy_match_fact(spark, tables_dir, files):
+    acc = M.accepted(files)
+    teams = {t for _, _, d, _ in acc for t in M.teams(d["info"]) if t is not None}
+    flat = defaultdict(list)
+    for _, _, d, _ in acc:
+        for _, over, _, team, b in M.balls(d):
+            ex = list((M.extras(b) or {}).items()) or [(None, None)]
+            for _, v in ex:
+                for w in (M.wickets(b) or [None]):
+                    flat[M._int(d["info"].get("match_type_number"))].append(
+                        (team, over, M.runs(b, "batter"), M.runs(b, "extras"), M._int(v), (w or {}).get("player_out")))
+    groups = defaultdict(list)
+    for w in acc:
+        h = M.header(w)
+        if (h["event_date"] is None or h["first_team"] not in teams or h["second_team"] not in teams
+                or h["match_type"] is None or h["venue"] is None or h["city"] is None
+                or h["toss_winner"] not in teams or h["winner"] not in teams or not flat[h["match_type_number"]]):
+            continue
+        g = (h["match_type_number"], h["event_date"], h["first_team"], h["second_team"], h["match_type"], h["venue"],
+             h["city"], h["toss_winner"], h["toss_decision"], h["match_result"], h["winner"])
+        groups[g] += [(r, h["first_team"], h["second_team"]) for r in flat[h["match_type_number"]]]
+
+    def side(rs, pick):
+        def s(vals):
+            vals = list(vals)
+            return None if vals and all(v is None for v in vals) else sum(v or 0 for v in vals)
+        mine = [r if pick(r, a, b) else None for r, a, b in rs]
+        overs = max((r[1] if r is not None else 0) for r in mine)
+        balls = sum(1 for r in mine if r is not None)
+        extra_balls = s((r[3] if r is not None else 0) for r in mine)
+        extra_runs = s((r[4] if r is not None else 0) for r in mine)
+        bat = s((r[2] if r is not None else 0) for r in mine)
+        total = None if bat is None or extra_runs is None else bat + extra_runs
+        wk = sum(1 for r in mine if r is not None and r[5] is not None)
+        return (overs, balls, extra_balls, extra_runs, 0, 0, total, wk)
+
+    exp = Counter()
+    for g, rs in groups.items():
+        exp[(g[0], *side(rs, lambda r, a, b: r[0] == a), *side(rs, lambda r, a, b: r[0] == b))] += 1
+    cols = ["match_id"] + [f"{m}_by_team_{x}" for x in "ab" for m in
+                           ["overs_played", "bowls_played", "extra_bowls_played", "extra_runs_scored", "fours", "sixes",
+                            "total_score", "wicket_lost"]]
+    assert rows(jobs.match_fact_reference(spark, tables_dir), cols) == exp
