@@ -97,8 +97,15 @@ def start_ingest(spark: SparkSession, files: DataFrame, lay: Layout, trigger: di
     return w.start(lay.records)
 
 
-def record_schema(spark: SparkSession, lay: Layout):
-    return spark.read.parquet(lay.records).schema
+# Layout of the raw record table written by the ingest stream.
+RECORD_SCHEMA = (
+    "meta variant, info variant, innings array<variant>, stg_file_name string, stg_file_row_number bigint, "
+    "stg_file_hashkey string, stg_modified_ts timestamp, reason string"
+)
+
+
+def record_schema(spark: SparkSession, lay: Layout) -> str:
+    return RECORD_SCHEMA
 
 
 def raw_table(spark: SparkSession, lay: Layout) -> DataFrame:

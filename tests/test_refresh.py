@@ -68,3 +68,22 @@ def test_refresh_batches_restart_and_replay(spark):
     RF.process_batch(spark, lay, batch, last)
     assert _rows(spark, lay, "player_dim", ["player_id", "team_id", "player_name"]) == before
     assert RF.table(spark, lay, "match_fact").count() == 3
+
+
+def test_continuous_refresh_on_a_timer(spark):
+    work = tempfile.mkdtemp(prefix="crease-timer-")
+    landing = os.path.join(work, "landing")
+    lay = RF.Layout(os.path.join(work, "warehouse"))
+    _land(landing, "json/a.json", D.match(7, date="2023-06-01"), 1_700_000_000)
+    ingest, refresh = RF.run_continuously(spark, RF.landed_stream(spark, landing, layout="json"), lay, every="1 second")
+    try:
+        ingest.processAllAvailable()
+        refresh.processAllAvailable()
+        _land(landing, "json/b.json", D.match(8, date="2023-06-02"), 1_700_000_100)
+        ingest.processAllAvailable()
+        refresh.processAllAvailable()
+    finally:
+        ingest.stop()
+        refresh.stop()
+    assert _rows(spark, lay, "match_detail_clean", ["match_type_number"]) == [(7,), (8,)]
+    assert RF.table(spark, lay, "match_fact").count() == 2
