@@ -34,6 +34,10 @@ def data_dir(name: str) -> str:
     return path
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+# Scales to compare against the model; TEST_SCALES widens it (e.g. "sf0.01,odd,sf0.1").
+SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def tables_dir(request):
     return data_dir(request.param)
