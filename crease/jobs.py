@@ -103,8 +103,24 @@ def raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return WH.load_raw(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "raw-load")).raw()
 
 
+def _loaded_warehouse(spark: SparkSession, tables_dir: str) -> tuple[WH.Warehouse, DataFrame]:
+    """A fresh warehouse with the backlog loaded to raw; returns it and the raw table."""
+    wh = WH.Warehouse(new_work_dir(spark, "warehouse"))
+    raw = WH.load_raw(spark, backlog_files(spark, tables_dir), wh.root)
+    return wh, raw.raw()
+
+
+def _clean_warehouse(spark: SparkSession, tables_dir: str) -> tuple[WH.Warehouse, DataFrame]:
+    """Raw loaded and superseded copies quarantined; returns the warehouse and the winners."""
+    wh, raw = _loaded_warehouse(spark, tables_dir)
+    return wh, WH.winner_documents(spark, raw, wh)
+
+
 def match_revision_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = loaded_documents(backlog_files(spark, tables_dir))
+    """One winner per match key; the losers are sent to the rejects table of a fresh warehouse."""
+    wh, raw = _loaded_warehouse(spark, tables_dir)
+    docs = typed_documents(raw)
+    WH.quarantine_superseded(spark, wh, docs)
     return resolve_matches(docs).select(
         "match_type", "gender", "match_type_number", "stg_file_name", "stg_file_row_number", "revision", "is_winner"
     )
@@ -114,7 +130,10 @@ def match_revision_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.match_header(winners(backlog_files(spark, tables_dir)))
+    """Writes the clean header (after quarantining superseded copies) and returns it as written."""
+    wh, docs = _clean_warehouse(spark, tables_dir)
+    wh.write(C.match_header(docs), "match_detail_clean")
+    return wh.read(spark, "match_detail_clean")
 
 
 def player_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +141,10 @@ def player_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.delivery_detail(winners(backlog_files(spark, tables_dir)))
+    """Writes the clean deliveries and returns them as written."""
+    wh, docs = _clean_warehouse(spark, tables_dir)
+    wh.write(C.delivery_detail(docs), "delivery_clean_tbl")
+    return wh.read(spark, "delivery_clean_tbl")
 
 
 def delivery_flat_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +194,20 @@ def clean_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
+def _dims_of(docs: DataFrame) -> dict[str, DataFrame]:
+    teams = DM.team_dim(docs).checkpoint(eager=True)
+    dims = {
+        "team_dim": teams,
+        "player_dim": DM.player_dim(docs, teams),
+        "venue_dim": DM.venue_dim(docs),
+        "match_type_dim": DM.match_type_dim(docs),
+        "date_dim": DM.date_dim(docs),
+        "referee_dim": DM.referee_dim(docs),
+    }
+    # Each dimension is looked up several times; compute it once.
+    return {k: (v if k == "team_dim" else v.checkpoint(eager=True)) for k, v in dims.items()}
+
+
 def _winners_and_dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     # The winners feed six dimensions and the facts: materialise them once.
     docs = winners(backlog_files(spark, tables_dir)).checkpoint(eager=True)
@@ -265,13 +301,17 @@ def dimension_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, dims = _winners_and_dims(spark, tables_dir)
-    return FT.match_fact(FT.with_match_ids(docs), dims)
+    """Writes the match fact (dimensions built from the same winners) and returns it as written."""
+    wh, docs = _clean_warehouse(spark, tables_dir)
+    wh.write(FT.match_fact(FT.with_match_ids(docs), _dims_of(docs)), "match_fact")
+    return wh.read(spark, "match_fact")
 
 
 def delivery_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs, dims = _winners_and_dims(spark, tables_dir)
-    return FT.delivery_fact(FT.with_match_ids(docs), dims)
+    """Writes the delivery fact and returns it as written."""
+    wh, docs = _clean_warehouse(spark, tables_dir)
+    wh.write(FT.delivery_fact(FT.with_match_ids(docs), _dims_of(docs)), "delivery_fact")
+    return wh.read(spark, "delivery_fact")
 
 
 def _reference_inputs(spark: SparkSession, tables_dir: str):
