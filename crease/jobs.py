@@ -291,8 +291,8 @@ def match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dimension_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = WH.Warehouse(new_work_dir(spark, "warehouse"))
-    docs = winners(backlog_files(spark, tables_dir))
+    """Writes the six dimensions (teams before players) and returns their row counts."""
+    wh, docs = _clean_warehouse(spark, tables_dir)
     WH.build_dimensions(spark, docs, wh)
     return wh.row_counts(spark, WH.DIMENSION_TABLES)
 
