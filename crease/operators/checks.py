@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHECKS_SCHEMA = "check string, table_name string, column_name string, violations long"
-
-
 def _union(frames: list[DataFrame]) -> DataFrame | None:
     out = None
     for f in frames:
