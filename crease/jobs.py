@@ -211,17 +211,7 @@ def _dims_of(docs: DataFrame) -> dict[str, DataFrame]:
 def _winners_and_dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     # The winners feed six dimensions and the facts: materialise them once.
     docs = winners(backlog_files(spark, tables_dir)).checkpoint(eager=True)
-    teams = DM.team_dim(docs).checkpoint(eager=True)
-    dims = {
-        "team_dim": teams,
-        "player_dim": DM.player_dim(docs, teams),
-        "venue_dim": DM.venue_dim(docs),
-        "match_type_dim": DM.match_type_dim(docs),
-        "date_dim": DM.date_dim(docs),
-        "referee_dim": DM.referee_dim(docs),
-    }
-    # Each dimension is looked up several times; compute it once.
-    return docs, {k: (v if k == "team_dim" else v.checkpoint(eager=True)) for k, v in dims.items()}
+    return docs, _dims_of(docs)
 
 
 def team_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
