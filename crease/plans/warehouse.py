@@ -118,7 +118,7 @@ class RawLoad:
         )
 
 
-def load_raw(spark: SparkSession, files: DataFrame, root: str) -> RawLoad:
+def load_raw(spark: SparkSession, files: DataFrame, root: str, layout: str = "document") -> RawLoad:
     """Append the records of files not loaded before, loadable or not, in one pass.
 
     Every record is written once, with its reject reason (NULL when it
@@ -135,7 +135,7 @@ def load_raw(spark: SparkSession, files: DataFrame, root: str) -> RawLoad:
     fresh = fresh.drop("_h")
     load_id = uuid.uuid4().hex
     records_path = wh.path("match_records")
-    RC.classified_records(fresh).select(*RC.RAW_COLUMNS, "reason", F.lit(load_id).alias("load_id")) \
+    RC.classified_records(fresh, layout).select(*RC.RAW_COLUMNS, "reason", F.lit(load_id).alias("load_id")) \
         .write.mode("append").partitionBy("load_id").parquet(records_path)
     batch_path = f"{records_path}/load_id={load_id}"
     if not _exists(spark, batch_path):

@@ -79,6 +79,27 @@ def file_records(files: DataFrame, null_tokens: bool = True) -> DataFrame:
     )
 
 
+def line_records(files: DataFrame, null_tokens: bool = True) -> DataFrame:
+    """Records of JSON-lines files: each non-blank line is one record, numbered from 1.
+
+    For landing areas that deliver several documents back to back, one per
+    line, which the whole-file layout would reject as trailing text. A line
+    that is not strict JSON is an invalid record of its own.
+    """
+    lines = F.filter(F.split(F.col("content"), "\r?\n"), lambda ln: F.trim(ln) != "")
+    exploded = files.select("file_path", "modified_ts", J.content_md5(F.col("content")).alias("hashkey"),
+                            F.posexplode(lines).alias("pos", "line"))
+    wrapped = J.strict_parse(F.col("line"), null_tokens)
+    return exploded.select(
+        "file_path",
+        (F.col("pos") + 1).cast("int").alias("record_no"),
+        "modified_ts",
+        "hashkey",
+        J.strict_valid(wrapped).alias("valid"),
+        J.parsed_value(wrapped).alias("record"),
+    )
+
+
 def strip_outer_array(files: DataFrame) -> DataFrame:
     """Records with null tokens turned into JSON null."""
     return file_records(files).select("file_path", "record_no", "record")
@@ -132,10 +153,14 @@ def root_split(files: DataFrame) -> DataFrame:
     return split_roots(recs).select("file_path", "record_no", "meta", "info", "innings")
 
 
-def classified_records(files: DataFrame) -> DataFrame:
-    """Every record with its roots, lineage and reject reason (NULL when loadable)."""
-    recs = record_reason(file_records(files))
-    return with_lineage(split_roots(recs))
+def classified_records(files: DataFrame, layout: str = "document") -> DataFrame:
+    """Every record with its roots, lineage and reject reason (NULL when loadable).
+
+    ``layout`` is 'document' (one JSON value per file, or an array of them) or
+    'lines' (one JSON value per line).
+    """
+    recs = line_records(files) if layout == "lines" else file_records(files)
+    return with_lineage(split_roots(record_reason(recs)))
 
 
 def load_rejects(files: DataFrame) -> DataFrame:
@@ -149,9 +174,9 @@ def load_rejects(files: DataFrame) -> DataFrame:
     )
 
 
-def raw_rows(files: DataFrame) -> DataFrame:
+def raw_rows(files: DataFrame, layout: str = "document") -> DataFrame:
     """Loadable records: the three roots whole, plus file lineage."""
-    return classified_records(files).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
+    return classified_records(files, layout).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
 
 
 def duplicate_content(files: DataFrame) -> DataFrame:

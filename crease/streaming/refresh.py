@@ -89,9 +89,13 @@ def landed_stream(spark: SparkSession, landing: str, layout: str = "table", max_
     return LD.stream_landed_table(spark, landing, max_files=max_files)
 
 
-def start_ingest(spark: SparkSession, files: DataFrame, lay: Layout, trigger: dict | None = None):
-    """Append every record of new files, with reason and lineage, to the raw record table."""
-    recs = RC.classified_records(files).select(*RECORD_COLUMNS)
+def start_ingest(spark: SparkSession, files: DataFrame, lay: Layout, trigger: dict | None = None,
+                 record_layout: str = "document"):
+    """Append every record of new files, with reason and lineage, to the raw record table.
+
+    ``record_layout`` is 'document' (a value or an array per file) or 'lines'.
+    """
+    recs = RC.classified_records(files, record_layout).select(*RECORD_COLUMNS)
     w = recs.writeStream.format("parquet").option("checkpointLocation", lay.checkpoint("ingest")).outputMode("append")
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start(lay.records)

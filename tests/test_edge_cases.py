@@ -199,3 +199,13 @@ def test_raw_load_twice_adds_nothing(spark, tmp_path):
     assert again.raw().count() == 2 and again.rejects().count() == 1
     more = D.landed(spark, [("r/3.json", D.text(D.match(3)), D.at(3))])
     assert WH.load_raw(spark, more, root).raw().count() == 3
+
+
+def test_json_lines_layout(spark):
+    # Two documents back to back, one per line, plus a broken line: made up for the test.
+    text = D.text(D.match(1)) + "\n\n" + D.text(D.match(2)) + "\n{broken\n"
+    files = D.landed(spark, [("l/batch.jsonl", text, D.at(1))])
+    assert RC.raw_rows(files).count() == 0
+    got = {(r["stg_file_row_number"], r["reason"]) for r in RC.classified_records(files, layout="lines").collect()}
+    assert got == {(1, None), (2, None), (3, "invalid_json")}
+    assert [r["stg_file_row_number"] for r in RC.raw_rows(files, layout="lines").orderBy("stg_file_row_number").collect()] == [1, 2]
