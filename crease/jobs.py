@@ -110,10 +110,13 @@ def _loaded_warehouse(spark: SparkSession, tables_dir: str) -> tuple[WH.Warehous
     return wh, raw.raw()
 
 
-def _clean_warehouse(spark: SparkSession, tables_dir: str) -> tuple[WH.Warehouse, DataFrame]:
-    """Raw loaded and superseded copies quarantined; returns the warehouse and the winners."""
+def _clean_warehouse(spark: SparkSession, tables_dir: str, reuse: bool = True) -> tuple[WH.Warehouse, DataFrame]:
+    """Raw loaded and superseded copies quarantined; returns the warehouse and the winners.
+
+    With ``reuse`` the winners are materialised for jobs that build several tables from them.
+    """
     wh, raw = _loaded_warehouse(spark, tables_dir)
-    return wh, WH.winner_documents(spark, raw, wh)
+    return wh, WH.winner_documents(spark, raw, wh, materialize=reuse)
 
 
 def match_revision_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +134,7 @@ def match_revision_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the clean header (after quarantining superseded copies) and returns it as written."""
-    wh, docs = _clean_warehouse(spark, tables_dir)
+    wh, docs = _clean_warehouse(spark, tables_dir, reuse=False)
     wh.write(C.match_header(docs), "match_detail_clean")
     return wh.read(spark, "match_detail_clean")
 
@@ -142,7 +145,7 @@ def player_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the clean deliveries and returns them as written."""
-    wh, docs = _clean_warehouse(spark, tables_dir)
+    wh, docs = _clean_warehouse(spark, tables_dir, reuse=False)
     wh.write(C.delivery_detail(docs), "delivery_clean_tbl")
     return wh.read(spark, "delivery_clean_tbl")
 

@@ -162,7 +162,8 @@ def quarantine_superseded(spark: SparkSession, wh: Warehouse, docs: DataFrame, r
         .write.mode("append").parquet(wh.path("loaded_files"))
 
 
-def winner_documents(spark: SparkSession, raw: DataFrame, wh: Warehouse | None = None, rule: str = "revision") -> DataFrame:
+def winner_documents(spark: SparkSession, raw: DataFrame, wh: Warehouse | None = None, rule: str = "revision",
+                     materialize: bool = True) -> DataFrame:
     """Typed documents of the matches that count, checkpointed for reuse.
 
     ``raw`` is the stored raw table, so the typed view is cheap to re-read for
@@ -172,7 +173,8 @@ def winner_documents(spark: SparkSession, raw: DataFrame, wh: Warehouse | None =
     docs = typed_documents(raw)
     if wh is not None:
         quarantine_superseded(spark, wh, docs, rule)
-    return winning_documents(docs, rule).checkpoint(eager=True)
+    won = winning_documents(docs, rule)
+    return won.checkpoint(eager=True) if materialize else won
 
 
 def build_clean(spark: SparkSession, raw: RawLoad, wh: Warehouse, rule: str = "revision") -> DataFrame:
