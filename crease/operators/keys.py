@@ -33,14 +33,22 @@ def ordered_ids(keys_df: DataFrame, keys: list[str], id_col: str, start: int = 0
 
 
 def dense_ids(keys_df: DataFrame, keys: list[str], id_col: str, start: int | Column = 0,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Give distinct keys the ids ``start + 1 .. start + n``, deterministically and in parallel."""
+              buckets: int | None = None) -> DataFrame:
+    """Give distinct keys the ids ``start + 1 .. start + n``, deterministically and in parallel.
+
+    The bucket count (default: the session's shuffle partitions, at least 64)
+    sets the parallelism of the numbering; ids depend on it, so it is fixed
+    for the duration of one numbering.
+    """
+    if buckets is None:
+        parts = int(keys_df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        buckets = max(DEFAULT_BUCKETS, parts)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     ranked = keys_df.select(*keys, bucket.alias("_bucket")).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*_key_order(keys)))
     )
     # One row per bucket: at most ``buckets`` rows, so this window and the
-    # broadcast below are bounded whatever the data size.
+    # broadcast below are bounded by the bucket count, not the data size.
     sizes = ranked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_bucket",
