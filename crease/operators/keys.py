@@ -41,8 +41,8 @@ def dense_ids(keys_df: DataFrame, keys: list[str], id_col: str, start: int | Col
     for the duration of one numbering.
     """
     if buckets is None:
-        parts = int(keys_df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        buckets = max(DEFAULT_BUCKETS, parts)
+        parts = keys_df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
+        buckets = max(DEFAULT_BUCKETS, int(parts) if parts.isdigit() else DEFAULT_BUCKETS)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
     ranked = keys_df.select(*keys, bucket.alias("_bucket")).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*_key_order(keys)))
