@@ -209,3 +209,17 @@ def test_json_lines_layout(spark):
     got = {(r["stg_file_row_number"], r["reason"]) for r in RC.classified_records(files, layout="lines").collect()}
     assert got == {(1, None), (2, None), (3, "invalid_json")}
     assert [r["stg_file_row_number"] for r in RC.raw_rows(files, layout="lines").orderBy("stg_file_row_number").collect()] == [1, 2]
+
+
+def test_star_build_from_json_folder(spark, tmp_path):
+    from crease.plans import warehouse as WH
+    from crease.sources import landing as LD
+    folder = tmp_path / "landing" / "json"
+    folder.mkdir(parents=True)
+    (folder / "one match.json").write_text(D.text(D.match(1), pretty=True), encoding="utf-8")
+    (folder / "two.json").write_text("[" + D.text(D.match(2)) + "]", encoding="utf-8")
+    files = LD.read_landed_dir(spark, str(tmp_path / "landing"))
+    assert sorted(r["file_path"] for r in files.collect()) == ["json/one match.json", "json/two.json"]
+    wh = WH.star_build(spark, files, str(tmp_path / "wh"))
+    counts = {r["table_name"]: r["row_count"] for r in wh.row_counts(spark, WH.STAR_TABLES).collect()}
+    assert counts["raw"] == 2 and counts["match_fact"] == 2 and counts["delivery_fact"] == 6
