@@ -566,3 +566,40 @@ def test_legacy_match_fact(spark, tables_dir, files):
                            ["overs_played", "bowls_played", "extra_bowls_played", "extra_runs_scored", "fours", "sixes",
                             "total_score", "wicket_lost"]]
     assert rows(jobs.match_fact_reference(spark, tables_dir), cols) == exp
+
+
+def test_added_reports(spark, tables_dir, win):
+    both = M.read_files(tables_dir, ("match_files", "arriving_files"))
+    by_hash = defaultdict(list)
+    for f in both:
+        by_hash[M.md5(f["content"])].append(f)
+    exp = Counter()
+    for h, fs in by_hash.items():
+        if len(fs) > 1:
+            first = min(f["modified_ts"] for f in fs).replace(tzinfo=None)
+            for f in fs:
+                exp[(f["file_path"], h, f["file_size"], f["modified_ts"].replace(tzinfo=None), len(fs), first)] += 1
+    assert rows(jobs.duplicate_content(spark, tables_dir)) == exp
+
+    ds = [M.dates(d["info"]) for _, _, d, _ in win if M.dates(d["info"])]
+    assert rows(jobs.match_date_range(spark, tables_dir)) == Counter([(min(ds), max(ds), (max(ds) - min(ds)).days + 1)])
+
+    arrivals = M.winners(M.read_files(tables_dir, ("arriving_files",)))
+    old_teams = {t for _, _, d, _ in win for t in M.teams(d["info"]) if t is not None}
+    new_teams = {t for _, _, d, _ in arrivals for t in M.teams(d["info"]) if t is not None} - old_teams
+    assert rows(jobs.new_teams_in_arrivals(spark, tables_dir)) == Counter((t,) for t in new_teams)
+    old_keys = {M.key_of(d) for _, _, d, _ in win}
+    fresh = Counter((*M.key_of(d), f["file_path"]) for f, _, d, _ in arrivals if M.key_of(d) not in old_keys)
+    assert rows(jobs.new_matches_in_arrivals(spark, tables_dir),
+                ["match_type", "gender", "match_type_number", "stg_file_name"]) == fresh
+
+    import pyarrow.parquet as pq
+    grounds = pq.read_table(f"{tables_dir}/grounds.parquet").to_pylist()
+    counts = Counter((d["info"].get("venue"), d["info"].get("city") or "NA") for _, _, d, _ in win
+                     if d["info"].get("venue") is not None)
+    exp = Counter()
+    for (v, c), n in counts.items():
+        if not any((g["venue_name"] or "").strip().lower() == v.strip().lower() and (g["city"] is None or g["city"] == c)
+                   for g in grounds):
+            exp[(v, c, n)] += 1
+    assert rows(jobs.unmatched_venues(spark, tables_dir)) == exp
