@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from crease.llm.arrays import map_texts
+from crease.llm.sampling import hash_sample
 
 # Sentences that licences ask for, or that name them, by SPDX family.
 NOTICES = {
@@ -82,7 +83,7 @@ NOTICES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 FAMILIES = [None, *NOTICES]
-# Documents whose paragraphs teach the model what isn't a licence, and paragraphs taken of them at most.
+# Documents whose paragraphs teach the model what isn't a licence, and about how many of those are taken.
 SAMPLE_DOCS, SAMPLE_PARAGRAPHS = 300, 3000
 LEAST_PROBABILITY = 0.5
 LEAST_LIKENESS = 0.7
@@ -184,9 +185,10 @@ def fit(ordinary: list[str], seed: int = 3) -> LicenceModel:
 
 def sample_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[str]:
     """Paragraphs of a bounded sample of documents, chosen by a hash of their ids."""
-    chosen = docs.where(F.col(text_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCS)
-    lines = chosen.select(F.explode(F.split(text_col, "\n")).alias("line")).where("length(trim(line)) > 0")
-    return sorted(r[0] for r in lines.orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS).collect())
+    lines = hash_sample(docs.select(id_col, text_col), SAMPLE_DOCS, id_col).select(
+        F.explode(F.split(text_col, "\n")).alias("line")
+    ).where("length(trim(line)) > 0")
+    return sorted(r[0] for r in hash_sample(lines.distinct(), SAMPLE_PARAGRAPHS, "line").collect())
 
 
 def scan_licenses(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -13,14 +13,15 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField
 
 from crease.llm.arrays import map_texts
 from crease.llm.language import held_out
+from crease.llm.sampling import hash_sample
 
-# Labelled documents to fit on, of each class at most.
+# Labelled documents to fit on, of each class.
 SAMPLE = 4000
 ACCEPTED = 0.7
 WORDS_IN_GRAM = 3
@@ -146,18 +147,14 @@ def train(
     docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
 ) -> QualityModel:
-    """Fit on at most ``sample`` labelled documents of each class, chosen by a hash of their ids.
+    """Fit on about ``sample`` labelled documents of each class, chosen by a hash of their ids.
 
     The sample's features are made in tasks; only they reach the driver. Null
     labels are left out.
     """
-    order = Window.partitionBy(label_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = (
-        labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("_label"))
-        .withColumnRenamed("_label", label_col)
-        .withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= sample).drop("_place")
-    )
-    # Two numbers for each of at most 2 * sample rows.
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias(label_col))
+    chosen = hash_sample(known, sample, id_col, label_col)
+    # Two numbers for each of about 2 * sample rows.
     texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(label_col, text_col)
 
     def start():
