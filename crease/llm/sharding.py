@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crease.config import checkpoint_root
+from crease.llm.sampling import chance
 
 SHARDS = 40
 # Ranges for each shard at least, and sampled keys for each range.
@@ -43,11 +44,9 @@ def shard(
     )
 
     n_ranges = max(RANGES_PER_SHARD * n_shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    chance = (F.pmod(F.xxhash64(F.col(id_col), F.lit(11)), F.lit(2**40)) + 1) / F.lit(float(2**40 + 1))
-    sample = sorted(
-        r[0] for r in keyed.orderBy(-F.log(chance) / F.greatest(F.col("_size"), F.lit(1)), "_key")
-        .limit(n_ranges * SAMPLES_PER_RANGE).select("_key").collect()
-    )
+    whole = keyed.agg(F.sum(F.col("_size") + 1)).first()[0] or 1
+    share = (F.col("_size") + 1) * (n_ranges * SAMPLES_PER_RANGE / whole)
+    sample = sorted(r[0] for r in keyed.where(chance(id_col, 11) < share).select("_key").collect())
     cuts = sorted({sample[len(sample) * i // n_ranges] for i in range(1, n_ranges)} if sample else {0.0})
     ranged = Bucketizer(
         splits=[float("-inf"), *cuts, float("inf")], inputCol="_key", outputCol="_range"
