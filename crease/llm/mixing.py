@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crease.config import checkpoint_root
 from crease.operators.joins import broadcast_if_small
 
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 1_000_000
 ENTROPY = 0.95
 # Exponents tried in one pass over the sources, and passes.
 SECTIONS, PASSES = 16, 6
