@@ -7,11 +7,10 @@ run or a test) do we create one and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -23,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="crease-checkpoint-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
@@ -32,10 +33,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows that several later steps read, as Parquet, so that each step reads only its own columns."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def tune_session(spark: SparkSession) -> None:

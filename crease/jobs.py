@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease import schemas as SC
-from crease.config import new_work_dir, tune_session
+from crease.config import new_work_dir, stored, tune_session
 from crease.operators import checks as CK
 from crease.functions import tokens as TK
 from crease.plans import clean as C
@@ -49,13 +49,13 @@ def grounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loaded_documents(files: DataFrame) -> DataFrame:
-    """Typed documents of every loadable record, parsed once and checkpointed.
+    """Typed documents of every loadable record, parsed once and stored.
 
     The parse is the expensive step and its result feeds both the choice of
-    winners and the tables built from them, so it is materialised in the
-    shared checkpoint folder instead of being recomputed per branch.
+    winners and the tables built from them, so it is written
+    once, and each step reads back only the columns it needs.
     """
-    return typed_documents(RC.raw_rows(files)).checkpoint(eager=True)
+    return stored(typed_documents(RC.raw_rows(files)), "documents")
 
 
 def winners(files: DataFrame, rule: str = "revision") -> DataFrame:
@@ -213,7 +213,7 @@ def _dims_of(docs: DataFrame) -> dict[str, DataFrame]:
 
 def _winners_and_dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     # The winners feed six dimensions and the facts: materialise them once.
-    docs = winners(backlog_files(spark, tables_dir)).checkpoint(eager=True)
+    docs = winners(backlog_files(spark, tables_dir))
     return docs, _dims_of(docs)
 
 
@@ -347,7 +347,7 @@ def revision_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = WH.star_build(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "warehouse"))
-    docs = winning_documents(typed_documents(wh.read(spark, "match_raw_tbl")).checkpoint(eager=True))
+    docs = winning_documents(stored(typed_documents(wh.read(spark, "match_raw_tbl")), "documents"))
     return FT.cross_layer_reconciliation(
         docs, wh.read(spark, "delivery_clean_tbl"), wh.read(spark, "match_fact"), wh.read(spark, "delivery_fact"))
 

@@ -1,4 +1,4 @@
-"""Surrogate keys and insert-if-new loading of dimensions.
+"""Surrogate keys of dimensions.
 
 Ids must be reproducible: the same input gives the same ids whatever the
 partitioning or the number of retries, so ``monotonically_increasing_id`` is
@@ -19,7 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+# Part of the numbering: another count gives other ids. It bounds how many tasks
+# can number one dimension.
+BUCKETS = 1024
 
 
 def _key_order(keys: list[str]) -> list[Column]:
@@ -32,22 +34,16 @@ def ordered_ids(keys_df: DataFrame, keys: list[str], id_col: str, start: int = 0
     return keys_df.select((F.row_number().over(w) + F.lit(start)).cast("long").alias(id_col), *keys)
 
 
-def dense_ids(keys_df: DataFrame, keys: list[str], id_col: str, start: int | Column = 0,
-              buckets: int | None = None) -> DataFrame:
+def dense_ids(keys_df: DataFrame, keys: list[str], id_col: str, start: int | Column = 0) -> DataFrame:
     """Give distinct keys the ids ``start + 1 .. start + n``, deterministically and in parallel.
 
-    The bucket count (default: the session's shuffle partitions, at least 64)
-    sets the parallelism of the numbering; ids depend on it, so it is fixed
-    for the duration of one numbering.
+    Ids depend on the keys alone, not on the session's settings or the cluster.
     """
-    if buckets is None:
-        parts = keys_df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-        buckets = max(DEFAULT_BUCKETS, int(parts) if parts.isdigit() else DEFAULT_BUCKETS)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(BUCKETS)).cast("int")
     ranked = keys_df.select(*keys, bucket.alias("_bucket")).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(*_key_order(keys)))
     )
-    # One row per bucket: at most ``buckets`` rows, so this window and the
+    # One row per bucket: at most ``BUCKETS`` rows, so this window and the
     # broadcast below are bounded by the bucket count, not the data size.
     sizes = ranked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -60,19 +56,3 @@ def dense_ids(keys_df: DataFrame, keys: list[str], id_col: str, start: int | Col
     return ranked.join(F.broadcast(offsets), "_bucket").select(
         (start_col + F.col("_offset") + F.col("_rank")).cast("long").alias(id_col), *keys
     )
-
-
-def new_keys(candidates: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct candidate keys not yet present (set difference, NULLs equal)."""
-    return candidates.select(*keys).distinct().subtract(existing.select(*keys))
-
-
-def append_new_members(candidates: DataFrame, existing: DataFrame, keys: list[str], id_col: str,
-                       ordered: bool = False) -> DataFrame:
-    """Rows to append: keys not in ``existing``, numbered after its largest id."""
-    fresh = new_keys(candidates, existing, keys)
-    top = existing.agg(F.max(id_col).alias("m")).first()
-    start = int(top["m"]) if top and top["m"] is not None else 0
-    if ordered:
-        return ordered_ids(fresh, keys, id_col, start)
-    return dense_ids(fresh, keys, id_col, start)

@@ -209,7 +209,7 @@ def wicket_events(docs: DataFrame) -> DataFrame:
         F.col("w.player_out").alias("player_out"),
         F.col("w.kind").alias("kind"),
         "bowler",
-        F.coalesce(F.transform(F.col("w.fielders"), lambda f: f.getField("name")),
+        F.coalesce(F.transform(F.col("w.fielders"), lambda f: F.try_variant_get(f, "$.name", "string")),
                    F.array().cast("array<string>")).alias("fielders"),
     )
 

@@ -2,8 +2,8 @@
 
 Layout under one root folder::
 
-    raw/match_raw_tbl          loadable records, partitioned by load_id
-    raw/load_rejects           rejected files and records, with reason
+    raw/match_records          every record with its reject reason, partitioned by load_id
+    raw/superseded             documents that lost to another copy of their match
     raw/loaded_files           one row per loaded file: the completion log
     clean/match_detail_clean   clean header   (one row per winning document)
     clean/player_clean_tbl     clean roster   (one row per squad entry)
@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crease.config import stored
 from crease.plans import clean as C
 from crease.plans import dimensions as DM
 from crease.plans import facts as FT
@@ -44,7 +45,9 @@ CLEAN_TABLES = ["match_detail_clean", "player_clean_tbl", "delivery_clean_tbl"]
 DIMENSION_TABLES = ["team_dim", "player_dim", "venue_dim", "match_type_dim", "date_dim", "referee_dim"]
 FACT_TABLES = ["match_fact", "delivery_fact"]
 STAR_TABLES = ["raw", *CLEAN_TABLES, *DIMENSION_TABLES, *FACT_TABLES]
-REJECT_COLUMNS = ["stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts", "reason"]
+LINEAGE_SCHEMA = "stg_file_name string, stg_file_row_number long, stg_file_hashkey string, stg_modified_ts timestamp"
+REJECT_SCHEMA = f"{LINEAGE_SCHEMA}, reason string"
+RECORD_SCHEMA = f"meta variant, info variant, innings array<variant>, {REJECT_SCHEMA}, load_id string"
 
 
 @dataclass
@@ -69,7 +72,7 @@ class Warehouse:
                 .alias("stg_file_row_number"),
                 "stg_file_hashkey", "stg_modified_ts", "reason")
             if _exists(spark, self.path("superseded")):
-                recs = recs.unionByName(read_committed(spark, self, "superseded").select(*REJECT_COLUMNS))
+                recs = recs.unionByName(spark.read.schema(REJECT_SCHEMA).parquet(self.path("superseded")))
             return recs
         return spark.read.parquet(self.path(table))
 
@@ -91,11 +94,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_committed(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    """Rows of raw-layer tables from loads that completed (listed in loaded_files)."""
-    df = spark.read.parquet(wh.path(table))
+    """Records from loads that completed (listed in loaded_files); none before the first."""
     log = wh.path("loaded_files")
-    if not _exists(spark, log):
-        return df.limit(0).drop("load_id")
+    if not _exists(spark, log) or not _exists(spark, wh.path(table)):
+        return spark.createDataFrame([], RECORD_SCHEMA).drop("load_id")
+    df = spark.read.schema(RECORD_SCHEMA).parquet(wh.path(table))
     done = spark.read.parquet(log).select("load_id").distinct()
     return df.join(broadcast_if_small(done), "load_id", "left_semi").drop("load_id")
 
@@ -128,43 +131,34 @@ def load_raw(spark: SparkSession, files: DataFrame, root: str, layout: str = "do
     """
     wh = Warehouse(root)
     log_path = wh.path("loaded_files")
-    fresh = files.select("file_path", "modified_ts", "content", content_md5(F.col("content")).alias("_h"))
+    fresh = files.select("file_path", "modified_ts", "content", content_md5(F.col("content")).alias("hashkey"))
     if _exists(spark, log_path):
-        loaded = spark.read.parquet(log_path).select("file_path", F.col("hashkey").alias("_h"))
-        fresh = fresh.join(loaded, ["file_path", "_h"], "left_anti")
-    fresh = fresh.drop("_h")
+        loaded = spark.read.parquet(log_path).select("file_path", "hashkey")
+        fresh = fresh.join(loaded, ["file_path", "hashkey"], "left_anti")
     load_id = uuid.uuid4().hex
-    records_path = wh.path("match_records")
-    RC.classified_records(fresh, layout).select(*RC.RAW_COLUMNS, "reason", F.lit(load_id).alias("load_id")) \
-        .write.mode("append").partitionBy("load_id").parquet(records_path)
-    batch_path = f"{records_path}/load_id={load_id}"
-    if not _exists(spark, batch_path):
-        return RawLoad(spark, wh)
-    written = spark.read.parquet(batch_path)
-    written.select(F.col("stg_file_name").alias("file_path"), F.col("stg_file_hashkey").alias("hashkey"),
-                   F.col("stg_modified_ts").alias("modified_ts")).distinct() \
-        .withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(log_path)
+    RC.classified_records(fresh.drop("hashkey"), layout).select(
+        *RC.RAW_COLUMNS, "reason", F.lit(load_id).alias("load_id")
+    ).write.mode("append").partitionBy("load_id").parquet(wh.path("match_records"))
+    # From the files, not the records: a file with an empty array has none, and is loaded all the same.
+    fresh.select("file_path", "hashkey", "modified_ts", F.lit(load_id).alias("load_id")) \
+        .write.mode("append").parquet(log_path)
     return RawLoad(spark, wh)
 
 
 def quarantine_superseded(spark: SparkSession, wh: Warehouse, docs: DataFrame, rule: str = "revision") -> None:
-    """Send documents that lose to another copy of their match to the rejects table."""
+    """List documents that lose to another copy of their match among the rejects, in place of the last build's list."""
     lost = resolve_matches(docs, rule).where(~F.col("is_winner")).select(
         "stg_file_name", "stg_file_row_number").join(
         docs.select("stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts"),
         ["stg_file_name", "stg_file_row_number"],
     )
-    load_id = "superseded-" + uuid.uuid4().hex
-    lost.select("stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts",
-                F.lit(RC.REASON_DUPLICATE_MATCH).alias("reason"), F.lit(load_id).alias("load_id")) \
-        .write.mode("append").partitionBy("load_id").parquet(wh.path("superseded"))
-    spark.createDataFrame([(None, None, None, load_id)], "file_path string, hashkey string, modified_ts timestamp, load_id string") \
-        .write.mode("append").parquet(wh.path("loaded_files"))
+    wh.write(lost.select("stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts",
+                         F.lit(RC.REASON_DUPLICATE_MATCH).alias("reason")), "superseded")
 
 
 def winner_documents(spark: SparkSession, raw: DataFrame, wh: Warehouse | None = None, rule: str = "revision",
                      materialize: bool = True) -> DataFrame:
-    """Typed documents of the matches that count, checkpointed for reuse.
+    """Typed documents of the matches that count, stored for reuse.
 
     ``raw`` is the stored raw table, so the typed view is cheap to re-read for
     the choice of winners; only the winners, which feed every later table,
@@ -174,7 +168,7 @@ def winner_documents(spark: SparkSession, raw: DataFrame, wh: Warehouse | None =
     if wh is not None:
         quarantine_superseded(spark, wh, docs, rule)
     won = winning_documents(docs, rule)
-    return won.checkpoint(eager=True) if materialize else won
+    return stored(won, "winners") if materialize else won
 
 
 def build_clean(spark: SparkSession, raw: RawLoad, wh: Warehouse, rule: str = "revision") -> DataFrame:
@@ -207,7 +201,7 @@ def build_dimensions(spark: SparkSession, docs: DataFrame, wh: Warehouse,
 
 
 def build_facts(spark: SparkSession, docs: DataFrame, dims: dict[str, DataFrame], wh: Warehouse) -> None:
-    keyed = FT.with_match_ids(docs).checkpoint(eager=True)
+    keyed = stored(FT.with_match_ids(docs), "keyed-documents")
     wh.write(FT.match_fact(keyed, dims, keep_key=True), "match_fact")
     wh.write(FT.delivery_fact(keyed, dims), "delivery_fact")
 

@@ -27,7 +27,7 @@ INFO_TYPE = (
     "teams array<string>, toss struct<decision string, winner string>, venue string>"
 )
 
-WICKET_TYPE = "struct<player_out string, kind string, fielders array<struct<name string>>>"
+WICKET_TYPE = "struct<player_out string, kind string, fielders array<variant>>"
 
 DELIVERY_TYPE = (
     "struct<batter string, bowler string, non_striker string, "

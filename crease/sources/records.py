@@ -25,44 +25,45 @@ REASON_DUPLICATE_MATCH = "duplicate_match"
 
 
 def parse_files(files: DataFrame, null_tokens: bool = True) -> DataFrame:
-    """Parse each landed file once: adds ``valid`` and the document ``value``."""
+    """Parse each landed file once: adds ``valid``, ``is_list`` and its ``values``, one for each record."""
     parsed = files.select(
         "file_path",
         "modified_ts",
         J.content_md5(F.col("content")).alias("hashkey"),
-        J.strict_parse(F.col("content"), null_tokens).alias("_wrapped"),
+        J.is_list_text(F.col("content")).alias("is_list"),
+        J.strict_parse(F.col("content"), null_tokens).alias("_parsed"),
     )
-    valid = J.strict_valid(F.col("_wrapped"))
+    valid = J.strict_valid(F.col("_parsed"), F.col("is_list"))
     return parsed.select(
         "file_path",
         "modified_ts",
         "hashkey",
+        "is_list",
         valid.alias("valid"),
-        F.when(valid, J.parsed_value(F.col("_wrapped"))).alias("value"),
+        F.when(valid, J.parsed_values(F.col("_parsed"))).alias("values"),
     )
 
 
 def json_scan(files: DataFrame) -> DataFrame:
     """What each file holds: validity, top-level kind and element count."""
     p = parse_files(files, null_tokens=False)
-    v = F.col("value")
+    kind = (
+        F.when(F.col("is_list"), F.lit("array"))
+        .when(J.is_object(F.get("values", F.lit(0))), F.lit("object"))
+        .otherwise(F.lit("other"))
+    )
     return p.select(
         "file_path",
         "valid",
-        F.when(F.col("valid"), J.top_kind(v)).alias("top_kind"),
-        F.when(F.col("valid"), F.coalesce(F.array_size(J.as_array(v)), F.lit(1))).cast("int").alias("element_count"),
+        F.when(F.col("valid"), kind).alias("top_kind"),
+        F.when(F.col("valid"), F.size("values")).cast("int").alias("element_count"),
     )
 
 
 def file_records(files: DataFrame, null_tokens: bool = True) -> DataFrame:
     """One row per record: file, record number, value; invalid files give a NULL value."""
     p = parse_files(files, null_tokens)
-    v = F.col("value")
-    elements = (
-        F.when(~F.col("valid"), F.array(F.lit(None).cast("variant")))
-        .when(J.is_array(v), J.as_array(v))
-        .otherwise(F.array(v))
-    )
+    elements = F.when(~F.col("valid"), F.array(F.lit(None).cast("variant"))).otherwise(F.col("values"))
     return p.select(
         "file_path",
         "modified_ts",
@@ -89,14 +90,17 @@ def line_records(files: DataFrame, null_tokens: bool = True) -> DataFrame:
     lines = F.filter(F.split(F.col("content"), "\r?\n"), lambda ln: F.trim(ln) != "")
     exploded = files.select("file_path", "modified_ts", J.content_md5(F.col("content")).alias("hashkey"),
                             F.posexplode(lines).alias("pos", "line"))
-    wrapped = J.strict_parse(F.col("line"), null_tokens)
-    return exploded.select(
+    parsed = exploded.withColumn("_parsed", J.strict_parse(F.col("line"), null_tokens))
+    # A line that is an array is one record, whose elements were parsed one by one.
+    is_list, values = J.is_list_text(F.col("line")), J.parsed_values(F.col("_parsed"))
+    valid = J.strict_valid(F.col("_parsed"), is_list)
+    return parsed.select(
         "file_path",
         (F.col("pos") + 1).cast("int").alias("record_no"),
         "modified_ts",
         "hashkey",
-        J.strict_valid(wrapped).alias("valid"),
-        J.parsed_value(wrapped).alias("record"),
+        valid.alias("valid"),
+        F.when(valid & is_list, F.to_variant_object(values)).when(valid, F.get(values, F.lit(0))).alias("record"),
     )
 
 
