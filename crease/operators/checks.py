@@ -1,9 +1,9 @@
 """Integrity checks on tables: not-null, primary key, foreign key, width.
 
 Parquet tables do not enforce constraints, so each check is a job that
-returns the violating values. Every check reads a table once: not-null
-counts all columns in one aggregate, keys group once, references are anti
-joins of the distinct child values against the parent keys.
+returns the violating values. Every check reads a table once: not-null counts
+all columns in one aggregate, keys group once, and references and widths stack
+the checked columns of a row before they group them.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def _union(frames: list[DataFrame]) -> DataFrame | None:
     out = None
     for f in frames:
@@ -53,17 +54,29 @@ def check_primary_key(tables: dict[str, DataFrame], keys: dict[str, list[str]])
     return v.groupBy("table_name", "key_value").agg(F.sum("occurrences").cast("long").alias("occurrences"))
 
 
-def orphans(tables: dict[str, DataFrame], child: str, col: str, parent: str, pcol: str) -> DataFrame:
-    values = tables[child].where(F.col(col).isNotNull()).groupBy(F.col(col).alias("v")).agg(
-        F.count(F.lit(1)).alias("rows"))
-    parents = tables[parent].select(F.col(pcol).alias("v")).distinct()
-    return values.join(parents, "v", "left_anti").select(
-        F.lit(f"{child}.{col}").alias("relation"), F.col("v").cast("long").alias("orphan_value"),
-        F.col("rows").cast("long"))
+def _stacked(df: DataFrame, pairs: list[Column]) -> DataFrame:
+    """One row for each pair that isn't NULL; ``pairs`` are structs over the columns of ``df``."""
+    return df.select(F.explode(F.filter(F.array(*pairs), lambda p: p.isNotNull())).alias("p")).select("p.*")
 
 
 def check_foreign_key(tables: dict[str, DataFrame], relations: list[tuple[str, str, str, str]]) -> DataFrame:
-    return _union([orphans(tables, c, col, p, pcol) for c, col, p, pcol in relations])
+    """(relation, orphan_value, rows) for every non-null reference without a parent row."""
+    frames = []
+    for child in dict.fromkeys(r[0] for r in relations):
+        own = [r for r in relations if r[0] == child]
+        values = _stacked(tables[child], [
+            F.when(F.col(col).isNotNull(),
+                   F.struct(F.lit(f"{child}.{col}").alias("relation"), F.col(col).cast("long").alias("orphan_value")))
+            for _, col, _, _ in own
+        ]).groupBy("relation", "orphan_value").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        parents = _union([
+            _stacked(tables[parent], [
+                F.struct(F.lit(f"{child}.{col}").alias("relation"), F.col(pcol).cast("long").alias("orphan_value"))
+                for _, col, p, pcol in own if p == parent
+            ]) for parent in dict.fromkeys(r[2] for r in own)
+        ])
+        frames.append(values.join(parents, ["relation", "orphan_value"], "left_anti"))
+    return _union(frames)
 
 
 def _too_wide(c: Column, width: int, text: bool) -> Column:
@@ -73,16 +86,16 @@ def _too_wide(c: Column, width: int, text: bool) -> Column:
 
 
 def check_width(tables: dict[str, DataFrame], widths: dict[str, dict[str, int]], text_cols: set[str]) -> DataFrame:
-    frames = []
-    for t, cols in widths.items():
-        df = tables[t]
-        for c, w in cols.items():
-            frames.append(
-                df.where(_too_wide(F.col(c), w, c in text_cols)).groupBy(F.col(c).cast("string").alias("value"))
-                .agg(F.count(F.lit(1)).cast("long").alias("rows"))
-                .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "value", "rows")
-            )
-    return _union(frames)
+    """(table_name, column_name, value, rows) for every value wider than declared."""
+    return _union([
+        _stacked(tables[t], [
+            F.when(_too_wide(F.col(c), w, c in text_cols),
+                   F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                            F.col(c).cast("string").alias("value")))
+            for c, w in cols.items()
+        ]).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        for t, cols in widths.items()
+    ])
 
 
 def integrity_report(tables: dict[str, DataFrame], not_null, keys, relations, widths, text_cols) -> DataFrame:
@@ -93,11 +106,13 @@ def integrity_report(tables: dict[str, DataFrame], not_null, keys, relations, wi
         v = key_violations(tables[t], t, cols).agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("long").alias("violations"))
         pk.append(v.select(F.lit("primary_key").alias("check"), F.lit(t).alias("table_name"),
                            F.lit(",".join(cols)).alias("column_name"), "violations"))
-    fk = []
-    for c, col, p, pcol in relations:
-        v = orphans(tables, c, col, p, pcol).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("violations"))
-        fk.append(v.select(F.lit("foreign_key").alias("check"), F.lit(c).alias("table_name"),
-                           F.lit(col).alias("column_name"), "violations"))
+    found = check_foreign_key(tables, relations).groupBy("relation").agg(F.sum("rows").alias("_n"))
+    declared = _stacked(found.sparkSession.range(1), [
+        F.struct(F.lit("foreign_key").alias("check"), F.lit(c).alias("table_name"), F.lit(col).alias("column_name"),
+                 F.lit(f"{c}.{col}").alias("relation")) for c, col, _, _ in relations
+    ])
+    fk = declared.join(found, "relation", "left").select(
+        "check", "table_name", "column_name", F.coalesce("_n", F.lit(0)).cast("long").alias("violations"))
     wd = []
     for t, cols in widths.items():
         df = tables[t]
@@ -106,4 +121,4 @@ def integrity_report(tables: dict[str, DataFrame], not_null, keys, relations, wi
         wd.append(agg.select(F.explode(F.array(*[
             F.struct(F.lit("width").alias("check"), F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
                      F.col(c).alias("violations")) for c in cols])).alias("r")).select("r.*"))
-    return _union([nn, *pk, *fk, *wd])
+    return _union([nn, *pk, fk, *wd])

@@ -184,7 +184,12 @@ def test_surrogate_keys_do_not_depend_on_partitioning(spark):
     from crease.operators.keys import dense_ids
     keys = spark.range(0, 5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("k"))
     a = {r["k"]: r["id"] for r in dense_ids(keys.repartition(3), ["k"], "id").collect()}
-    b = {r["k"]: r["id"] for r in dense_ids(keys.repartition(11), ["k"], "id", ).collect()}
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "200")
+        b = {r["k"]: r["id"] for r in dense_ids(keys.repartition(11), ["k"], "id").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
     assert a == b and sorted(a.values()) == list(range(1, 5001))
 
 
@@ -223,3 +228,59 @@ def test_star_build_from_json_folder(spark, tmp_path):
     wh = WH.star_build(spark, files, str(tmp_path / "wh"))
     counts = {r["table_name"]: r["row_count"] for r in wh.row_counts(spark, WH.STAR_TABLES).collect()}
     assert counts["raw"] == 2 and counts["match_fact"] == 2 and counts["delivery_fact"] == 6
+
+
+def test_a_file_larger_than_one_variant_loads_whole(spark, tmp_path):
+    # An array of 150 MB, made up in Spark, of records that are small each.
+    record = F.concat(F.lit('{"meta": {}, "info": {"venue": "'), F.repeat(F.lit("y"), F.col("size")), F.lit('"}, "innings": []}'))
+    content = F.concat(F.lit("["), F.array_join(F.array_repeat(record, 150), ", "), F.lit("]\n"))
+    spark.range(1).withColumn("size", (F.col("id") + 1_000_000).cast("int")).select(
+        F.lit("big.json").alias("file_path"), F.lit(D.at(1)).alias("modified_ts"), content.alias("content")
+    ).write.parquet(str(tmp_path / "big"))
+    files = spark.read.parquet(str(tmp_path / "big"))
+    assert tuple(RC.json_scan(files).first()) == ("big.json", True, "array", 150)
+    assert RC.raw_rows(files).select("stg_file_row_number").distinct().count() == 150
+
+
+def test_strict_arrays(spark):
+    # Broken texts are made up for the test.
+    texts = {"[]": 0, " [ ] ": 0, "[1, null, \"x\"]": 3, "[[1], {}]": 2, "3": 1, '{"a": [1]}': 1,
+             "[1] [2]": None, "[1] x": None, "[1,]": None, "[1": None, "1, 2": None, "[NaN]": None, "['a']": None,
+             '[{"a": 1, "a": 2}]': None, "": None, "]": None}
+    files = D.landed(spark, [(t, t, D.at(1)) for t in texts])
+    assert {r["file_path"]: r["element_count"] for r in RC.json_scan(files).collect()} == texts
+
+
+def test_escaped_null_tokens_are_null(spark):
+    spelled = ['"\\u006eull"', '"null"', '""', '"nu\\u006c\\u006C"', '"\\\\n"', '"\\u005cn"', '"nullx"', '"\\n"']
+    files = D.landed(spark, [("f.json", '{"a": [' + ", ".join(spelled) + "]}", D.at(1))])
+    got = RC.strip_outer_array(files).select(F.to_json("record")).first()[0]
+    assert got == '{"a":[null,null,null,null,null,null,"nullx","\\n"]}'
+
+
+def test_fielders_keep_all_members(spark):
+    wicket = {"player_out": "A1", "kind": "caught", "fielders": [{"name": "B2", "substitute": True}]}
+    inns = [D.innings("Alpha XI", [[D.ball(wickets=[wicket])]])]
+    docs = _raw_docs(D.landed(spark, [("f.json", D.text(D.match(1, innings_list=inns)), D.at(1))]))
+    flat = C.delivery_flat_reference(docs).select(F.to_json("player_out_fielders")).first()[0]
+    assert flat == '[{"name":"B2","substitute":true}]'
+    assert C.wicket_events(docs).first()["fielders"] == ["B2"]
+
+
+def test_rejects_are_replaced_and_readable_when_empty(spark, tmp_path):
+    from crease.plans import warehouse as WH
+    empty = D.landed(spark, [("e.json", "[]", D.at(1))])
+    first = WH.load_raw(spark, empty, str(tmp_path / "empty"))
+    assert first.raw().count() == 0 and first.rejects().count() == 0
+    assert spark.read.parquet(first.wh.path("loaded_files")).count() == 1
+    WH.load_raw(spark, empty, str(tmp_path / "empty"))
+    assert spark.read.parquet(first.wh.path("loaded_files")).count() == 1
+
+    resent = D.landed(spark, [("1.json", D.text(D.match(1)), D.at(1)), ("2.json", D.text(D.match(1, revision=2)), D.at(2))])
+    for files, lost in ((resent, 1), (resent, 1)):
+        load = WH.load_raw(spark, files, str(tmp_path / "wh"))
+        WH.quarantine_superseded(spark, load.wh, typed_documents(load.raw()))
+        assert load.rejects().count() == lost
+    single = WH.load_raw(spark, D.landed(spark, [("1.json", D.text(D.match(1)), D.at(1))]), str(tmp_path / "one"))
+    WH.quarantine_superseded(spark, single.wh, typed_documents(single.raw()))
+    assert single.rejects().count() == 0
