@@ -97,8 +97,8 @@ def spread(files: DataFrame) -> DataFrame:
     Parsing JSON is the costly step and a file is parsed in the task that
     reads it. A small landing table may sit in one or two Parquet row groups,
     which would leave most cores idle, so it is dealt out round-robin first.
-    A large table already has many more splits than cores and is left as is,
-    so at scale this adds no shuffle.
+    This shuffles the files' text once. A table with at least as many splits as
+    there are cores is left as it is.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < cores:
