@@ -1,8 +1,8 @@
 """One function per job, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder holding the landing tables ``match_files``
-(the backlog), ``arriving_files`` (files landed after it) and ``grounds``
-(ground attributes), each as ``<name>.parquet``. Every job reads them and
+(the backlog), ``arriving_files`` (files landed after it), ``tournament_files``
+(one autumn's matches) and ``grounds`` (ground attributes), each as ``<name>.parquet``. Every job reads them and
 returns a DataFrame; jobs that build the warehouse also write their tables
 under a fresh folder in the session's checkpoint directory.
 """
@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from crease import schemas as SC
 from crease.config import new_work_dir, stored, tune_session
 from crease.operators import checks as CK
+from crease.functions import structure as ST
 from crease.functions import tokens as TK
 from crease.plans import clean as C
+from crease.plans import dashboard as DB
 from crease.plans import dimensions as DM
 from crease.plans import facts as FT
+from crease.plans import people as PE
 from crease.plans import reports as R
+from crease.plans import revisions as RV
 from crease.plans import warehouse as WH
 from crease.plans.documents import resolve_matches, typed_documents, winning_documents
 from crease.sources import landing as LD
@@ -27,6 +31,7 @@ from crease.sources import records as RC
 
 BACKLOG = "match_files"
 ARRIVALS = "arriving_files"
+TOURNAMENT = "tournament_files"
 GROUNDS = "grounds"
 
 
@@ -83,6 +88,13 @@ def json_null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TK.null_token_paths(RC.file_records(backlog_files(spark, tables_dir), null_tokens=False))
 
 
+def document_structure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths and types of the backlog's records beside those of the arriving ones."""
+    arrivals = LD.spread(LD.read_landed_table(spark, _path(tables_dir, ARRIVALS)))
+    return ST.document_structure(RC.file_records(backlog_files(spark, tables_dir), null_tokens=False),
+                                 RC.file_records(arrivals, null_tokens=False))
+
+
 def duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.duplicate_content(all_files(spark, tables_dir))
 
@@ -345,6 +357,13 @@ def revision_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
         "match_type", "gender", "match_type_number", "revision", "stg_file_name", "winner", "match_result")
 
 
+def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that resent revisions changed, over all landed files."""
+    tune_session(spark)
+    paths = [_path(tables_dir, t) for t in (BACKLOG, ARRIVALS, TOURNAMENT)]
+    return RV.revision_changes(RC.raw_rows(LD.spread(LD.read_landed_tables(spark, paths))))
+
+
 def cross_layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = WH.star_build(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "warehouse"))
     docs = winning_documents(stored(typed_documents(wh.read(spark, "match_raw_tbl")), "documents"))
@@ -419,6 +438,23 @@ def late_file_report(spark: SparkSession, tables_dir: str, days: int = 30) -> Da
     return R.late_file_report(typed_documents(RC.raw_rows(all_files(spark, tables_dir))), days)
 
 
+def person_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Careers by registry id; squad names without an id are written to a side table of a fresh warehouse."""
+    docs = winners(all_files(spark, tables_dir))
+    WH.Warehouse(new_work_dir(spark, "warehouse")).write(PE.without_id(docs), "squad_names_without_id")
+    return PE.person_careers(docs)
+
+
+def dashboard_build(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """All dashboard reports from the warehouse in the folder ``warehouse``, or else from a new one."""
+    if warehouse is None:
+        wh = WH.star_build(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "warehouse"))
+    else:
+        tune_session(spark)
+        wh = WH.Warehouse(warehouse)
+    return DB.build_dashboard(spark, wh)
+
+
 # ---------------------------------------------------------------- integrity checks
 
 

@@ -29,8 +29,11 @@ from crease.sources.records import LINEAGE_COLUMNS
 DOC_ID = ["stg_file_name", "stg_file_row_number"]
 
 
-def typed_documents(raw: DataFrame) -> DataFrame:
-    """Raw rows read through the document types; one row per loaded record."""
+def typed_documents(raw: DataFrame, *more: Column) -> DataFrame:
+    """Raw rows read through the document types; one row per loaded record.
+
+    ``more`` are further columns, computed from the raw row.
+    """
     info = F.try_variant_get(F.col("info"), "$", INFO_TYPE)
     return raw.select(
         info.getField("match_type").alias("match_type"),
@@ -40,6 +43,7 @@ def typed_documents(raw: DataFrame) -> DataFrame:
         info.alias("info"),
         F.col("innings").try_cast(INNINGS_TYPE).alias("innings"),
         *LINEAGE_COLUMNS,
+        *more,
     )
 
 

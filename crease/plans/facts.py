@@ -182,10 +182,18 @@ def match_fact_reference(flat: DataFrame, header: DataFrame, dims: dict[str, Dat
     a winner, a city or deliveries, or outside the calendar, are dropped.
     The match key is the match number alone.
     """
-    h = header
-    d = flat
+    # Deliveries are summed per match number and side first, so no ball meets a header.
+    sides = flat.groupBy("match_type_number", "country").agg(
+        F.count("*").alias("balls"), F.max("over").alias("over"), F.sum("extras").alias("extras"),
+        F.sum("extra_runs").alias("extra_runs"), F.sum("runs").alias("runs"), F.count("player_out").alias("wickets"))
+    numbers = sides.groupBy(F.col("match_type_number").alias("_number")).agg(F.sum("balls").alias("_all"))
+
+    def side(s: str) -> DataFrame:
+        return sides.select(F.col("match_type_number").alias(f"_number_{s}"), F.col("country").alias(f"_country_{s}"),
+                            F.struct("balls", "over", "extras", "extra_runs", "runs", "wickets").alias(f"_{s}"))
+
     joined = (
-        h.join(dims["date_dim"], h["event_date"] == dims["date_dim"]["full_dt"])
+        header.join(dims["date_dim"], header["event_date"] == dims["date_dim"]["full_dt"])
         .join(dims["team_dim"].select(F.col("team_name").alias("_fa"), F.col("team_id").alias("team_a_id")),
               F.col("first_team") == F.col("_fa"))
         .join(dims["team_dim"].select(F.col("team_name").alias("_fb"), F.col("team_id").alias("team_b_id")),
@@ -194,32 +202,38 @@ def match_fact_reference(flat: DataFrame, header: DataFrame, dims: dict[str, Dat
               F.col("match_type") == F.col("_mt"))
         .join(dims["venue_dim"].select(F.col("venue_name").alias("_vn"), F.col("city").alias("_vc"), "venue_id"),
               (F.col("venue") == F.col("_vn")) & (F.col("city") == F.col("_vc")))
-        .join(d.withColumnRenamed("match_type_number", "_d_mtn"), F.col("match_type_number") == F.col("_d_mtn"))
         .join(dims["team_dim"].select(F.col("team_name").alias("_tw"), F.col("team_id").alias("toss_winner_team_id")),
               F.col("toss_winner") == F.col("_tw"))
         .join(dims["team_dim"].select(F.col("team_name").alias("_ww"), F.col("team_id").alias("winner_team_id")),
               F.col("winner") == F.col("_ww"))
+        .join(numbers, F.col("match_type_number") == F.col("_number"))
+        .join(side("a"), (F.col("_number") == F.col("_number_a")) & (F.col("first_team") == F.col("_country_a")), "left")
+        .join(side("b"), (F.col("_number") == F.col("_number_b")) & (F.col("second_team") == F.col("_country_b")), "left")
     )
-    a = F.col("country") == F.col("first_team")
-    b = F.col("country") == F.col("second_team")
 
-    def side(p: Column, suffix: str) -> list[Column]:
+    def measures(s: str) -> list[Column]:
+        own = F.col(f"_{s}")
+        balls = F.coalesce(own.getField("balls"), F.lit(0))
+
+        def value(field: str) -> Column:
+            # Other rows of the number count as 0, so a sum is null only where there are none.
+            found = own.getField(field)
+            return F.when(F.col("_all") > balls, F.coalesce(found, F.lit(0))).otherwise(found)
+
         return [
-            F.max(F.when(p, F.col("over")).otherwise(0)).cast("long").alias(f"overs_played_by_team_{suffix}"),
-            F.sum(F.when(p, 1).otherwise(0)).cast("long").alias(f"bowls_played_by_team_{suffix}"),
-            F.sum(F.when(p, F.col("extras")).otherwise(0)).cast("long").alias(f"extra_bowls_played_by_team_{suffix}"),
-            F.sum(F.when(p, F.col("extra_runs")).otherwise(0)).cast("long").alias(f"extra_runs_scored_by_team_{suffix}"),
-            F.lit(0).cast("long").alias(f"fours_by_team_{suffix}"),
-            F.lit(0).cast("long").alias(f"sixes_by_team_{suffix}"),
-            (F.sum(F.when(p, F.col("runs")).otherwise(0)) + F.sum(F.when(p, F.col("extra_runs")).otherwise(0)))
-            .cast("long").alias(f"total_score_by_team_{suffix}"),
-            F.sum(F.when(p & F.col("player_out").isNotNull(), 1).otherwise(0)).cast("long")
-            .alias(f"wicket_lost_by_team_{suffix}"),
+            F.max(value("over")).cast("long").alias(f"overs_played_by_team_{s}"),
+            F.sum(balls).alias(f"bowls_played_by_team_{s}"),
+            F.sum(value("extras")).alias(f"extra_bowls_played_by_team_{s}"),
+            F.sum(value("extra_runs")).alias(f"extra_runs_scored_by_team_{s}"),
+            F.lit(0).cast("long").alias(f"fours_by_team_{s}"),
+            F.lit(0).cast("long").alias(f"sixes_by_team_{s}"),
+            (F.sum(value("runs")) + F.sum(value("extra_runs"))).alias(f"total_score_by_team_{s}"),
+            F.sum(value("wickets")).alias(f"wicket_lost_by_team_{s}"),
         ]
 
     keys = ["match_type_number", "date_id", "team_a_id", "team_b_id", "match_type_id", "venue_id",
             "toss_winner_team_id", "toss_decision", "match_result", "winner_team_id"]
-    agg = joined.groupBy(*keys).agg(*side(a, "a"), *side(b, "b"))
+    agg = joined.groupBy(*keys).agg(*measures("a"), *measures("b"))
     return agg.select(
         F.col("match_type_number").alias("match_id"), "date_id", F.lit(0).cast("long").alias("referee_id"),
         "team_a_id", "team_b_id", "match_type_id", "venue_id",
@@ -230,23 +244,27 @@ def match_fact_reference(flat: DataFrame, header: DataFrame, dims: dict[str, Dat
 
 
 def delivery_fact_reference(flat: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The legacy delivery fact: repeated balls, players looked up by name alone."""
-    name_only = dims["player_dim"].select("player_name", "player_id")
-    out = (
-        flat.join(dims["team_dim"].select(F.col("team_name").alias("_t"), "team_id"), F.col("country") == F.col("_t"))
-        .join(name_only.select(F.col("player_name").alias("_bw"), F.col("player_id").alias("bowler_id")),
-              F.col("bowler") == F.col("_bw"))
-        .join(name_only.select(F.col("player_name").alias("_bt"), F.col("player_id").alias("batter_id")),
-              F.col("batter") == F.col("_bt"))
-        .join(name_only.select(F.col("player_name").alias("_ns"), F.col("player_id").alias("non_striker_id")),
-              F.col("non_striker") == F.col("_ns"))
-    )
+    """The legacy delivery fact: repeated balls, players looked up by name alone.
+
+    The legacy table repeats a row for every combination of the ids that its
+    three names have in different teams. Here the row stands once, with the ids
+    of each name, and ``copies`` says how often the legacy table holds it.
+    """
+    ids = dims["player_dim"].groupBy("player_name").agg(F.array_sort(F.collect_list("player_id")).alias("ids"))
+    ids = broadcast_if_small(ids)
+    out = flat.join(broadcast_if_small(dims["team_dim"]), F.col("country") == F.col("team_name"))
+    roles = ["bowler", "batter", "non_striker"]
+    for role in roles:
+        named = ids.select(F.col("player_name").alias(f"_{role}"), F.col("ids").alias(f"{role}_ids"))
+        out = out.join(named, F.col(role) == F.col(f"_{role}"))
+    sizes = [F.array_size(f"{role}_ids").cast("long") for role in roles]
     return out.select(
-        F.col("match_type_number").alias("match_id"), "team_id", "bowler_id", "batter_id", "non_striker_id",
+        F.col("match_type_number").alias("match_id"), "team_id", *[f"{role}_ids" for role in roles],
         "over", "runs", F.coalesce(F.col("extra_runs"), F.lit(0)).alias("extra_runs"),
         F.coalesce(F.col("extra_type"), F.lit("None")).alias("extra_type"),
         F.coalesce(F.col("player_out"), F.lit("None")).alias("player_out"),
         F.coalesce(F.col("player_out_kind"), F.lit("None")).alias("player_out_kind"),
+        (sizes[0] * sizes[1] * sizes[2]).alias("copies"),
     )
 
 

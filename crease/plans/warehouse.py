@@ -5,11 +5,13 @@ Layout under one root folder::
     raw/match_records          every record with its reject reason, partitioned by load_id
     raw/superseded             documents that lost to another copy of their match
     raw/loaded_files           one row per loaded file: the completion log
+    clean/match_documents      the typed document of each match that counts
     clean/match_detail_clean   clean header   (one row per winning document)
     clean/player_clean_tbl     clean roster   (one row per squad entry)
     clean/delivery_clean_tbl   clean balls    (one row per ball)
     consumption/<dimension>    six dimensions
     consumption/match_fact, consumption/delivery_fact
+    reports/<report>           the dashboard's reports
 
 Tables other than raw are replaced on every run, so a rerun never doubles
 them. The raw load appends: a file already in ``loaded_files`` (same path and
@@ -39,7 +41,7 @@ from crease.sources import records as RC
 LAYERS = {
     "match_records": "raw", "superseded": "raw", "loaded_files": "raw",
     "match_detail_clean": "clean", "player_clean_tbl": "clean", "delivery_clean_tbl": "clean",
-    "clean_not_null_counts": "clean",
+    "clean_not_null_counts": "clean", "match_documents": "clean",
 }
 CLEAN_TABLES = ["match_detail_clean", "player_clean_tbl", "delivery_clean_tbl"]
 DIMENSION_TABLES = ["team_dim", "player_dim", "venue_dim", "match_type_dim", "date_dim", "referee_dim"]
@@ -55,7 +57,8 @@ class Warehouse:
     root: str
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{LAYERS.get(table, 'consumption')}/{table}"
+        star = table in DIMENSION_TABLES or table in FACT_TABLES
+        return f"{self.root}/{'consumption' if star else LAYERS.get(table, 'reports')}/{table}"
 
     def write(self, df: DataFrame, table: str) -> None:
         df.write.mode("overwrite").parquet(self.path(table))
@@ -168,7 +171,12 @@ def winner_documents(spark: SparkSession, raw: DataFrame, wh: Warehouse | None =
     if wh is not None:
         quarantine_superseded(spark, wh, docs, rule)
     won = winning_documents(docs, rule)
-    return stored(won, "winners") if materialize else won
+    if not materialize:
+        return won
+    if wh is None:
+        return stored(won, "winners")
+    wh.write(won, "match_documents")
+    return wh.read(spark, "match_documents")
 
 
 def build_clean(spark: SparkSession, raw: RawLoad, wh: Warehouse, rule: str = "revision") -> DataFrame:

@@ -139,7 +139,8 @@ def test_player_in_two_squads_and_pooled_innings(spark):
     fact = FT.delivery_fact(FT.with_match_ids(docs), dims).collect()
     assert len(fact) == 4 and all(r["batter_id"] is not None and r["bowler_id"] is not None for r in fact)
     ref = FT.delivery_fact_reference(C.delivery_flat_reference(docs), dims).collect()
-    assert len(ref) > 4  # name-only lookups multiply rows in the original layout
+    # Each ball names the player of both squads once, who has two ids.
+    assert len(ref) == 4 and [r["copies"] for r in ref] == [2, 4, 2, 2]
     m = FT.match_fact(FT.with_match_ids(docs), dims).collect()[0]
     assert m["total_score_by_team_a"] == 5 and m["overs_played_by_team_a"] == 3
 

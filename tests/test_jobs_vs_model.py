@@ -520,7 +520,10 @@ def test_legacy_delivery_layout(spark, tables_dir, files):
     per_name = Counter(n for (_, n) in ids)
     teams = {t for _, _, d, _ in acc for t in M.teams(d["info"]) if t is not None}
     expected_rows = sum(c * per_name[k[3]] * per_name[k[4]] * per_name[k[5]] for k, c in flat.items() if k[1] in teams)
-    assert jobs.delivery_fact_reference(spark, tables_dir).count() == expected_rows
+    legacy = jobs.delivery_fact_reference(spark, tables_dir)
+    assert legacy.agg({"copies": "sum"}).first()[0] == expected_rows
+    assert legacy.count() == sum(c for k, c in flat.items()
+                                 if k[1] in teams and per_name[k[3]] and per_name[k[4]] and per_name[k[5]])
 
 
 def test_legacy_match_fact(spark, tables_dir, files):
