@@ -77,13 +77,17 @@ def venue_dim(docs: DataFrame) -> DataFrame:
 
 
 def venue_dim_enriched(docs: DataFrame, grounds: DataFrame) -> DataFrame:
-    """The venue dimension with attributes from a grounds table.
+    """The venue dimension with attributes from a grounds table."""
+    return with_ground_attributes(dense_ids(venue_pairs(docs), ["venue_name", "city"], "venue_id"), grounds)
+
+
+def with_ground_attributes(venues: DataFrame, grounds: DataFrame) -> DataFrame:
+    """Rows of the venue dimension for ``(venue_id, venue_name, city)``.
 
     A ground matches a venue when the names agree ignoring case and
     surrounding white space and its city is equal or NULL. Exact duplicate
     ground rows count once; with several differing matches nothing is filled.
     """
-    venues = dense_ids(venue_pairs(docs), ["venue_name", "city"], "venue_id")
     g = grounds.distinct().select(
         F.lower(F.trim(F.col("venue_name"))).alias("_g_name"),
         F.col("city").alias("_g_city"),

@@ -268,8 +268,8 @@ def delivery_fact_reference(flat: DataFrame, dims: dict[str, DataFrame]) -> Data
     )
 
 
-def match_scorecard(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The match fact turned back into labels (fact built with ``keep_key=True``)."""
+def labelled_matches(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """The match fact with the names, dates and venue attributes that its ids stand for."""
     t = dims["team_dim"]
 
     def label(df, id_col, name):
@@ -280,11 +280,16 @@ def match_scorecard(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for id_col, name in [("team_a_id", "team_a"), ("team_b_id", "team_b"),
                          ("toss_winner_team_id", "toss_winner"), ("winner_team_id", "winner")]:
         df = label(df, id_col, name)
-    v = dims["venue_dim"].select(F.col("venue_id").alias("_v"), F.col("venue_name").alias("venue"), "city")
+    v = dims["venue_dim"].select(F.col("venue_id").alias("_v"), F.col("venue_name").alias("venue"), "city",
+                                 F.col("country").alias("venue_country"), "capacity", "flood_light")
     dd = dims["date_dim"].select(F.col("date_id").alias("_d"), F.col("full_dt").alias("event_date"))
-    df = df.join(broadcast_if_small(v), F.col("venue_id") == F.col("_v"), "left").join(
+    return df.join(broadcast_if_small(v), F.col("venue_id") == F.col("_v"), "left").join(
         broadcast_if_small(dd), F.col("date_id") == F.col("_d"), "left")
-    return df.select(
+
+
+def match_scorecard(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Both sides' scores by name (fact built with ``keep_key=True``)."""
+    return labelled_matches(fact, dims).select(
         *MATCH_KEY, "event_date", "team_a", "team_b", "venue", "city", "toss_winner", "toss_decision", "winner",
         F.col("total_score_by_team_a").alias("runs_a"), F.col("wicket_lost_by_team_a").alias("wickets_a"),
         F.col("total_score_by_team_b").alias("runs_b"), F.col("wicket_lost_by_team_b").alias("wickets_b"),

@@ -12,12 +12,17 @@ Two streaming queries, each with its checkpoint kept beside the tables:
    rows, extends the dimensions (teams before players, calendar and formats
    included) and adds the facts.
 
-``foreachBatch`` is at-least-once, so every table the refresh writes is
-partitioned by ``batch_id``; a batch overwrites its own partition and reads
-existing state only from earlier batches that wrote their completion marker.
-A replayed batch therefore writes the same rows and ids. Incoming documents
-are self-contained, so each batch works on its own rows plus the (small)
-dimension tables and the key columns of what is already loaded.
+``foreachBatch`` is at-least-once, so each batch writes its rows to a folder of
+its own in every table; it overwrites only that and reads only what earlier
+batches wrote. A replayed batch therefore writes the same rows and ids.
+Incoming documents are self-contained, so each batch works on its own rows plus
+the (small) dimension tables and the key columns of what is already loaded.
+
+Small batches are merged as they pile up: every ``MERGE_EVERY``-th batch also
+writes the last ``MERGE_EVERY`` ones as one folder, and so on for merged
+folders. Which folders make up a table then follows from the number of batches
+alone, and it stays small: no list of batches is kept or read. Folders that
+were merged are no longer read and may be removed by whoever runs the storage.
 
 Within a batch, files are taken in landing order (modified_ts, then path) and
 records by position; the first document of a match key wins and any later
@@ -27,9 +32,11 @@ copy, in this batch or a later one, goes to the rejects table.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions.calendar import calendar_attributes
 from crease.operators.keys import dense_ids, ordered_ids
@@ -38,7 +45,7 @@ from crease.plans import clean as C
 from crease.plans import dimensions as DM
 from crease.plans import facts as FT
 from crease.plans.documents import DOC_ID, typed_documents, winner_ids
-from crease.schemas import DATE_DIM, MATCH_KEY
+from crease.schemas import DATE_DIM, MATCH_KEY, VENUE_DIM
 from crease.sources import landing as LD
 from crease.sources import records as RC
 
@@ -46,7 +53,9 @@ RECORD_COLUMNS = [*RC.RAW_COLUMNS, "reason"]
 CLEAN = ["match_detail_clean", "player_clean_tbl", "delivery_clean_tbl"]
 DIMS = ["team_dim", "player_dim", "venue_dim", "match_type_dim", "date_dim", "referee_dim"]
 FACTS = ["match_fact", "delivery_fact"]
+MERGED = [*CLEAN, "side_scores", "rejects", *DIMS, *FACTS]
 CONSUMERS = ["match", "player", "delivery"]
+MERGE_EVERY = 16
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -68,12 +77,15 @@ class Layout:
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
+    def batches(self, name: str, first: int, end: int) -> str:
+        """The rows that a table got from batches ``first`` to ``end - 1``."""
+        return f"{self.table(name)}/batches-{first}-{end}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
-    @property
-    def markers(self) -> str:
-        return f"{self.root}/tables/_batches"
+    def marker(self, batch_id: int) -> str:
+        return f"{self.root}/tables/_done/{batch_id}"
 
     def consumer(self, name: str) -> str:
         return f"{self.root}/feeds/{name}"
@@ -128,34 +140,64 @@ def start_feed(spark: SparkSession, lay: Layout, consumer: str, trigger: dict |
 # ---------------------------------------------------------------- committed state
 
 
-def committed_batches(spark: SparkSession, lay: Layout, before: int | None = None) -> list[int]:
-    """Ids of batches whose writes completed (marker present), optionally before ``before``."""
-    if not _exists(spark, lay.markers):
-        return []
-    ids = [r[0] for r in spark.read.parquet(lay.markers).select("batch_id").distinct().collect()]
-    return sorted(i for i in ids if before is None or i < before)
+def complete_batches(spark: SparkSession, lay: Layout) -> int:
+    """How many batches are complete.
 
-
-def read_table(spark: SparkSession, lay: Layout, name: str, before: int | None = None,
-               batches: list[int] | None = None) -> DataFrame | None:
-    """Rows of a refresh table from committed batches (earlier than ``before`` if given)."""
-    batches = committed_batches(spark, lay, before) if batches is None else batches
-    path = lay.table(name)
-    if not batches or not _exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    return df.where(F.col("batch_id").isin(batches)).drop("batch_id")
+    A batch writes its marker last and before the next one starts, so the
+    markers have no gap and the first missing one is found by halving.
+    """
+    high = 1
+    while _exists(spark, lay.marker(high - 1)):
+        high *= 2
+    low = high // 2
+    while low + 1 < high:
+        middle = (low + high) // 2
+        if _exists(spark, lay.marker(middle - 1)):
+            low = middle
+        else:
+            high = middle
+    return low
+
+
+def merged_ranges(end: int) -> list[tuple[int, int]]:
+    """The largest merged ranges that make up batches 0 to ``end - 1``, in order."""
+    ranges, first, length = [], 0, 1
+    while length * MERGE_EVERY <= end:
+        length *= MERGE_EVERY
+    while first < end:
+        while first + length > end:
+            length //= MERGE_EVERY
+        ranges.append((first, first + length))
+        first += length
+    return ranges
+
+
+def _read_ranges(spark: SparkSession, lay: Layout, name: str, ranges: list[tuple[int, int]]) -> DataFrame | None:
+    """Rows of these batches; batches with nothing to load have no folder."""
+    paths = [p for p in (lay.batches(name, *r) for r in ranges) if _exists(spark, p)]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def read_table(spark: SparkSession, lay: Layout, name: str, batches: int | None = None) -> DataFrame | None:
+    """Rows of a refresh table from its first ``batches`` batches (default: all complete ones)."""
+    return _read_ranges(spark, lay, name, merged_ranges(complete_batches(spark, lay) if batches is None else batches))
 
 
 def _write(df: DataFrame, lay: Layout, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{lay.table(name)}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(lay.batches(name, batch_id, batch_id + 1))
 
 
-def _max_id(df: DataFrame | None, col: str) -> int:
-    if df is None:
-        return 0
-    m = df.agg(F.max(col)).first()[0]
-    return int(m) if m is not None else 0
+def _finish(spark: SparkSession, lay: Layout, batch_id: int) -> None:
+    """Merge what is due after this batch, then mark it complete."""
+    end, part = batch_id + 1, 1
+    while end % (part * MERGE_EVERY) == 0:
+        first = end - part * MERGE_EVERY
+        for name in MERGED:
+            rows = _read_ranges(spark, lay, name, [(i, i + part) for i in range(first, end, part)])
+            if rows is not None:
+                rows.hint("rebalance").write.mode("overwrite").parquet(lay.batches(name, first, end))
+        part *= MERGE_EVERY
+    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(lay.marker(batch_id))
 
 
 def _empty_like(spark: SparkSession, schema: str) -> DataFrame:
@@ -172,31 +214,18 @@ def _read_state(spark: SparkSession, lay: Layout, batch_id: int) -> dict[str, in
     them; usually the previous batch has one.
     """
     for b in range(batch_id - 1, -1, -1):
-        path = f"{lay.table('_state')}/batch_id={b}"
+        path = lay.batches("_state", b, b + 1)
         if _exists(spark, path):
             return {r["id_name"]: int(r["max_id"]) for r in spark.read.parquet(path).collect()}
     return {}
 
 
-def _read_before(spark: SparkSession, lay: Layout, name: str, batch_id: int) -> DataFrame | None:
-    """Rows a refresh table got from batches before ``batch_id``.
-
-    Inside the stream every earlier batch is complete: a batch that fails is
-    replayed under the same id before any later one runs, and one with nothing
-    to load writes nothing. So no marker list is needed here.
-    """
-    path = lay.table(name)
-    if batch_id == 0 or not _exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list[str], id_col: str,
-            schema: str, ordered: bool = False, state: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
-    """New dimension members numbered after the current maximum; returns (new rows, full dimension)."""
+            schema: str, state: dict[str, int], ordered: bool = False) -> tuple[DataFrame, DataFrame]:
+    """New dimension members numbered after the largest id so far; returns (new rows, full dimension)."""
     current = existing if existing is not None else _empty_like(spark, schema)
     fresh = candidates.select(*keys).distinct().join(current.select(*keys), keys, "left_anti")
-    start = state[id_col] if state and id_col in state else _max_id(existing, id_col)
+    start = state.get(id_col, 0)
     numbered = ordered_ids(fresh, keys, id_col, start) if ordered else dense_ids(fresh, keys, id_col, start)
     # New members are few; keep them so the write, the lookups and the id
     # state all reuse one computation.
@@ -204,15 +233,23 @@ def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list
     return new_rows, current.unionByName(new_rows)
 
 
-def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id: int) -> None:
-    """Carry one micro-batch of raw records through clean, dimensions and facts."""
+def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id: int,
+                  grounds: DataFrame | None = None) -> None:
+    """Carry one micro-batch of raw records through clean, dimensions and facts.
+
+    With a grounds table, new venues get their attributes from it.
+    """
     accepted = batch.where(F.col("reason").isNull()).select(*RC.RAW_COLUMNS)
     docs = typed_documents(accepted).persist()
     if docs.isEmpty():
         docs.unpersist()
+        _finish(spark, lay, batch_id)
         return
+
     def earlier(name: str) -> DataFrame | None:
-        return _read_before(spark, lay, name, batch_id)
+        # Inside the stream every earlier batch is complete: one that fails is
+        # replayed under the same id before any later one runs.
+        return read_table(spark, lay, name, batch_id)
 
     state = _read_state(spark, lay, batch_id)
 
@@ -250,9 +287,11 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     new_players, players = _extend(spark, prev["player_dim"], pairs, ["team_id", "player_name"], "player_id",
                                    "player_id long, team_id long, player_name string", state=state)
     _write(new_players, lay, "player_dim", batch_id)
-    new_venues, venues = _extend(spark, prev["venue_dim"], DM.venue_pairs(win), ["venue_name", "city"], "venue_id",
+    known_venues = prev["venue_dim"] and prev["venue_dim"].select("venue_id", "venue_name", "city")
+    new_venues, venues = _extend(spark, known_venues, DM.venue_pairs(win), ["venue_name", "city"], "venue_id",
                                  "venue_id long, venue_name string, city string", state=state)
-    _write(new_venues, lay, "venue_dim", batch_id)
+    _write(DM.conform(new_venues, VENUE_DIM) if grounds is None else DM.with_ground_attributes(new_venues, grounds),
+           lay, "venue_dim", batch_id)
     fmts = win.select("match_type").where(F.col("match_type").isNotNull())
     new_fmts, formats = _extend(spark, prev["match_type_dim"], fmts, ["match_type"], "match_type_id",
                                 "match_type_id long, match_type string", state=state)
@@ -274,43 +313,30 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     dims = {"team_dim": teams, "player_dim": players.persist(), "venue_dim": venues,
             "match_type_dim": formats, "date_dim": days, "referee_dim": referees}
 
-    # Facts: only matches not yet in the match fact. Their ids are new (after
-    # the largest id handed out), and a batch writes both facts before its
-    # marker, so a loaded match always has its deliveries and a new one has none.
-    prev_fact = earlier("match_fact")
-    ids = FT.match_ids(win)
-    start = state["match_id"] if "match_id" in state else _max_id(prev_fact, "match_id")
-    keyed = win.join(ids, DOC_ID).withColumn("match_id", F.col("match_id") + F.lit(start))
-    if prev_fact is not None:
-        present = prev_fact.select(*MATCH_KEY).join(broadcast_if_small(batch_keys), MATCH_KEY, "left_semi")
-        keyed = keyed.join(present, MATCH_KEY, "left_anti")
-    keyed = keyed.persist()
+    # Facts. A batch writes a match's header and facts together, so the winners,
+    # whose keys have no header yet, have no facts either. Their ids are new.
+    start = state.get("match_id", 0)
+    keyed = win.join(FT.match_ids(win), DOC_ID).withColumn("match_id", F.col("match_id") + F.lit(start)).persist()
     _write(FT.match_fact(keyed, dims, keep_key=True), lay, "match_fact", batch_id)
     _write(FT.delivery_fact(keyed, dims), lay, "delivery_fact", batch_id)
 
     # Largest ids so far, so the next batch need not scan the tables for them.
-    maxima = [("team_id", teams, "team_id"), ("player_id", dims["player_dim"], "player_id"),
-              ("venue_id", venues, "venue_id"), ("match_type_id", formats, "match_type_id"),
-              ("referee_id", referees, "referee_id"), ("date_id", days, "date_id")]
-    state_rows = None
-    for name, df, col in maxima:
-        r = df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long").alias("max_id")).select(
-            F.lit(name).alias("id_name"), "max_id")
-        state_rows = r if state_rows is None else state_rows.unionByName(r)
-    ids_max = keyed.agg(F.coalesce(F.max("match_id"), F.lit(start)).cast("long").alias("max_id")).select(
-        F.lit("match_id").alias("id_name"), "max_id")
-    _write(state_rows.unionByName(ids_max), lay, "_state", batch_id)
+    new_ids = {"team_id": new_teams, "player_id": new_players, "venue_id": new_venues, "match_type_id": new_fmts,
+               "referee_id": new_refs, "date_id": new_days, "match_id": keyed}
+    maxima = [df.agg(F.lit(name).alias("id_name"), F.coalesce(
+        F.greatest(F.max(name), F.lit(state.get(name, 0))), F.lit(0)).cast("long").alias("max_id"))
+        for name, df in new_ids.items()]
+    _write(reduce(DataFrame.unionByName, maxima), lay, "_state", batch_id)
 
     # Completion marker last: readers ignore batches without it.
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
-        .parquet(f"{lay.markers}/marker={batch_id}")
+    _finish(spark, lay, batch_id)
     for df in (docs, win, teams, dims["player_dim"], keyed, batch_keys, new_teams, new_players, new_venues,
                new_fmts, cached_refs, new_days):
         df.unpersist()
 
 
 def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataFrame,
-                     state: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
+                     state: dict[str, int]) -> tuple[DataFrame, DataFrame]:
     """Cover every day from the least to the greatest match date seen so far.
 
     New days get ids after the current maximum (earlier days added later get
@@ -324,7 +350,7 @@ def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataF
         lo_hi = lo_hi.unionByName(bounds).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     days = lo_hi.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("full_dt"))
     fresh = days.join(current.select("full_dt"), "full_dt", "left_anti")
-    start = state["date_id"] if state and "date_id" in state else _max_id(existing, "date_id")
+    start = state.get("date_id", 0)
     numbered = fresh.select(
         (F.row_number().over(Window.orderBy("full_dt")) + F.lit(start)).cast("long").alias("date_id"), "full_dt")
     d = F.col("full_dt")
@@ -333,31 +359,34 @@ def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataF
     return new_rows, current.unionByName(new_rows)
 
 
-def start_refresh(spark: SparkSession, lay: Layout, trigger: dict | None = None):
+def start_refresh(spark: SparkSession, lay: Layout, trigger: dict | None = None, grounds: DataFrame | None = None):
     """The refresh stream over committed raw records."""
     src = spark.readStream.schema(record_schema(spark, lay)).parquet(lay.records)
     w = src.writeStream.option("checkpointLocation", lay.checkpoint("refresh")).foreachBatch(
-        lambda df, bid: process_batch(spark, lay, df, bid))
+        lambda df, bid: process_batch(spark, lay, df, bid, grounds))
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def run_once(spark: SparkSession, files: DataFrame, lay: Layout, feeds: bool = False) -> None:
+def run_once(spark: SparkSession, files: DataFrame, lay: Layout, feeds: bool = False,
+             grounds: DataFrame | None = None) -> None:
     """Process everything landed so far and stop (``availableNow``), as a scheduled refresh."""
     q = start_ingest(spark, files, lay)
     q.awaitTermination()
     if not _exists(spark, lay.records):
         return
-    q = start_refresh(spark, lay)
+    q = start_refresh(spark, lay, grounds=grounds)
     q.awaitTermination()
     if feeds:
         for c in CONSUMERS:
             start_feed(spark, lay, c).awaitTermination()
 
 
-def run_continuously(spark: SparkSession, files: DataFrame, lay: Layout, every: str = "5 minutes"):
-    """Start ingest and refresh on a processing-time trigger; returns both queries."""
+def run_continuously(spark: SparkSession, files: DataFrame, lay: Layout, every: str = "5 minutes",
+                     grounds: DataFrame | None = None) -> list[StreamingQuery]:
+    """Start ingest, refresh and the raw feeds on a processing-time trigger; returns the queries in this order."""
     trigger = {"processingTime": every}
-    return start_ingest(spark, files, lay, trigger), start_refresh(spark, lay, trigger)
+    return [start_ingest(spark, files, lay, trigger), start_refresh(spark, lay, trigger, grounds),
+            *[start_feed(spark, lay, c, trigger) for c in CONSUMERS]]
 
 
 # ---------------------------------------------------------------- final state
@@ -370,6 +399,17 @@ def table(spark: SparkSession, lay: Layout, name: str) -> DataFrame:
     return df
 
 
+def scorecards(spark: SparkSession, lay: Layout) -> DataFrame:
+    """The stored star as labelled results, with the venue's attributes and the number of balls."""
+    dims = {t: table(spark, lay, t) for t in ("team_dim", "venue_dim", "date_dim")}
+    balls = table(spark, lay, "delivery_fact").groupBy("match_id").agg(F.count("*").alias("balls"))
+    fact = FT.labelled_matches(table(spark, lay, "match_fact").join(balls, "match_id", "left"), dims)
+    return fact.select(
+        *MATCH_KEY, "event_date", "team_a", "team_b", "venue", F.coalesce("city", F.lit("NA")).alias("city"),
+        "venue_country", "capacity", "flood_light", "winner", F.coalesce("balls", F.lit(0)).alias("balls"),
+        F.col("total_score_by_team_a").alias("runs_a"), F.col("total_score_by_team_b").alias("runs_b"))
+
+
 def row_counts(spark: SparkSession, lay: Layout) -> DataFrame:
     """(table_name, row_count) of the refreshed warehouse, names as in the batch build."""
     out = raw_table(spark, lay).groupBy().count().select(F.lit("raw").alias("table_name"),

@@ -7,6 +7,10 @@ import tempfile
 
 import docs as D
 
+from pyspark.sql import functions as F
+
+from crease.schemas import VENUE_ATTRIBUTES
+from crease.sources import records as RC
 from crease.streaming import refresh as RF
 
 
@@ -63,7 +67,7 @@ def test_refresh_batches_restart_and_replay(spark):
 
     # Replaying the last batch writes the same rows and ids.
     before = _rows(spark, lay, "player_dim", ["player_id", "team_id", "player_name"])
-    last = max(RF.committed_batches(spark, lay))
+    last = RF.complete_batches(spark, lay) - 1
     batch = spark.read.parquet(lay.records).where("stg_file_name like 'json/2024/%' or stg_file_name like 'json/resend/%'")
     RF.process_batch(spark, lay, batch, last)
     assert _rows(spark, lay, "player_dim", ["player_id", "team_id", "player_name"]) == before
@@ -75,15 +79,54 @@ def test_continuous_refresh_on_a_timer(spark):
     landing = os.path.join(work, "landing")
     lay = RF.Layout(os.path.join(work, "warehouse"))
     _land(landing, "json/a.json", D.match(7, date="2023-06-01"), 1_700_000_000)
-    ingest, refresh = RF.run_continuously(spark, RF.landed_stream(spark, landing, layout="json"), lay, every="1 second")
+    grounds = spark.createDataFrame([(" green park", None, "Farland", 900)],
+                                    "venue_name string, city string, country string, capacity long")
+    for name, kind in VENUE_ATTRIBUTES:
+        column = "latitude" if name == "lattitude" else name
+        if column not in grounds.columns:
+            grounds = grounds.withColumn(column, F.lit(None).cast(kind))
+    queries = RF.run_continuously(spark, RF.landed_stream(spark, landing, layout="json"), lay, every="1 second",
+                                  grounds=grounds)
+    ingest, refresh, *feeds = queries
     try:
         ingest.processAllAvailable()
         refresh.processAllAvailable()
         _land(landing, "json/b.json", D.match(8, date="2023-06-02"), 1_700_000_100)
         ingest.processAllAvailable()
         refresh.processAllAvailable()
+        for feed in feeds:
+            feed.processAllAvailable()
     finally:
-        ingest.stop()
-        refresh.stop()
+        for query in queries:
+            query.stop()
     assert _rows(spark, lay, "match_detail_clean", ["match_type_number"]) == [(7,), (8,)]
     assert RF.table(spark, lay, "match_fact").count() == 2
+    assert RF.feed_rows(spark, lay).count() == 2 * 3
+    assert [(r.match_type_number, r.venue_country, r.capacity, r.balls, r.runs_a, r.runs_b)
+            for r in RF.scorecards(spark, lay).orderBy("match_type_number").collect()] == [
+        (7, "Farland", 900, 3, 5, 6), (8, "Farland", 900, 3, 5, 6)]
+
+
+def test_merged_ranges_cover_every_batch():
+    for end in [0, 1, 15, 16, 17, 255, 256, 4097]:
+        ranges = RF.merged_ranges(end)
+        assert [b for r in ranges for b in range(*r)] == list(range(end)) and len(ranges) <= 46
+
+
+def test_merging_changes_no_row_and_no_id(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(RF, "MERGE_EVERY", 2)
+    lay = RF.Layout(str(tmp_path))
+    docs = [D.match(1), D.match(2, teams=("Alpha XI", "Gamma Club")), "no match", D.match(1, revision=2), D.match(3)]
+    before = None
+    for number, doc in enumerate(docs):
+        files = D.landed(spark, [(f"{number}.json", D.text(doc), D.at(number + 1))])
+        RF.process_batch(spark, lay, RC.classified_records(files).select(*RF.RECORD_COLUMNS), number)
+        assert RF.complete_batches(spark, lay) == number + 1
+        teams = _rows(spark, lay, "team_dim", ["team_id", "team_name"])
+        assert before is None or set(before) <= set(teams)
+        before = teams
+    assert RF.merged_ranges(5) == [(0, 4), (4, 5)]
+    for name in RF.MERGED:
+        single = RF._read_ranges(spark, lay, name, [(i, i + 1) for i in range(5)])
+        assert sorted(map(str, RF.table(spark, lay, name).collect())) == sorted(map(str, single.collect()))
+    assert _rows(spark, lay, "match_fact", ["match_id", "match_type_number"]) == [(1, 1), (2, 2), (3, 3)]
