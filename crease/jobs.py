@@ -17,6 +17,7 @@ from crease.config import new_work_dir, stored, tune_session
 from crease.operators import checks as CK
 from crease.functions import structure as ST
 from crease.functions import tokens as TK
+from crease.plans import chases as CH
 from crease.plans import clean as C
 from crease.plans import dashboard as DB
 from crease.plans import dimensions as DM
@@ -434,6 +435,13 @@ def partnerships(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.partnerships(winners(backlog_files(spark, tables_dir)))
 
 
+def chase_win_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chasing side's chance before every ball of the arriving matches, learned from the backlog."""
+    known = CH.chase_balls(winners(backlog_files(spark, tables_dir)))
+    arrivals = winners(LD.spread(LD.read_landed_table(spark, _path(tables_dir, ARRIVALS))))
+    return CH.with_win_probability(CH.chase_balls(arrivals), known)
+
+
 def late_file_report(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     return R.late_file_report(typed_documents(RC.raw_rows(all_files(spark, tables_dir))), days)
 

@@ -35,7 +35,7 @@ def team_names(docs: DataFrame) -> DataFrame:
 
 
 def team_dim(docs: DataFrame) -> DataFrame:
-    return ordered_ids(team_names(docs), ["team_name"], "team_id")
+    return ordered_ids(team_names(docs), "team_name", "team_id")
 
 
 def player_pairs(docs: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def new_team_names(docs: DataFrame, teams: DataFrame) -> DataFrame:
 
 def match_type_dim(docs: DataFrame) -> DataFrame:
     fmt = docs.select(F.col("match_type")).where(F.col("match_type").isNotNull()).distinct()
-    return ordered_ids(fmt, ["match_type"], "match_type_id")
+    return ordered_ids(fmt, "match_type", "match_type_id")
 
 
 def _date_bounds(docs: DataFrame) -> DataFrame:

@@ -226,7 +226,7 @@ def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list
     current = existing if existing is not None else _empty_like(spark, schema)
     fresh = candidates.select(*keys).distinct().join(current.select(*keys), keys, "left_anti")
     start = state.get(id_col, 0)
-    numbered = ordered_ids(fresh, keys, id_col, start) if ordered else dense_ids(fresh, keys, id_col, start)
+    numbered = ordered_ids(fresh, keys[0], id_col, start) if ordered else dense_ids(fresh, keys, id_col, start)
     # New members are few; keep them so the write, the lookups and the id
     # state all reuse one computation.
     new_rows = numbered.select(*[c for c in current.columns]).persist()

@@ -42,3 +42,9 @@ SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
 @pytest.fixture(scope="session", params=SCALES)
 def tables_dir(request):
     return data_dir(request.param)
+
+
+@pytest.fixture(scope="session")
+def large_tables_dir():
+    """Enough matches to learn from."""
+    return data_dir("sf0.1")
