@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import model as M
 from crease import jobs
@@ -79,7 +81,6 @@ def test_raw_load(spark, tables_dir, files):
     exp = Counter((f["file_path"], n) for f, n, _, _ in M.accepted(files))
     assert rows(got, ["stg_file_name", "stg_file_row_number"]) == exp
     # Roots are kept whole, with null tokens as JSON null.
-    import json
     by_id = {(f["file_path"], n): d for f, n, d, _ in M.accepted(files)}
     for r in got.selectExpr("stg_file_name", "stg_file_row_number", "to_json(info) info").collect():
         assert json.loads(r["info"]) == by_id[(r["stg_file_name"], r["stg_file_row_number"])]["info"]
@@ -606,3 +607,78 @@ def test_added_reports(spark, tables_dir, win):
                    for g in grounds):
             exp[(v, c, n)] += 1
     assert rows(jobs.unmatched_venues(spark, tables_dir)) == exp
+
+
+def _json(value):
+    return json.dumps(value, sort_keys=True, ensure_ascii=False)
+
+
+def test_stripped_records_and_roots(spark, tables_dir, files):
+    records, roots = Counter(), Counter()
+    for f, n, v, valid in M.records(files):
+        records[(f["file_path"], n, _json(v))] += 1
+        if valid:
+            v = M.obj(v)
+            parts = [v.get(k) if isinstance(v.get(k), t) else None
+                     for k, t in [("meta", dict), ("info", dict), ("innings", list)]]
+            roots[(f["file_path"], n, *map(_json, parts))] += 1
+
+    def read(df):
+        found = df.select("file_path", "record_no", *[F.to_json(c) for c in df.columns[2:]]).collect()
+        return Counter((*r[:2], *[_json(json.loads(v or "null")) for v in r[2:]]) for r in found)
+
+    assert read(jobs.json_strip_outer_array(spark, tables_dir)) == records
+    assert read(jobs.root_split(spark, tables_dir)) == roots
+
+
+def test_one_match_and_preview(spark, tables_dir, win):
+    key, doc = min((M.key_of(d), i) for i, (_, _, d, _) in enumerate(win) if None not in M.key_of(d))
+    exp = [(inn, over, ball, team, b.get("batter"), b.get("bowler"), b.get("non_striker"), M.runs(b, "batter"),
+            M.runs(b, "total")) for inn, over, ball, team, b in M.balls(win[doc][2])]
+    assert [tuple(r) for r in jobs.single_match_deliveries(spark, tables_dir).collect()] == exp
+    assert [tuple(r) for r in jobs.single_match_deliveries(spark, tables_dir, *key).collect()] == exp
+    headers = Counter((*M.key_of(d), d["info"].get("venue"), *M.teams(d["info"])) for _, _, d, _ in win)
+    preview = rows(jobs.table_preview(spark, tables_dir))
+    assert preview.total() == min(10, len(win)) and preview <= headers
+
+
+def test_match_keys_and_spine(spark, tables_dir, win):
+    def ids(job, *labels):
+        return {tuple(r[c] for c in labels): r[0] for r in job(spark, tables_dir).collect()}
+
+    teams, venues = ids(jobs.team_dim, "team_name"), ids(jobs.venue_dim, "venue_name", "city")
+    formats, days = ids(jobs.match_type_dim, "match_type"), ids(jobs.date_dim, "full_dt")
+    officials = ids(jobs.referee_dim, "referee_name", "referee_type")
+    exp = Counter()
+    for _, _, d, _ in win:
+        info = d["info"]
+        a, b = M.teams(info)
+        referee = M.get(M.obj(info.get("officials")).get("match_referees"), 0)
+        exp[(*M.key_of(d), days.get((M.dates(info),)), teams.get((a,)), teams.get((b,)),
+             formats.get((info.get("match_type"),)), venues.get((info.get("venue"), info.get("city") or "NA")),
+             officials.get((referee, "match_referee"), 0))] += 1
+    assert rows(jobs.match_keys(spark, tables_dir)) == exp
+    assert rows(jobs.date_spine(spark, tables_dir)) == Counter(days.keys())
+
+
+def test_match_scorecard(spark, tables_dir, win):
+    exp = Counter()
+    for _, _, d, _ in win:
+        info, (a, b) = d["info"], M.teams(d["info"])
+        toss, (x, y) = M.obj(info.get("toss")), (M.side(d, a), M.side(d, b))
+        exp[(*M.key_of(d), a, b, info.get("venue"), toss.get("winner"), M.first_upper(toss.get("decision")),
+             M.obj(info.get("outcome")).get("winner"), M.dates(info),
+             x["total_score"], x["wicket_lost"], y["total_score"], y["wicket_lost"])] += 1
+    assert rows(jobs.match_scorecard(spark, tables_dir), [
+        "match_type", "gender", "match_type_number", "team_a", "team_b", "venue", "toss_winner", "toss_decision",
+        "winner", "event_date", "runs_a", "wickets_a", "runs_b", "wickets_b"]) == exp
+
+
+def test_venue_scoring(spark, tables_dir, win):
+    firsts = defaultdict(list)
+    for _, _, d, _ in win:
+        if d["innings"]:
+            firsts[(d["info"].get("venue"), d["info"].get("match_type"))].append(
+                sum(M.runs(b, "total") or 0 for inn, *_, b in M.balls(d) if inn == 1))
+    assert rows(jobs.venue_scoring(spark, tables_dir)) == Counter(
+        (*k, len(v), round(sum(v) / len(v), 6)) for k, v in firsts.items())
