@@ -64,13 +64,14 @@ class Blocks(HTMLParser):
         return any(k == "hidden" for k, _ in attrs) or any(FURNITURE.search(v) for v in named)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        self.tags += 1
+        self.tags += not self.skipping
         if tag in VOID:
-            if tag == "br" or tag not in INLINE:
+            if not self.skipping and (tag == "br" or tag not in INLINE):
                 self.text.append(" ")
             return
         if tag not in INLINE:
-            self.flush()
+            if not self.skipping:
+                self.flush()
             # These end an element of their own kind that was left open.
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
                 self.leave(tag, {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "blockquote"})
@@ -84,19 +85,20 @@ class Blocks(HTMLParser):
     def leave(self, tag: str, within: set[str] = frozenset()) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                gone = self.open[i:]
-                del self.open[i:]
-                self.links -= sum(t == "a" for t, _ in gone)
-                if self.skipping and self.skipping >= gone[0][1]:
+                if self.skipping and self.skipping >= self.open[i][1]:
                     self.skipping = 0
-                    self.text, self.tags = [], 0
+                    if tag not in INLINE:
+                        self.flush()
+                        self.tags = 0
+                self.links -= sum(t == "a" for t, _ in self.open[i:])
+                del self.open[i:]
                 return
             if self.open[i][0] in within:
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
-        if tag not in INLINE:
+        self.tags += not self.skipping
+        if tag not in INLINE and not self.skipping:
             self.flush()
         self.leave(tag)
 

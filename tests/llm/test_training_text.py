@@ -206,6 +206,11 @@ def test_main_text_keeps_the_article_alone(around):
     assert html_text.main_text(PAGE % (around % body)).split("\n\n") == want
 
 
+@pytest.mark.parametrize("inline", ['<span class="ad">x</span>', '<i class="search"></i>', "<span hidden>x<br></span>"])
+def test_skipped_inline_elements_leave_their_paragraph_whole(inline):
+    assert html_text.main_text(f"<p>Before {inline} after</p>") == "Before after"
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "no tags"), (4, "<p>open <![CDATA[x]]> <b>end"), (5, "<nav>only</nav>"), (5, "<nav>only</nav>")]
     got = html_text.extract_pages(spark.createDataFrame(pages, "page_id long, html string")).collect()
