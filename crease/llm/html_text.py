@@ -26,25 +26,45 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "strong sub sup time tt u var wbr br".split())
 SKIPPED = set("script style noscript template head title nav footer aside form button select textarea iframe "
               "object svg canvas dialog menu".split())
+# Of these, the ones that may turn out to be a wrapper around the article.
+WRAPPERS = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 REGIONS = {"article", "main"}
-# What the class, id or role of an element may call its part of the page, in any of these words.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed|s)?|promos?|banners?|cookies?|consent|gdpr|notices?|alerts?"
-    r"|pop-?ups?|modals?|newsletters?|subscribe|comments?|disqus|replies|sidebars?|side-?bar|widgets?|menus?|nav|navbar"
-    r"|navigation|breadcrumbs?|pagination|pager|footers?|site-?header|masthead|contentinfo|complementary|search|share"
-    r"|sharing|social|related|recommended|hidden|skip-?link)(?:$|[\s_-])", re.I)
+# Whole classes, ids and roles of parts of the page that aren't content: one of these words, alone or
+# with words for its place or form. "has-sidebar" or "icon-search" name something else.
+PART = (r"(?:ads?|adverts?|advertisements?|sponsor(?:ed|s)?|promos?|banners?|cookies?|consent|gdpr|notices?|alerts?"
+        r"|pop-?ups?|modals?|newsletters?|subscribe|comments?|disqus|replies|sidebars?|side-?bar|widgets?|menus?|nav|navbar"
+        r"|navigation|breadcrumbs?|pagination|pager|footers?|site-?header|masthead|contentinfo|complementary|search|share"
+        r"|sharing|social|related(?:-content)?|recommended|hidden|skip-?link)")
+PLACE = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|header|mobile|desktop|sticky|fixed|post|article"
+         r"|entry|blog|user)")
+FORM = (r"(?:area|bar|box|block|section|container|wrapper|wrap|inner|list|items?|links?|buttons?|icons?|form|posts|articles"
+        r"|stories|text|title|message|overlay|slot|unit|top|bottom|left|right|primary|secondary|\d[\dx]*)")
+FURNITURE = re.compile(rf"(?:{PLACE}[-_]+)*{PART}(?:[-_]+(?:{PART}|{FORM}))*", re.I)
+
+
+def named(attrs: list, names: re.Pattern) -> bool:
+    """Whether a class, the id or the role of an element is one of the names."""
+    return any(names.fullmatch(name) for k, v in attrs if k in ("class", "id", "role") for name in (v or "").split())
 
 
 class Blocks(HTMLParser):
-    """The blocks of a page: text, number of tags, characters in links, and the elements around each."""
+    """The blocks of a page: text, number of tags, characters in links, and the elements around each.
+
+    Elements are numbered in order. Those in ``spared`` are read even if they look like furniture.
+    """
 
-    def __init__(self):
+    def __init__(self, spared: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int]] = []
         self.found: list[tuple[str, int, int, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = self.linked = self.number = self.links = 0
         self.skipping = 0
+        self.spared = spared
+        # Elements that hold the content, and those around an article that was skipped.
+        self.regions: set[int] = set()
+        self.around_main: set[int] = set()
+        self.around_article: set[int] = set()
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -55,13 +75,14 @@ class Blocks(HTMLParser):
 
     def furniture(self, tag: str, attrs: list) -> bool:
         if tag in SKIPPED:
-            return True
+            return tag not in WRAPPERS or self.number not in self.spared
+        if self.number in self.spared:
+            return False
         if tag == "header":
             return not any(t in REGIONS for t, _ in self.open)
         if tag in REGIONS or tag in ("html", "body"):
             return False
-        named = [v or "" for k, v in attrs if k in ("class", "id", "role")]
-        return any(k == "hidden" for k, _ in attrs) or any(FURNITURE.search(v) for v in named)
+        return any(k == "hidden" for k, _ in attrs) or named(attrs, FURNITURE)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += not self.skipping
@@ -76,6 +97,11 @@ class Blocks(HTMLParser):
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):
                 self.leave(tag, {"ul", "ol", "dl", "table", "div", "article", "section", "main", "body", "blockquote"})
         self.number += 1
+        if tag in REGIONS and self.skipping:
+            if not any(t in REGIONS for t, _ in self.open):
+                (self.around_main if tag == "main" else self.around_article).update(n for _, n in self.open)
+        elif tag in REGIONS:
+            self.regions.add(self.number)
         hidden = not self.skipping and self.furniture(tag, attrs)
         self.open.append((tag, self.number))
         if hidden:
@@ -127,13 +153,36 @@ def content_blocks(ratios: np.ndarray) -> np.ndarray:
     return smooth >= cut
 
 
-def main_text(html: str) -> str:
-    """The article of a page: its blocks joined by blank lines."""
-    parser = Blocks()
+def read_blocks(html: str, spared: frozenset[int] = frozenset()) -> Blocks:
+    """Parse a page."""
+    parser = Blocks(spared)
     # A marked section is a comment in HTML, but not to the parser.
     parser.feed(html.replace("<![", "<! ["))
     parser.close()
+    parser.skipping = 0
     parser.flush()
+    return parser
+
+
+def page_blocks(html: str) -> Blocks:
+    """Parse a page without its furniture; what looks like furniture but wraps the article is read.
+
+    Comments and teasers can be articles too. So an article in furniture counts
+    only if there is none elsewhere, and if it has most of the text.
+    """
+    parser = read_blocks(html)
+    if parser.around_main:
+        parser = read_blocks(html, frozenset(parser.around_main))
+    if parser.around_article and not parser.regions:
+        more = read_blocks(html, parser.spared | parser.around_article)
+        if sum(len(b[0]) for b in more.found) > 2 * sum(len(b[0]) for b in parser.found):
+            return more
+    return parser
+
+
+def main_text(html: str) -> str:
+    """The article of a page: its blocks joined by blank lines."""
+    parser = page_blocks(html)
     blocks = [b for b in parser.found if not (b[2] >= 0.9 * len(b[0]) and len(b[0]) < 80)] or parser.found
     if not blocks:
         return ""

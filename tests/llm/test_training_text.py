@@ -211,6 +211,21 @@ def test_skipped_inline_elements_leave_their_paragraph_whole(inline):
     assert html_text.main_text(f"<p>Before {inline} after</p>") == "Before after"
 
 
+LONG = ("Long text. " * 40).strip()
+
+
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "with-sidebar", "icon-search"])
+def test_wrappers_named_after_furniture_are_read(name):
+    assert html_text.main_text(f'<div class="{name}"><p>{LONG}</p></div>') == LONG
+
+
+def test_furniture_around_the_article_is_read():
+    comments = '<div class="comments-area"><article>A reader disagrees.</article></div>'
+    for page in ("<div class=sidebar><article>%s</article></div>", "<form><div class=menu><main>%s</main></div></form>",
+                 "<article>%s</article>" + comments, "<div>%s</div>" + comments, "<div>%s</div><p class=site-footer>Imprint"):
+        assert html_text.main_text(page % f"<p>{LONG}</p>") == LONG
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "no tags"), (4, "<p>open <![CDATA[x]]> <b>end"), (5, "<nav>only</nav>"), (5, "<nav>only</nav>")]
     got = html_text.extract_pages(spark.createDataFrame(pages, "page_id long, html string")).collect()
