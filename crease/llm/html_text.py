@@ -2,8 +2,10 @@
 
 The parser's events give the page's blocks in order, with the text and the tags
 of each. Blocks with much text for their tags, smoothed over their neighbours,
-cluster apart from menus and notices; the element that holds them is the
-content region, and all its own blocks are kept, short ones included.
+cluster apart from menus and notices. The article, main or content element
+around them is the content region, and all its own blocks are kept, short and
+linked ones included. Without such an element, the region grows for as long as
+what it gains isn't mostly links.
 """
 
 from __future__ import annotations
@@ -29,7 +31,10 @@ SKIPPED = set("script style noscript template head title nav footer aside form b
 # Of these, the ones that may turn out to be a wrapper around the article.
 WRAPPERS = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 REGIONS = {"article", "main"}
-# Whole classes, ids and roles of parts of the page that aren't content: one of these words, alone or
+# Names, as a whole class, id or role, of elements that hold the content.
+CONTENT = re.compile(r"(?:(?:main|page|post|entry|article|story|site|body)[-_]?)?content|(?:post|entry|article|story)[-_]?body"
+                     r"|main|article|post|entry|story", re.I)
+# The same for parts of the page that aren't content: one of these words, alone or
 # with words for its place or form. "has-sidebar" or "icon-search" name something else.
 PART = (r"(?:ads?|adverts?|advertisements?|sponsor(?:ed|s)?|promos?|banners?|cookies?|consent|gdpr|notices?|alerts?"
         r"|pop-?ups?|modals?|newsletters?|subscribe|comments?|disqus|replies|sidebars?|side-?bar|widgets?|menus?|nav|navbar"
@@ -61,8 +66,9 @@ class Blocks(HTMLParser):
         self.tags = self.linked = self.number = self.links = 0
         self.skipping = 0
         self.spared = spared
-        # Elements that hold the content, and those around an article that was skipped.
+        # Elements that hold the content, by tag or by name, and those around an article that was skipped.
         self.regions: set[int] = set()
+        self.contents: set[int] = set()
         self.around_main: set[int] = set()
         self.around_article: set[int] = set()
 
@@ -102,6 +108,8 @@ class Blocks(HTMLParser):
                 (self.around_main if tag == "main" else self.around_article).update(n for _, n in self.open)
         elif tag in REGIONS:
             self.regions.add(self.number)
+        elif tag not in INLINE and tag not in ("html", "body") and named(attrs, CONTENT):
+            self.contents.add(self.number)
         hidden = not self.skipping and self.furniture(tag, attrs)
         self.open.append((tag, self.number))
         if hidden:
@@ -183,9 +191,12 @@ def page_blocks(html: str) -> Blocks:
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by blank lines."""
     parser = page_blocks(html)
-    blocks = [b for b in parser.found if not (b[2] >= 0.9 * len(b[0]) and len(b[0]) < 80)] or parser.found
-    if not blocks:
+    found = parser.found
+    if not found:
         return ""
+    # Short blocks that are links, as in menus, don't tell where the content is.
+    menu = [b[2] >= 0.9 * len(b[0]) and len(b[0]) < 80 for b in found]
+    blocks = [b for b, m in zip(found, menu) if not m] or found
     sizes = np.array([len(b[0]) for b in blocks], float)
     chosen = content_blocks(sizes / np.array([b[1] for b in blocks]))
     # The innermost element around most of the chosen text.
@@ -195,13 +206,24 @@ def main_text(html: str) -> str:
             for element in block[3]:
                 held[element] = held.get(element, 0) + size
     enough = REGION_SHARE * sizes[chosen].sum()
-    region = max((e for e, size in held.items() if size >= enough), default=None)
-    if region is not None and sum(region in b[3] for b in blocks) == 1 and len(blocks) > 1:
-        # One long block outweighs the rest: its neighbours in the element around it belong to it.
-        around = next(b[3] for b in blocks if region in b[3])
-        shared = [e for e in around if sum(e in b[3] for b in blocks) > 1]
-        region = max(shared, default=region)
-    return "\n\n".join(b[0] for b in blocks if region is None or region in b[3])
+    region = max((e for e, size in held.items() if size >= enough), default=0)
+    around = next((b[3][:b[3].index(region) + 1] for b in blocks if region in b[3]), ())
+    content = [e for e in around if e in parser.regions] or [e for e in around if e in parser.contents]
+    region = min(content, default=region)
+    if region in parser.regions:
+        return "\n\n".join(b[0] for b in found if region in b[3])
+    # A link by itself may be a heading; several in a row are a menu.
+    runs = [m and (a or b) for a, m, b in zip([False, *menu], menu, [*menu[1:], False])]
+    # Titles and leads may stand beside the region, but so may menus.
+    for element in [*reversed([e for e in around if e < region]), 0]:
+        gained = [(len(b[0]), r) for b, r in zip(found, runs) if region not in b[3] and (not element or element in b[3])]
+        if region and 2 * sum(n for n, r in gained if r) > sum(n for n, _ in gained):
+            break
+        region = element
+    inside = [not region or region in b[3] for b in found]
+    if not content and not all(menu):
+        inside = [i and not r for i, r in zip(inside, runs)]
+    return "\n\n".join(b[0] for b, i in zip(found, inside) if i)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

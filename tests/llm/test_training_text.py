@@ -226,6 +226,20 @@ def test_furniture_around_the_article_is_read():
         assert html_text.main_text(page % f"<p>{LONG}</p>") == LONG
 
 
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main><div class=entry-content>%s</div></main>", "<div id=content>%s</div>"])
+def test_short_and_linked_blocks_beside_long_ones_stay(around):
+    links = "<ul><li><a href=x>Source one</a></li><li><a href=y>Source two</a></li></ul>"
+    body = f"<h1><a href=z>Title</a></h1><p>Lead</p><div><p>{LONG}</p><p>{LONG}</p></div>{links}"
+    assert html_text.main_text(around % body).split("\n\n") == ["Title", "Lead", LONG, LONG, "Source one", "Source two"]
+
+
+def test_unnamed_regions_grow_to_the_title_but_not_to_menus():
+    menu = "<div><a href=x>Home</a></div><div><a href=y>News</a></div><div><a href=z>About us</a></div>"
+    page = f"<body>{menu}<div><h1>Title</h1><h2><a href=x>Part</a></h2><div><p>{LONG}</p><p>{LONG}</p></div></div></body>"
+    assert html_text.main_text(page).split("\n\n") == ["Title", "Part", LONG, LONG]
+    assert html_text.main_text("<p>Before <span hidden>x<p>After") == "Before\n\nAfter"
+
+
 def test_odd_pages(spark):
     pages = [(1, None), (2, ""), (3, "no tags"), (4, "<p>open <![CDATA[x]]> <b>end"), (5, "<nav>only</nav>"), (5, "<nav>only</nav>")]
     got = html_text.extract_pages(spark.createDataFrame(pages, "page_id long, html string")).collect()
