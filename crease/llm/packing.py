@@ -44,7 +44,6 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -63,8 +62,9 @@ class WordTokenizer:
         known, stems, whole = self.known, {}, set()
         for word in words:
             stem = word.rstrip(PUNCTUATION)
-            # Letters and the punctuation after them are split apart anyway.
-            if stem and stem is not word and stem.isalpha():
+            # Letters and the punctuation after them are split apart anyway. But a
+            # capital dotted I ends in a combining dot in lower case, which joins them.
+            if stem and stem is not word and stem.isalpha() and stem.lower().isalpha():
                 stems[word] = stem, word[len(stem):]
                 whole.update(stems[word])
             else:

@@ -29,7 +29,7 @@ def rows():
     numbers = random.Random(4)
     texts = [prose(numbers, lang) for lang in ("en", "fr") for _ in range(12)]
     texts += [texts[0], texts[0].replace(" ", "  "), texts[1] + " Thing.", texts[1] + " More thing."]
-    texts += ["Word " * 6000, None, "", " \n", "!?", "One two", "one two"]
+    texts += ["Word " * 6000, None, "", " \n", "!?", "One two", "one two", "REİSİ.", "An end <|endoftext|> within."]
     out = [(i, t, "fr" if 12 <= i < 24 else "en", None if i == 3 else f"s{min(i, 20) // 5}") for i, t in enumerate(texts)]
     return [*out, out[2]]
 
@@ -67,6 +67,16 @@ def test_packing_matches_the_tokenizer_and_fills_sequences(docs, rows, empty):
     assert packing.pack(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    with open(packing.tokenizer_path(), encoding="utf-8") as f:
+        definition = f.read()
+    texts = ["REİSİ.", "Reis. REİS, İ!", "An end <|endoftext|> and more<|endoftext|>.", "<|startoftext|>It's\nfine..."]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in packing.WordTokenizer(definition).encode(texts)]
+    assert got == [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_open_sequences_are_bounded_and_the_fullest_closes():
     bins = packing.OpenSequences(10, 2, 0)
     assert [bins.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
