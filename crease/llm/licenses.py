@@ -3,7 +3,8 @@
 A multinomial logistic regression over word n-grams names the licence family of
 each paragraph, or none. It learns from the notices below, cut and mixed with
 ordinary paragraphs of the corpus. A prediction counts only if the paragraph
-also holds most of one of the family's notices.
+also holds most of one of the family's notices. A paragraph may be wrapped: lines
+are also read together with those after them, up to a line without words.
 """
 
 from __future__ import annotations
@@ -88,6 +89,8 @@ SAMPLE_DOCS, SAMPLE_PARAGRAPHS = 300, 3000
 LEAST_PROBABILITY = 0.5
 LEAST_LIKENESS = 0.7
 WORD = re.compile(r"\w+")
+# Comment marks that are words; others aren't read anyway.
+COMMENT_WORD = re.compile(r"^\s*(?:dnl|rem)\b", re.I | re.M)
 
 
 def grams(text: str) -> list[tuple[str, ...]]:
@@ -97,6 +100,9 @@ def grams(text: str) -> list[tuple[str, ...]]:
 
 
 TEMPLATES = [(family, frozenset(grams(n))) for family, notices in NOTICES.items() for n in notices]
+LEAST_GRAMS = LEAST_LIKENESS * min(len(n) for _, n in TEMPLATES)
+# Lines are joined up to so many words: the longest notice, and as many between its words.
+MOST_JOINED_WORDS = 2 * max(len(WORD.findall(n)) for notices in NOTICES.values() for n in notices)
 
 
 def template_likeness(found: set, family: str) -> float:
@@ -104,6 +110,11 @@ def template_likeness(found: set, family: str) -> float:
     return max(len(found & notice) / len(notice) for f, notice in TEMPLATES if f == family)
 
 
+def may_hold_notice(found: set) -> bool:
+    """Whether a set of n-grams holds enough of any notice."""
+    return len(found) >= LEAST_GRAMS and any(len(found & n) >= LEAST_LIKENESS * len(n) for _, n in TEMPLATES)
+
+
 @dataclass
 class LicenceModel:
     """Weights by n-gram and family; the first family is none."""
@@ -131,6 +142,43 @@ class LicenceModel:
         like = template_likeness(found, FAMILIES[best])
         return (FAMILIES[best], float(p[best]), like) if like >= LEAST_LIKENESS else None
 
+    def scan_text(self, text: str) -> list[tuple[int, str, float, float]]:
+        """Notices of a text: number of the line where each begins, family, probability and likeness."""
+        lines = COMMENT_WORD.sub("", text).split("\n")
+        found, first, sizes, known, last = [], 0, [], [], []
+        for number, line in enumerate([*lines, ""]):
+            words = WORD.findall(line.lower())
+            if words:
+                # With the n-grams that begin in the line before.
+                joined = [*last, *words]
+                known.append(self.places.keys() & {*zip(joined, joined[1:]), *zip(joined, joined[1:], joined[2:])})
+                sizes.append(len(words))
+                last = joined[-2:]
+                continue
+            if known and may_hold_notice(set().union(*known)):
+                found += [(first + i, *s) for i, *s in self._scan_lines(lines[first:number], sizes, known)]
+            first, sizes, known, last = number + 1, [], [], []
+        return found
+
+    def _scan_lines(self, lines: list[str], sizes: list[int], known: list[set]) -> list[tuple[int, str, float, float]]:
+        """The likest notices in lines that follow each other; each line is part of one at most."""
+        scanned = []
+        for first in range(len(lines)):
+            held, size = set(), 0
+            for end in range(first, len(lines)):
+                size += sizes[end]
+                if end > first and size > MOST_JOINED_WORDS:
+                    break
+                held |= known[end]
+                if may_hold_notice(held) and (seen := self.scan("\n".join(lines[first:end + 1]))):
+                    scanned.append((-seen[2], end - first, first, seen))
+        taken, found = set(), []
+        for _, more, first, seen in sorted(scanned):
+            if taken.isdisjoint(range(first, first + more + 1)):
+                taken.update(range(first, first + more + 1))
+                found.append((first, *seen))
+        return sorted(found)
+
 
 def fit(ordinary: list[str], seed: int = 3) -> LicenceModel:
     """Fit to cut notices and ordinary paragraphs; a fifth of them sets how sure the probabilities are."""
@@ -195,8 +243,8 @@ def scan_licenses(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
     """Licence notices of every document.
 
     Returns the id, ``licenses`` (distinct families, sorted; empty if none) and
-    ``notices``: paragraph number from 0, family, probability and likeness of
-    each notice. Null and empty texts have none.
+    ``notices``: paragraph (number of its first line, from 0), family, probability
+    and likeness of each notice. Null and empty texts have none.
     """
     notice = StructType([
         StructField("paragraph", IntegerType()), StructField("license", StringType()),
@@ -208,8 +256,7 @@ def scan_licenses(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
         def scan(columns):
             found = []
             for text in columns[0]:
-                seen = [(i, model.scan(p)) for i, p in enumerate((text or "").split("\n"))]
-                found.append([dict(zip(notice.fieldNames(), (i, *s))) for i, s in seen if s])
+                found.append([dict(zip(notice.fieldNames(), n)) for n in model.scan_text(text or "")])
             return range(len(found)), [[sorted({n["license"] for n in ns}) for ns in found], found]
 
         return scan

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -271,6 +272,35 @@ def test_licences(docs, empty):
     assert licenses.sample_paragraphs(empty) == [] and licenses.fit([]).scan("Licensed under CC BY 4.0.")[0] == "CC-BY"
 
 
+WRAPPED = {
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+           "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+           "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+           "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met:",
+    "GPL": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+           "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+           "option) any later version.",
+    "LGPL": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+            "(at your option) any later version.",
+}
+
+
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", "dnl "])
+@pytest.mark.parametrize("width", [50, 78])
+def test_wrapped_licences(mark, width):
+    numbers = random.Random(6)
+    model = licenses.fit([prose(numbers, words=12) for _ in range(300)])
+    lines = {f: [mark + line for line in textwrap.wrap(t, width)] for f, t in WRAPPED.items()}
+    for family, own in lines.items():
+        text = "\n".join([f"{mark}Copyright (c) 2020 The Authors", mark, *own, mark, "import os"])
+        assert [n[:2] for n in model.scan_text(text)] == [(2, family)]
+    both = model.scan_text("\n".join([*lines["MIT"], *lines["BSD"]]))
+    assert [n[:2] for n in both] == [(0, "MIT"), (len(lines["MIT"]), "BSD")]
+
+
 def test_languages(docs, rows, empty):
     got = {r.doc_id: r for r in language.identify(docs, language.language_profiles(docs)).collect()}
     assert all(got[i].lang_pred == rows[i][2] for i in range(24))
