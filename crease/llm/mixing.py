@@ -32,7 +32,7 @@ def mixing_exponent(totals: DataFrame, entropy: float | None = None, max_repeats
     ``totals`` has the ``tokens`` of each source. ``entropy`` is a share of the
     most possible (all sources equal). ``max_repeats`` bounds how often the most
     used source is repeated when the least used one is read once. If both are
-    given, the repeats have the last word.
+    given, the repeats have the last word; with neither, sources keep their shares.
     """
     total, sources = totals.agg(F.sum("tokens"), F.count("*")).first()
     if not total or sources < 2:
@@ -59,7 +59,9 @@ def mixing_exponent(totals: DataFrame, entropy: float | None = None, max_repeats
             low, high = tried[above], tried[above + 1]
         return low if measure is evenness else high
 
-    exponent = 1.0 if entropy is None else bisect(evenness, entropy)
+    if entropy is None:
+        return 1.0 if max_repeats is None else bisect(repeats, max_repeats)
+    exponent = bisect(evenness, entropy)
     return exponent if max_repeats is None else max(exponent, bisect(repeats, max_repeats))
 
 

@@ -161,6 +161,14 @@ def test_mixing_meets_weights_and_loses_no_document(docs, rows, empty):
     assert mixing.mix(empty).count() == 0
 
 
+def test_small_sources_repeat_up_to_the_limit(spark):
+    sources = ["large"] * 400 + ["middle"] * 80 + ["small"] * 40
+    known = spark.createDataFrame([(i, "text", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    got = mixing.mix(known, entropy=None, max_repeats=1.5, tokens=F.lit(10)).groupBy("source").count().collect()
+    uses = {r.source: r["count"] / sources.count(r.source) for r in got}
+    assert uses["large"] == 1 and 1 < uses["middle"] < uses["small"] == pytest.approx(1.5, abs=1 / 40)
+
+
 def test_mixing_exponent_meets_the_entropy(spark):
     tokens = [1000, 100, 10, 10]
     exponent = mixing.mixing_exponent(spark.createDataFrame([(t,) for t in tokens], "tokens long"), entropy=0.8)
