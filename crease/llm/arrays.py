@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
@@ -52,3 +54,38 @@ def _arrow_type(field: StructField) -> pa.DataType:
 def character_codes(text: str) -> np.ndarray:
     """The code points of a text."""
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+def finite_vectors(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The vectors of a list column as matrices of doubles, one for each length, with their row numbers.
+
+    Null and empty vectors and those with a null or non-finite entry are left out.
+    """
+    lengths = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    values = column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)
+    starts = np.cumsum(lengths) - lengths
+    for size in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == size)
+        vectors = values[starts[rows][:, None] + np.arange(size)]
+        good = np.isfinite(vectors).all(1)
+        yield rows[good], vectors[good]
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, pa.Table]]:
+    """Runs of rows that agree in the first ``keys`` columns, for batches sorted by them."""
+    key, held = None, []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        changes = np.zeros(batch.num_rows - 1, bool)
+        for column in batch.columns[:keys]:
+            changes |= pc.not_equal(column.slice(1), column.slice(0, batch.num_rows - 1)).to_numpy(zero_copy_only=False)
+        for first, end in pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]):
+            now = tuple(c[first].as_py() for c in batch.columns[:keys])
+            if held and now != key:
+                yield key, pa.Table.from_batches(held)
+                held = []
+            key = now
+            held.append(batch.slice(first, end - first))
+    if held:
+        yield key, pa.Table.from_batches(held)

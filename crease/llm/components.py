@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.config import checkpoint_root
+from crease.llm.skew import join_hot
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,10 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``(node, component)``. Every round joins each node's neighbours to
     the least of them, first the larger ones, then the smaller ones, until all
     edges lead to the least node of their component. The number of rounds grows
-    with the logarithm of the longest path. Nodes with many edges are joined,
-    not grouped, so adaptive execution can split them. Each round is written to
-    the session's checkpoint folder. Edges from a node to itself keep it in the
-    result; edges with a null end are ignored.
+    with the logarithm of the longest path. A node with many edges gets its
+    least neighbour by a partial aggregate and hands it on by broadcast, so its
+    edges never meet in one task. Each round is written to the session's
+    checkpoint folder. Edges from a node to itself keep it in the result; edges
+    with a null end are ignored.
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select("a", "b").where("a is not null and b is not null")
@@ -29,10 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return now.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
         before = state
         both = now.union(now.select("b", "a")).toDF("u", "v")
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.join(least, "u").where("v >= u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u")
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
+        larger = join_hot(both, least, "u", "n", "v").where("v >= u").select(
+            F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        smaller = join_hot(larger, least, "u", "n", "v")
         now = (
             smaller.select(F.col("v").alias("a"), F.col("m").alias("b"))
             .union(least.select("u", "m"))
