@@ -22,6 +22,7 @@ from crease.plans import clean as C
 from crease.plans import dashboard as DB
 from crease.plans import dimensions as DM
 from crease.plans import facts as FT
+from crease.plans import history as HI
 from crease.plans import people as PE
 from crease.plans import reports as R
 from crease.plans import revisions as RV
@@ -29,6 +30,7 @@ from crease.plans import warehouse as WH
 from crease.plans.documents import resolve_matches, typed_documents, winning_documents
 from crease.sources import landing as LD
 from crease.sources import records as RC
+from crease.sources.storage import state_of
 
 BACKLOG = "match_files"
 ARRIVALS = "arriving_files"
@@ -55,13 +57,14 @@ def grounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def loaded_documents(files: DataFrame) -> DataFrame:
-    """Typed documents of every loadable record, parsed once and stored.
+    """Typed documents of every loadable record, parsed once, numbered and stored.
 
     The parse is the expensive step and its result feeds both the choice of
     winners and the tables built from them, so it is written
     once, and each step reads back only the columns it needs.
     """
-    return stored(typed_documents(RC.raw_rows(files)), "documents")
+    return stored(typed_documents(RC.raw_rows(files)).withColumn(
+        "record_id", F.monotonically_increasing_id() + 1), "documents")
 
 
 def winners(files: DataFrame, rule: str = "revision") -> DataFrame:
@@ -69,6 +72,43 @@ def winners(files: DataFrame, rule: str = "revision") -> DataFrame:
     return winning_documents(loaded_documents(files), rule)
 
 
+# Tables that this application has stored, by purpose and state of the landing tables they come from.
+_STORED: dict[tuple, WH.Warehouse | DataFrame] = {}
+
+
+def _stored_once(spark: SparkSession, tables_dir: str, purpose: str, names: list[str], make):
+    """What ``make`` returns, made once for as long as the landing tables stay as they are."""
+    paths = [_path(tables_dir, n) for n in names]
+    key = (spark.sparkContext.applicationId, purpose, *[(p, *state_of(spark, p)) for p in paths])
+    if key not in _STORED:
+        _STORED[key] = make()
+    return _STORED[key]
+
+
+def backlog_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The backlog's documents that count, one per match.
+
+    They are parsed and stored by the first job that needs them; later jobs of
+    the application read the same tables, and each only its own columns.
+    """
+    tune_session(spark)
+    return _stored_once(spark, tables_dir, "documents", [BACKLOG], lambda: winners(backlog_files(spark, tables_dir)))
+
+
+def backlog_star(spark: SparkSession, tables_dir: str) -> WH.Warehouse:
+    """The stored warehouse of the backlog, built by the first job that needs it."""
+    tune_session(spark)
+    return _stored_once(spark, tables_dir, "star", [BACKLOG, GROUNDS], lambda: WH.star_build(
+        spark, backlog_files(spark, tables_dir), new_work_dir(spark, "warehouse"), grounds(spark, tables_dir)))
+
+
+def arriving_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The arriving files' documents that count among themselves."""
+    tune_session(spark)
+    return _stored_once(spark, tables_dir, "documents", [ARRIVALS], lambda: winners(
+        LD.spread(LD.read_landed_table(spark, _path(tables_dir, ARRIVALS)))))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -153,7 +193,7 @@ def match_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def player_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.player_roster(winners(backlog_files(spark, tables_dir)))
+    return C.player_roster(backlog_documents(spark, tables_dir))
 
 
 def delivery_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,13 +208,13 @@ def delivery_flat_reference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_officials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.match_officials(winners(backlog_files(spark, tables_dir)))
+    return C.match_officials(backlog_documents(spark, tables_dir))
 
 
 def single_match_deliveries(spark: SparkSession, tables_dir: str, match_type: str | None = None,
                             gender: str | None = None, match_type_number: int | None = None) -> DataFrame:
     """Deliveries of one match; without parameters, the first match of the backlog by key."""
-    docs = winners(backlog_files(spark, tables_dir))
+    docs = backlog_documents(spark, tables_dir)
     if match_type is None:
         first = docs.where("match_type is not null and gender is not null and match_type_number is not null") \
             .select("match_type", "gender", "match_type_number").orderBy("match_type", "gender", "match_type_number").first()
@@ -185,19 +225,19 @@ def single_match_deliveries(spark: SparkSession, tables_dir: str, match_type: st
 
 
 def wicket_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.wicket_events(winners(backlog_files(spark, tables_dir)))
+    return C.wicket_events(backlog_documents(spark, tables_dir))
 
 
 def table_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.table_preview(C.match_header(winners(backlog_files(spark, tables_dir))))
+    return C.table_preview(C.match_header(backlog_documents(spark, tables_dir)))
 
 
 def innings_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.innings_summary(winners(backlog_files(spark, tables_dir)))
+    return C.innings_summary(backlog_documents(spark, tables_dir))
 
 
 def side_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.side_totals(winners(backlog_files(spark, tables_dir))).drop("side_no")
+    return C.side_totals(backlog_documents(spark, tables_dir)).drop("side_no")
 
 
 def clean_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,67 +266,67 @@ def _dims_of(docs: DataFrame) -> dict[str, DataFrame]:
 
 def _winners_and_dims(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     # The winners feed six dimensions and the facts: materialise them once.
-    docs = winners(backlog_files(spark, tables_dir))
+    docs = backlog_documents(spark, tables_dir)
     return docs, _dims_of(docs)
 
 
 def team_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.team_dim(winners(backlog_files(spark, tables_dir)))
+    return DM.team_dim(backlog_documents(spark, tables_dir))
 
 
 def player_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = winners(backlog_files(spark, tables_dir))
+    docs = backlog_documents(spark, tables_dir)
     return DM.player_dim(docs, DM.team_dim(docs))
 
 
 def venue_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.venue_dim(winners(backlog_files(spark, tables_dir)))
+    return DM.venue_dim(backlog_documents(spark, tables_dir))
 
 
 def venue_dim_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.venue_dim_enriched(winners(backlog_files(spark, tables_dir)), grounds(spark, tables_dir))
+    return DM.venue_dim_enriched(backlog_documents(spark, tables_dir), grounds(spark, tables_dir))
 
 
 def unmatched_venues(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.unmatched_venues(winners(backlog_files(spark, tables_dir)), grounds(spark, tables_dir))
+    return DM.unmatched_venues(backlog_documents(spark, tables_dir), grounds(spark, tables_dir))
 
 
 def match_type_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.match_type_dim(winners(backlog_files(spark, tables_dir)))
+    return DM.match_type_dim(backlog_documents(spark, tables_dir))
 
 
 def match_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.match_date_range(winners(backlog_files(spark, tables_dir)))
+    return DM.match_date_range(backlog_documents(spark, tables_dir))
 
 
 def new_teams_in_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teams of the arriving files that the backlog's team dimension lacks."""
     tune_session(spark)
-    backlog = winners(backlog_files(spark, tables_dir))
-    arrivals = winners(LD.spread(LD.read_landed_table(spark, _path(tables_dir, ARRIVALS))))
+    backlog = backlog_documents(spark, tables_dir)
+    arrivals = arriving_documents(spark, tables_dir)
     return DM.new_team_names(arrivals, DM.team_dim(backlog))
 
 
 def new_matches_in_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match headers of arriving documents whose natural key the backlog does not hold."""
     tune_session(spark)
-    backlog = winners(backlog_files(spark, tables_dir)).select("match_type", "gender", "match_type_number")
-    arrivals = winners(LD.spread(LD.read_landed_table(spark, _path(tables_dir, ARRIVALS))))
+    backlog = backlog_documents(spark, tables_dir).select("match_type", "gender", "match_type_number")
+    arrivals = arriving_documents(spark, tables_dir)
     fresh = arrivals.join(backlog, ["match_type", "gender", "match_type_number"], "left_anti")
     return C.match_header(fresh).select("match_type", "gender", "match_type_number", "event_date", "venue",
                                         "first_team", "second_team", "stg_file_name", "stg_modified_ts")
 
 
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.date_spine(winners(backlog_files(spark, tables_dir)))
+    return DM.date_spine(backlog_documents(spark, tables_dir))
 
 
 def date_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.date_dim(winners(backlog_files(spark, tables_dir)))
+    return DM.date_dim(backlog_documents(spark, tables_dir))
 
 
 def referee_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return DM.referee_dim(winners(backlog_files(spark, tables_dir)))
+    return DM.referee_dim(backlog_documents(spark, tables_dir))
 
 
 def match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,6 +398,18 @@ def revision_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
         "match_type", "gender", "match_type_number", "revision", "stg_file_name", "winner", "match_result")
 
 
+def warehouse_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Releases a warehouse of the backlog, then one of all files, and tells what each table gained and lost.
+
+    The second load only reads the files that the first has not seen.
+    """
+    root, places = new_work_dir(spark, "warehouse"), grounds(spark, tables_dir)
+    for files in (backlog_files(spark, tables_dir), all_files(spark, tables_dir)):
+        wh = WH.star_build(spark, files, root, places, checked=True)
+    before, after = wh.releases(spark)[-2:]
+    return WH.release_changes(spark, wh, before, after)
+
+
 def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields that resent revisions changed, over all landed files."""
     tune_session(spark)
@@ -366,79 +418,79 @@ def revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cross_layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = WH.star_build(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "warehouse"))
-    docs = winning_documents(stored(typed_documents(wh.read(spark, "match_raw_tbl")), "documents"))
+    wh = backlog_star(spark, tables_dir)
+    docs = winning_documents(typed_documents(wh.read(spark, "match_raw_tbl")))
     return FT.cross_layer_reconciliation(
         docs, wh.read(spark, "delivery_clean_tbl"), wh.read(spark, "match_fact"), wh.read(spark, "delivery_fact"))
 
 
 def innings_over_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FT.innings_over_progression(winners(backlog_files(spark, tables_dir)))
+    return FT.innings_over_progression(backlog_documents(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reports
 
 
 def team_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.team_results(winners(backlog_files(spark, tables_dir)))
+    return R.team_results(backlog_documents(spark, tables_dir))
 
 
 def toss_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.toss_impact(winners(backlog_files(spark, tables_dir)))
+    return R.toss_impact(backlog_documents(spark, tables_dir))
 
 
 def venue_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.venue_scoring(winners(backlog_files(spark, tables_dir)))
+    return R.venue_scoring(backlog_documents(spark, tables_dir))
 
 
 def batter_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.batter_stats(winners(backlog_files(spark, tables_dir)))
+    return R.batter_stats(backlog_documents(spark, tables_dir))
 
 
 def bowler_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.bowler_stats(winners(backlog_files(spark, tables_dir)))
+    return R.bowler_stats(backlog_documents(spark, tables_dir))
 
 
 def top_run_scorers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.top_run_scorers(winners(backlog_files(spark, tables_dir)))
+    return R.top_run_scorers(backlog_documents(spark, tables_dir))
 
 
 def over_run_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.over_run_rates(winners(backlog_files(spark, tables_dir)))
+    return R.over_run_rates(backlog_documents(spark, tables_dir))
 
 
 def extras_by_kind(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.extras_by_kind(winners(backlog_files(spark, tables_dir)))
+    return R.extras_by_kind(backlog_documents(spark, tables_dir))
 
 
 def dismissal_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.dismissal_kinds(winners(backlog_files(spark, tables_dir)))
+    return R.dismissal_kinds(backlog_documents(spark, tables_dir))
 
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.head_to_head(winners(backlog_files(spark, tables_dir)))
+    return R.head_to_head(backlog_documents(spark, tables_dir))
 
 
 def season_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.season_summary(winners(backlog_files(spark, tables_dir)))
+    return R.season_summary(backlog_documents(spark, tables_dir))
 
 
 def player_of_match_awards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.player_of_match_awards(winners(backlog_files(spark, tables_dir)))
+    return R.player_of_match_awards(backlog_documents(spark, tables_dir))
 
 
 def official_appearances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.official_appearances(winners(backlog_files(spark, tables_dir)))
+    return R.official_appearances(backlog_documents(spark, tables_dir))
 
 
 def partnerships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.partnerships(winners(backlog_files(spark, tables_dir)))
+    return R.partnerships(backlog_documents(spark, tables_dir))
 
 
 def chase_win_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The chasing side's chance before every ball of the arriving matches, learned from the backlog."""
-    known = CH.chase_balls(winners(backlog_files(spark, tables_dir)))
-    arrivals = winners(LD.spread(LD.read_landed_table(spark, _path(tables_dir, ARRIVALS))))
+    known = CH.chase_balls(backlog_documents(spark, tables_dir))
+    arrivals = arriving_documents(spark, tables_dir)
     return CH.with_win_probability(CH.chase_balls(arrivals), known)
 
 
@@ -453,22 +505,30 @@ def person_careers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PE.person_careers(docs)
 
 
+def player_match_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PE.player_match_card(backlog_documents(spark, tables_dir))
+
+
+def match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the history of every match in all landed files to a fresh warehouse, and returns it as written."""
+    tune_session(spark)
+    files = LD.read_landed_tables(spark, [_path(tables_dir, t) for t in (BACKLOG, ARRIVALS, TOURNAMENT)])
+    wh = WH.Warehouse(new_work_dir(spark, "warehouse"))
+    wh.write(HI.match_history(typed_documents(RC.raw_rows(LD.spread(files)))), "match_history")
+    return wh.read(spark, "match_history")
+
+
 def dashboard_build(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
-    """All dashboard reports from the warehouse in the folder ``warehouse``, or else from a new one."""
-    if warehouse is None:
-        wh = WH.star_build(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "warehouse"))
-    else:
-        tune_session(spark)
-        wh = WH.Warehouse(warehouse)
-    return DB.build_dashboard(spark, wh)
+    """All dashboard reports from the warehouse in the folder ``warehouse``, or else from the backlog's."""
+    tune_session(spark)
+    return DB.build_dashboard(spark, WH.Warehouse(warehouse) if warehouse else backlog_star(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- integrity checks
 
 
 def _built_star(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    wh = WH.star_build(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "warehouse"))
-    return WH.star_tables(spark, wh)
+    return WH.star_tables(spark, backlog_star(spark, tables_dir))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

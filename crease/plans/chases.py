@@ -24,8 +24,9 @@ def chase_balls(docs: DataFrame) -> DataFrame:
     """
     chase, winner = F.get("innings", F.lit(1)), info_col().getField("outcome").getField("winner")
     target = chase.getField("target")
-    bowled = F.flatten(F.transform(chase.getField("overs"), lambda o: F.transform(
-        o.getField("deliveries"), lambda d, i: F.struct(
+    # An over may lack its deliveries; it then has no ball.
+    bowled = F.flatten(F.transform(F.coalesce(chase.getField("overs"), F.array()), lambda o: F.transform(
+        F.coalesce(o.getField("deliveries"), F.array()), lambda d, i: F.struct(
             (o.getField("over") + 1).alias("over"), (i + 1).alias("ball_no"),
             F.coalesce(d.getField("runs").getField("total"), F.lit(0)).alias("runs"),
             (~is_wide_or_noball(d.getField("extras"))).cast("int").alias("legal"),

@@ -149,6 +149,14 @@ DELIVERY_COLUMNS = [
 ]
 
 
+def _wickets(wickets: Column) -> Column:
+    """The wickets list with the fielders' names as text."""
+    return F.transform(wickets, lambda w: F.struct(
+        w.getField("player_out").alias("player_out"), w.getField("kind").alias("kind"),
+        F.transform(w.getField("fielders"), lambda f: F.struct(F.try_variant_get(f, "$.name", "string").alias("name")))
+        .alias("fielders")))
+
+
 def delivery_detail(docs: DataFrame, lineage: bool = False) -> DataFrame:
     """Exactly one row per ball bowled."""
     extra = LINEAGE_COLUMNS if lineage else []
@@ -167,7 +175,7 @@ def delivery_detail(docs: DataFrame, lineage: bool = False) -> DataFrame:
         F.col("d.runs.extras").alias("extras"),
         F.col("d.runs.total").alias("total"),
         F.col("d.extras").alias("extras_by_kind"),
-        F.col("d.wickets").alias("wickets"),
+        _wickets(F.col("d.wickets")).alias("wickets"),
         *extra,
     )
 

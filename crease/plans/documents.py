@@ -32,6 +32,8 @@ DOC_ID = ["stg_file_name", "stg_file_row_number"]
 def typed_documents(raw: DataFrame, *more: Column) -> DataFrame:
     """Raw rows read through the document types; one row per loaded record.
 
+    Stored raw rows have a number, ``record_id``, which their documents keep.
+
     ``more`` are further columns, computed from the raw row.
     """
     info = F.try_variant_get(F.col("info"), "$", INFO_TYPE)
@@ -43,15 +45,17 @@ def typed_documents(raw: DataFrame, *more: Column) -> DataFrame:
         info.alias("info"),
         F.col("innings").try_cast(INNINGS_TYPE).alias("innings"),
         *LINEAGE_COLUMNS,
+        *[c for c in ["record_id"] if c in raw.columns],
         *more,
     )
 
 
-def _order_key(rule: str) -> Column:
+def order_key(rule: str) -> Column:
+    """Sorts the copies of a match: the least one counts."""
     parts = []
     if rule == "revision":
         parts += [F.col("revision").isNull().alias("r0"), (-F.col("revision")).alias("r1")]
-    elif rule != "arrival":
+    elif rule not in ("arrival", "landing"):
         raise ValueError(f"unknown rule {rule!r}")
     parts += [F.col("stg_modified_ts").alias("t"), F.col("stg_file_name").alias("f"),
               F.col("stg_file_row_number").alias("p")]
@@ -75,7 +79,7 @@ def winner_ids(docs: DataFrame, rule: str = "revision") -> DataFrame:
     ident = match_identity(docs)
     best = (
         ident.groupBy(*MATCH_KEY, _own_key(DOC_ID).alias("_own"))
-        .agg(F.min(_order_key(rule)).alias("_best"))
+        .agg(F.min(order_key(rule)).alias("_best"))
     )
     return best.select(F.col("_best.f").alias("stg_file_name"), F.col("_best.p").alias("stg_file_row_number"))
 

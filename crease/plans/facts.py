@@ -4,9 +4,9 @@ Per-side measures of a match are computed inside each document with
 higher-order functions over its own innings, so the match fact needs no
 shuffle of deliveries: only the small dimension lookups join. Dimensions are
 bounded by nature (teams, formats, venues, officials, days) and are joined
-by broadcast; the player dimension is looked up with an ordinary join and
-left to adaptive execution, which broadcasts it only when its measured size
-allows.
+by broadcast. Teams and players of a ball are looked up once for each match:
+its few dozen names become a map to ids that every ball reads, so no join sees
+the balls.
 """
 
 from __future__ import annotations
@@ -40,7 +40,13 @@ def match_ids(docs: DataFrame) -> DataFrame:
 
 
 def with_match_ids(docs: DataFrame) -> DataFrame:
-    """Attach ``match_id`` at document grain, before any ball is exploded."""
+    """Attach ``match_id`` at document grain, before any ball is exploded.
+
+    A loaded document has had its number since it was written. Only documents
+    that were never stored are numbered here, which takes a join.
+    """
+    if "record_id" in docs.columns:
+        return docs.withColumn("match_id", F.col("record_id"))
     return docs.join(match_ids(docs), ["stg_file_name", "stg_file_row_number"])
 
 
@@ -59,11 +65,15 @@ def _lookup(df: DataFrame, dim: DataFrame, left_on: Column | list, dim_cols: lis
     return df.join(d, cond, "left").drop(*[f"{alias}__{c}" for c in dim_cols])
 
 
-def match_keys(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Each match's date, team, format, venue and referee ids."""
+def match_keys(docs: DataFrame, dims: dict[str, DataFrame], more: list[Column] | None = None) -> DataFrame:
+    """Each match's date, team, format, venue and referee ids.
+
+    ``more`` are further columns, computed from the document before the lookups,
+    so that the joins carry a few values for each match and never its innings.
+    """
     o = info_col().getField("officials")
     df = docs.select(
-        *MATCH_KEY, "match_id", "info", "innings", "stg_file_name", "stg_file_row_number",
+        *MATCH_KEY, "match_id", "stg_file_name", "stg_file_row_number", "revision", city_or_na().alias("city"), *(more or []),
         event_date().alias("_date"), team_slot(0).alias("_ta"), team_slot(1).alias("_tb"),
         info_col().getField("venue").alias("_venue"), city_or_na().alias("_city"),
         F.get(o.getField("match_referees"), 0).alias("_referee"),
@@ -110,13 +120,13 @@ def side_measures(team: Column) -> dict[str, Column]:
 def match_fact(docs: DataFrame, dims: dict[str, DataFrame], keep_key: bool = False) -> DataFrame:
     """One row per winning document: ids, toss, result and eight measures per side.
 
-    ``docs`` carry ``match_id`` (see ``with_match_ids``).
+    ``docs`` carry ``match_id`` (see ``with_match_ids``). With ``keep_key`` the rows
+    also have the match key, the document's place in its file, its revision and the
+    city, which a match without a venue has no other place for.
     """
-    keyed = match_keys(docs, dims)
     toss = info_col().getField("toss")
     a, b = side_measures(team_slot(0)), side_measures(team_slot(1))
-    df = keyed.select(
-        "*",
+    df = match_keys(docs, dims, [
         info_col().getField("overs").cast("long").alias("total_overs"),
         info_col().getField("balls_per_over").cast("long").alias("balls_per_over"),
         *[a[m].alias(f"{m}_by_team_a") for m in SIDE_MEASURES],
@@ -125,11 +135,11 @@ def match_fact(docs: DataFrame, dims: dict[str, DataFrame], keep_key: bool = Fal
         match_result().alias("match_result"),
         toss.getField("winner").alias("_toss_winner"),
         info_col().getField("outcome").getField("winner").alias("_winner"),
-    )
+    ])
     df = _lookup(df, dims["team_dim"], F.col("_toss_winner"), ["team_name"], "team_id", "toss_winner_team_id")
     df = _lookup(df, dims["team_dim"], F.col("_winner"), ["team_name"], "team_id", "winner_team_id")
     cols = [f.name for f in MATCH_FACT.fields]
-    keys = [*MATCH_KEY, "stg_file_name", "stg_file_row_number"] if keep_key else []
+    keys = [*MATCH_KEY, "stg_file_name", "stg_file_row_number", "revision", "city"] if keep_key else []
     return df.select(*keys, *cols)
 
 
@@ -139,36 +149,64 @@ def _joined_sorted(arr: Column) -> Column:
     return F.when(F.coalesce(F.array_size(F.filter(arr, lambda x: x.isNotNull())), F.lit(0)) > 0, s).otherwise(F.lit("None"))
 
 
+def _named(team: Column, player: Column) -> Column:
+    return F.struct(team.alias("team"), player.alias("player"))
+
+
+# Stands for the team itself among its players' names, which are never empty.
+_TEAM = ""
+
+
+def match_name_ids(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """``(match_id, ids)``: a map from each (team, player) that a match's balls name to the player's id.
+
+    Batters are looked up in the innings' team and bowlers in the other one. The
+    player '' stands for the team. Names without an id are left out.
+    """
+    def names(inn: Column) -> Column:
+        batting, bowling = inn.getField("team"), other_team(inn.getField("team"))
+        return F.concat(
+            F.array(_named(batting, F.lit(_TEAM)), _named(bowling, F.lit(_TEAM))),
+            F.flatten(F.transform(_innings_balls(inn), lambda d: F.array(
+                _named(batting, d.getField("batter")), _named(batting, d.getField("non_striker")),
+                _named(bowling, d.getField("bowler"))))))
+
+    used = docs.select("match_id", F.explode(F.array_distinct(
+        F.flatten(F.transform(F.coalesce("innings", F.array()), names)))).alias("name"))
+    used = used.where("name.team is not null and name.player is not null")
+    used = _lookup(used, dims["team_dim"], F.col("name.team"), ["team_name"], "team_id", "team_id")
+    # The player dimension grows with the data: broadcast only below the row bound.
+    used = _lookup(used, dims["player_dim"], [F.col("team_id"), F.col("name.player")], ["team_id", "player_name"],
+                   "player_id", "player_id")
+    found = F.when(F.col("name.player") == _TEAM, F.col("team_id")).otherwise(F.col("player_id"))
+    return used.select("match_id", "name", found.alias("id")).where("id is not null").groupBy("match_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("name", "id"))).alias("ids"))
+
+
 def delivery_fact(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One row per ball with match, team and player ids, runs and labels.
 
     ``docs`` carry ``match_id`` (see ``with_match_ids``).
     """
-    b = balls(docs, ["match_id", "info"])
-    b = b.select(
-        "match_id", "innings_no", "over", "ball_no",
-        F.col("country").alias("_bat_team"), other_team(F.col("country")).alias("_bowl_team"),
-        F.col("d.batter").alias("_batter"), F.col("d.bowler").alias("_bowler"),
-        F.col("d.non_striker").alias("_non_striker"),
-        F.col("d.runs.batter").alias("runs"),
+    named = docs.select("match_id", "info", "innings").join(match_name_ids(docs, dims), "match_id", "left")
+    b = balls(named, ["match_id", "info", "ids"])
+    batting, bowling = F.col("country"), other_team(F.col("country"))
+
+    def id_of(team: Column, player: Column) -> Column:
+        return F.element_at("ids", _named(team, player))
+
+    return b.select(
+        "match_id", id_of(batting, F.lit(_TEAM)).alias("team_id"),
+        id_of(bowling, F.col("d.bowler")).alias("bowler_id"), id_of(batting, F.col("d.batter")).alias("batter_id"),
+        id_of(batting, F.col("d.non_striker")).alias("non_striker_id"),
+        "innings_no", "over", "ball_no", F.col("d.runs.batter").alias("runs"),
         F.coalesce(F.col("d.runs.extras"), F.lit(0)).alias("extra_runs"),
         _joined_sorted(F.coalesce(F.map_keys("d.extras"), F.array().cast("array<string>"))).alias("extra_type"),
         _joined_sorted(F.coalesce(F.transform("d.wickets", lambda w: w.getField("player_out")),
                                   F.array().cast("array<string>"))).alias("player_out"),
         _joined_sorted(F.coalesce(F.transform("d.wickets", lambda w: w.getField("kind")),
                                   F.array().cast("array<string>"))).alias("player_out_kind"),
-    )
-    b = _lookup(b, dims["team_dim"], F.col("_bat_team"), ["team_name"], "team_id", "team_id")
-    b = _lookup(b, dims["team_dim"], F.col("_bowl_team"), ["team_name"], "team_id", "_bowl_team_id")
-    # The player dimension grows with the data: broadcast only below the row bound.
-    players = broadcast_if_small(dims["player_dim"]).select("team_id", "player_name", "player_id")
-    for role, team_col, name_col in [("batter_id", "team_id", "_batter"), ("non_striker_id", "team_id", "_non_striker"),
-                                     ("bowler_id", "_bowl_team_id", "_bowler")]:
-        p = players.select(F.col("team_id").alias(f"{role}__t"), F.col("player_name").alias(f"{role}__n"),
-                           F.col("player_id").alias(role))
-        b = b.join(p, (F.col(team_col) == F.col(f"{role}__t")) & (F.col(name_col) == F.col(f"{role}__n")), "left") \
-             .drop(f"{role}__t", f"{role}__n")
-    return b.select(*[f.name for f in DELIVERY_FACT.fields])
+    ).select(*[f.name for f in DELIVERY_FACT.fields])
 
 
 def match_fact_reference(flat: DataFrame, header: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
@@ -269,7 +307,7 @@ def delivery_fact_reference(flat: DataFrame, dims: dict[str, DataFrame]) -> Data
 
 
 def labelled_matches(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """The match fact with the names, dates and venue attributes that its ids stand for."""
+    """The match fact (with its key) and the names, dates and venue attributes that its ids stand for."""
     t = dims["team_dim"]
 
     def label(df, id_col, name):
@@ -280,7 +318,7 @@ def labelled_matches(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     for id_col, name in [("team_a_id", "team_a"), ("team_b_id", "team_b"),
                          ("toss_winner_team_id", "toss_winner"), ("winner_team_id", "winner")]:
         df = label(df, id_col, name)
-    v = dims["venue_dim"].select(F.col("venue_id").alias("_v"), F.col("venue_name").alias("venue"), "city",
+    v = dims["venue_dim"].select(F.col("venue_id").alias("_v"), F.col("venue_name").alias("venue"),
                                  F.col("country").alias("venue_country"), "capacity", "flood_light")
     dd = dims["date_dim"].select(F.col("date_id").alias("_d"), F.col("full_dt").alias("event_date"))
     return df.join(broadcast_if_small(v), F.col("venue_id") == F.col("_v"), "left").join(

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crease.plans.clean import _innings_balls, event_date, info_col
-from crease.plans.reports import NOT_BOWLER_WICKETS
+from crease.plans.clean import _has_kind, _innings_balls, balls, event_date, info_col, is_wide_or_noball, other_team
+from crease.plans.reports import NOT_BOWLER_WICKETS, charged_runs, credited_wickets
 from crease.schemas import MATCH_KEY
 
 
@@ -83,3 +83,51 @@ def person_careers(docs: DataFrame) -> DataFrame:
         F.sum("runs").alias("runs"),
         F.sum("wickets").alias("wickets"),
     )
+
+
+CARD = ["runs", "balls_faced", "dismissals", "legal_balls", "runs_conceded", "wickets", "catches", "stumpings", "run_outs"]
+
+
+def player_match_card(docs: DataFrame) -> DataFrame:
+    """What each squad member did in each match, zeros included.
+
+    Every ball is read once and turned into a few entries, one for each player
+    who had a part in it; they are summed up together with an entry of zeros for each
+    name in a squad. Names outside the squads have no card.
+    """
+    def entry(team: Column, name: Column, listed: bool = False, **figures: Column | int) -> Column:
+        values = [figures.get(c, 0) for c in CARD]
+        return F.struct(team.alias("team"), name.alias("player"), F.lit(listed).alias("listed"), *[
+            (v if isinstance(v, Column) else F.lit(v)).cast("long").alias(c) for c, v in zip(CARD, values)])
+
+    batting, bowling, d = F.col("country"), other_team(F.col("country")), F.col("d")
+
+    def fielding(w: Column) -> Column:
+        kind = w.getField("kind")
+        names = F.array_distinct(F.transform(F.coalesce(w.getField("fielders"), F.array().cast("array<variant>")),
+                                             lambda f: F.try_variant_get(f, "$.name", "string")))
+        names = F.when(kind == "caught and bowled", F.array(d.getField("bowler"))).otherwise(names)
+        return F.transform(names, lambda n: entry(
+            bowling, n, catches=F.coalesce(kind.isin("caught", "caught and bowled"), F.lit(False)),
+            stumpings=F.coalesce(kind == "stumped", F.lit(False)), run_outs=F.coalesce(kind == "run out", F.lit(False))))
+
+    wickets = F.coalesce(d.getField("wickets"), F.array())
+    entries = F.concat(
+        F.array(
+            entry(batting, d.getField("batter"), runs=F.coalesce(d.getField("runs").getField("batter"), F.lit(0)),
+                  balls_faced=~_has_kind(d.getField("extras"), "wides")),
+            entry(bowling, d.getField("bowler"), legal_balls=~is_wide_or_noball(d.getField("extras")),
+                  runs_conceded=charged_runs(d), wickets=credited_wickets(d))),
+        F.transform(wickets, lambda w: entry(batting, w.getField("player_out"), dismissals=1)),
+        F.flatten(F.transform(wickets, fielding)))
+    match = [*MATCH_KEY, "stg_file_name", "stg_file_row_number"]
+    played = balls(docs, [*match, "info"]).select(*match, F.explode(entries).alias("e"))
+    squads = docs.select(*match, F.explode(info_col().getField("players")).alias("team", "names")).select(
+        *match, "team", F.explode("names").alias("name"))
+    listed = squads.select(*match, entry(F.col("team"), F.col("name"), listed=True).alias("e"))
+    return (
+        played.unionByName(listed).where("e.player is not null")
+        .groupBy(*match, "e.team", "e.player")
+        .agg(F.max("e.listed").alias("listed"), *[F.sum(f"e.{c}").alias(c) for c in CARD])
+        .where("listed").select(*MATCH_KEY, "team", "player", *CARD)
+    )

@@ -132,21 +132,26 @@ NOT_BOWLER_WICKETS = ("run out", "retired hurt", "retired out", "obstructing the
 NOT_BOWLER_EXTRAS = ("byes", "legbyes", "penalty")
 
 
+def charged_runs(d: Column) -> Column:
+    """Runs of a ball that count against its bowler."""
+    free = sum((F.coalesce(F.try_element_at(d.getField("extras"), F.lit(k)), F.lit(0)) for k in NOT_BOWLER_EXTRAS), F.lit(0))
+    return (F.coalesce(d.getField("runs").getField("total"), F.lit(0)) - free).cast("long")
+
+
+def credited_wickets(d: Column) -> Column:
+    """Wickets of a ball that count for its bowler."""
+    return F.array_size(F.filter(
+        F.coalesce(d.getField("wickets"), F.array()),
+        lambda w: ~F.coalesce(w.getField("kind").isin(*NOT_BOWLER_WICKETS), F.lit(False)))).cast("long")
+
+
 def bowler_stats(docs: DataFrame) -> DataFrame:
     """Career bowling figures per player and format."""
     b = _ball_rows(docs).select("match_type", F.col("d.bowler").alias("bowler"), "d")
-    extras = F.col("d.extras")
-    not_charged = sum(
-        (F.coalesce(F.try_element_at(extras, F.lit(k)), F.lit(0))
-         for k in NOT_BOWLER_EXTRAS),
-        F.lit(0),
-    )
-    kinds = F.filter(F.coalesce(F.col("d.wickets"), F.array()),
-                     lambda w: ~F.coalesce(w.getField("kind").isin(*NOT_BOWLER_WICKETS), F.lit(False)))
     return b.where(F.col("bowler").isNotNull()).groupBy("bowler", "match_type").agg(
-        _count(~is_wide_or_noball(extras)).alias("legal_balls"),
-        F.sum((F.coalesce(F.col("d.runs.total"), F.lit(0)) - not_charged).cast("long")).alias("runs_conceded"),
-        F.sum(F.array_size(kinds).cast("long")).alias("wickets"),
+        _count(~is_wide_or_noball(F.col("d.extras"))).alias("legal_balls"),
+        F.sum(charged_runs(F.col("d"))).alias("runs_conceded"),
+        F.sum(credited_wickets(F.col("d"))).alias("wickets"),
     )
 
 

@@ -23,9 +23,6 @@ LANDED_SCHEMA = T.StructType(
 )
 LANDED_COLUMNS = [f.name for f in LANDED_SCHEMA.fields]
 
-# The most text that is shuffled to give every core something to parse.
-SPREAD_BYTES = 1 << 30
-
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -95,18 +92,13 @@ def stream_landed_table(spark: SparkSession, root: str, max_files: int | None =
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Spread a small landing table over all cores when it arrives in fewer splits.
+    """Deal landed files out to all cores when they arrive in fewer splits than there are cores.
 
-    Parsing JSON is the costly step and a file is parsed in the task that
-    reads it. A small table may sit in one or two Parquet row groups, which
-    would leave most cores idle, so it is dealt out round-robin first. That
-    shuffles the files' text, at most ``SPREAD_BYTES`` of it: a larger table is
-    read as it is split, however many cores there are.
+    Parsing JSON is the costly step and a file is parsed in the task that reads
+    it, so a table of one or two Parquet row groups would leave most cores idle.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores or (files.agg(F.sum("file_size")).first()[0] or 0) > SPREAD_BYTES:
-        return files
-    return files.repartition(cores)
+    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores)
 
 
 # The manifest in SQL over a landing table registered as ``match_files``.

@@ -24,17 +24,24 @@ folders. Which folders make up a table then follows from the number of batches
 alone, and it stays small: no list of batches is kept or read. Folders that
 were merged are no longer read and may be removed by whoever runs the storage.
 
-Within a batch, files are taken in landing order (modified_ts, then path) and
-records by position; the first document of a match key wins and any later
-copy, in this batch or a later one, goes to the rejects table.
+Which document of a match counts is one of two rules. By ``"arrival"``, files
+are taken in landing order (modified_ts, then path) and records by position; the
+first document of a match key wins and any later copy goes to the rejects table.
+By ``"revision"``, a resent match with a higher revision takes the place of the
+earlier version, whatever the order of arrival: its rows are added under the same
+match id, and a marker tells readers to skip the old ones. The old document goes to
+the rejects table. Members of dimensions stay, with their ids, once they are added.
+
+What is known about each match is kept in an index dealt into buckets by match
+key. A batch reads the buckets of its own matches and nothing else of the history.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,10 +51,12 @@ from crease.operators.joins import broadcast_if_small
 from crease.plans import clean as C
 from crease.plans import dimensions as DM
 from crease.plans import facts as FT
-from crease.plans.documents import DOC_ID, typed_documents, winner_ids
+from crease.plans.figures import dashboard, match_figures
+from crease.plans.documents import DOC_ID, match_identity, order_key, typed_documents, winner_ids
 from crease.schemas import DATE_DIM, MATCH_KEY, VENUE_DIM
 from crease.sources import landing as LD
 from crease.sources import records as RC
+from crease.sources.storage import exists, file_names
 
 RECORD_COLUMNS = [*RC.RAW_COLUMNS, "reason"]
 CLEAN = ["match_detail_clean", "player_clean_tbl", "delivery_clean_tbl"]
@@ -57,11 +66,14 @@ MERGED = [*CLEAN, "side_scores", "rejects", *DIMS, *FACTS]
 CONSUMERS = ["match", "player", "delivery"]
 MERGE_EVERY = 16
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+# Tables whose rows belong to one version of a match, with the columns that name the match.
+VERSIONED = {t: MATCH_KEY for t in [*CLEAN, "side_scores", "match_fact"]} | {
+    t: ["match_id"] for t in ["delivery_fact", "match_figures"]}
+# Buckets of the index of known matches. Another number needs a new warehouse.
+KEY_BUCKETS = 256
+COMPLETE_KEY = " and ".join(f"{c} is not null" for c in MATCH_KEY)
+INDEX_SCHEMA = ("match_type string, gender string, match_type_number long, revision int, stg_modified_ts timestamp, "
+                "stg_file_name string, stg_file_row_number long, stg_file_hashkey string, match_id long, version long")
 
 
 @dataclass
@@ -81,6 +93,10 @@ class Layout:
         """The rows that a table got from batches ``first`` to ``end - 1``."""
         return f"{self.table(name)}/batches-{first}-{end}"
 
+    def index(self, bucket: int) -> str:
+        """The known matches of one bucket, in a folder for each range of batches."""
+        return f"{self.table('match_index')}/bucket={bucket}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
@@ -147,12 +163,12 @@ def complete_batches(spark: SparkSession, lay: Layout) -> int:
     markers have no gap and the first missing one is found by halving.
     """
     high = 1
-    while _exists(spark, lay.marker(high - 1)):
+    while exists(spark, lay.marker(high - 1)):
         high *= 2
     low = high // 2
     while low + 1 < high:
         middle = (low + high) // 2
-        if _exists(spark, lay.marker(middle - 1)):
+        if exists(spark, lay.marker(middle - 1)):
             low = middle
         else:
             high = middle
@@ -172,30 +188,80 @@ def merged_ranges(end: int) -> list[tuple[int, int]]:
     return ranges
 
 
-def _read_ranges(spark: SparkSession, lay: Layout, name: str, ranges: list[tuple[int, int]]) -> DataFrame | None:
-    """Rows of these batches; batches with nothing to load have no folder."""
-    paths = [p for p in (lay.batches(name, *r) for r in ranges) if _exists(spark, p)]
-    return spark.read.parquet(*paths) if paths else None
+def _read_ranges(spark: SparkSession, lay: Layout, name: str, ranges: list[tuple[int, int]],
+                 versions: bool = False) -> DataFrame | None:
+    """Rows of these batches, with the ``version`` they belong to if asked; batches with nothing to load have no folder."""
+    paths = [p for p in (lay.batches(name, *r) for r in ranges) if exists(spark, p)]
+    if not paths:
+        return None
+    rows = spark.read.parquet(*paths)
+    return rows if versions or name not in VERSIONED else rows.drop("version")
 
 
 def read_table(spark: SparkSession, lay: Layout, name: str, batches: int | None = None) -> DataFrame | None:
-    """Rows of a refresh table from its first ``batches`` batches (default: all complete ones)."""
-    return _read_ranges(spark, lay, name, merged_ranges(complete_batches(spark, lay) if batches is None else batches))
-
+    """Rows of a refresh table from its first ``batches`` batches (default: all complete ones).
 
-def _write(df: DataFrame, lay: Layout, name: str, batch_id: int) -> None:
+    Rows of a match version that a later one has replaced are left out.
+    """
+    ranges = merged_ranges(complete_batches(spark, lay) if batches is None else batches)
+    replaced = _read_ranges(spark, lay, "replaced", ranges) if name in VERSIONED else None
+    if replaced is None:
+        return _read_ranges(spark, lay, name, ranges)
+    rows, match = _read_ranges(spark, lay, name, ranges, versions=True), [*VERSIONED[name], "version"]
+    return rows.join(broadcast_if_small(replaced.select(*match)), match, "left_anti").select(
+        *[c for c in rows.columns if c != "version"])
+
+
+def write_batch(df: DataFrame, lay: Layout, name: str, batch_id: int) -> None:
+    if name in VERSIONED:
+        df = df.withColumn("version", F.lit(batch_id).cast("long"))
     df.write.mode("overwrite").parquet(lay.batches(name, batch_id, batch_id + 1))
 
 
-def _finish(spark: SparkSession, lay: Layout, batch_id: int) -> None:
+# ---------------------------------------------------------------- known matches
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*MATCH_KEY), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def index_matches(rows: DataFrame, lay: Layout, first: int, end: int) -> None:
+    """Add matches to the index, in place of what it holds for these batches."""
+    columns = [part.split()[0] for part in INDEX_SCHEMA.split(", ")]
+    rows.select(*columns).withColumn("version", F.col("version").cast("long")).withColumns({"bucket": _bucket(), "range": F.lit(f"{first}-{end}")}).repartition("bucket").write.partitionBy(
+        "bucket", "range").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lay.table("match_index"))
+
+
+def index_folders(spark: SparkSession, lay: Layout, buckets: list[int], ranges: list[tuple[int, int]]) -> list[str]:
+    """Folders of the index that hold these buckets' matches of these batches."""
+    wanted = {f"range={first}-{end}" for first, end in ranges}
+    return [f"{lay.index(b)}/{name}" for b in buckets for name in file_names(spark, lay.index(b)) if name in wanted]
+
+
+def known_matches(spark: SparkSession, lay: Layout, keys: DataFrame, batch_id: int) -> DataFrame:
+    """The current version of each match in ``keys`` that an earlier batch has loaded."""
+    buckets = [r.bucket for r in keys.select(_bucket().alias("bucket")).distinct().collect()]
+    folders = index_folders(spark, lay, buckets, merged_ranges(batch_id))
+    if not folders:
+        return spark.createDataFrame([], INDEX_SCHEMA)
+    found = spark.read.schema(INDEX_SCHEMA).parquet(*folders).join(broadcast_if_small(keys), MATCH_KEY, "left_semi")
+    # Every version in the index was better than those before it.
+    columns = [c for c in found.columns if c not in MATCH_KEY]
+    return found.groupBy(*MATCH_KEY).agg(F.max_by(F.struct(*columns), "version").alias("v")).select(*MATCH_KEY, "v.*")
+
+
+def finish_batch(spark: SparkSession, lay: Layout, batch_id: int) -> None:
     """Merge what is due after this batch, then mark it complete."""
     end, part = batch_id + 1, 1
     while end % (part * MERGE_EVERY) == 0:
         first = end - part * MERGE_EVERY
-        for name in MERGED:
-            rows = _read_ranges(spark, lay, name, [(i, i + part) for i in range(first, end, part)])
+        for name in [*MERGED, "replaced", "match_figures", "violations"]:
+            rows = _read_ranges(spark, lay, name, [(i, i + part) for i in range(first, end, part)], versions=True)
             if rows is not None:
                 rows.hint("rebalance").write.mode("overwrite").parquet(lay.batches(name, first, end))
+        folders = index_folders(spark, lay, list(range(KEY_BUCKETS)), [(i, i + part) for i in range(first, end, part)])
+        if folders:
+            index_matches(spark.read.schema(INDEX_SCHEMA).parquet(*folders), lay, first, end)
         part *= MERGE_EVERY
     spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(lay.marker(batch_id))
 
@@ -215,7 +281,7 @@ def _read_state(spark: SparkSession, lay: Layout, batch_id: int) -> dict[str, in
     """
     for b in range(batch_id - 1, -1, -1):
         path = lay.batches("_state", b, b + 1)
-        if _exists(spark, path):
+        if exists(spark, path):
             return {r["id_name"]: int(r["max_id"]) for r in spark.read.parquet(path).collect()}
     return {}
 
@@ -233,17 +299,43 @@ def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list
     return new_rows, current.unionByName(new_rows)
 
 
+def choose_versions(spark: SparkSession, lay: Layout, docs: DataFrame, batch_id: int, rule: str,
+            last_id: int) -> tuple[DataFrame, DataFrame]:
+    """The batch's documents that count, each with its match's id, and the loaded versions that they replace.
+
+    New matches get the ids after ``last_id``. By the rule ``"landing"`` the first
+    record to land counts, and takes the place of one that was loaded before it.
+    """
+    keys = docs.where(COMPLETE_KEY).select(*MATCH_KEY).distinct().persist()
+    known = known_matches(spark, lay, keys, batch_id).persist()
+    best = match_identity(docs).join(winner_ids(docs, rule), DOC_ID, "left_semi")
+    held = known.select(*MATCH_KEY, "match_id", order_key(rule).alias("held"))
+    best = best.join(broadcast_if_small(held), MATCH_KEY, "left")
+    # By arrival, a match that is there stays as it is.
+    better = F.lit(False) if rule == "arrival" else order_key(rule) < F.col("held")
+    best = best.where(F.col("held").isNull() | better).select(*DOC_ID, "match_id", *MATCH_KEY).persist()
+    new = dense_ids(best.where("match_id is null").select(*DOC_ID), DOC_ID, "match_id", last_id)
+    old = best.where("match_id is not null")
+    ids = old.select("match_id", *DOC_ID).unionByName(new).persist()
+    replaced = known.join(broadcast_if_small(old.select(*MATCH_KEY)), MATCH_KEY, "left_semi").persist()
+    ids.count(), replaced.count()
+    for used in (keys, known, best):
+        used.unpersist()
+    return ids, replaced
+
+
 def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id: int,
-                  grounds: DataFrame | None = None) -> None:
+                  grounds: DataFrame | None = None, rule: str = "arrival") -> None:
     """Carry one micro-batch of raw records through clean, dimensions and facts.
 
-    With a grounds table, new venues get their attributes from it.
+    With a grounds table, new venues get their attributes from it. ``rule``
+    says which document of a match counts; keep to one for a warehouse.
     """
     accepted = batch.where(F.col("reason").isNull()).select(*RC.RAW_COLUMNS)
     docs = typed_documents(accepted).persist()
     if docs.isEmpty():
         docs.unpersist()
-        _finish(spark, lay, batch_id)
+        finish_batch(spark, lay, batch_id)
         return
 
     def earlier(name: str) -> DataFrame | None:
@@ -253,49 +345,40 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
 
     state = _read_state(spark, lay, batch_id)
 
-    # First arrival wins: drop keys already loaded, then pick one per key in the batch.
-    # History is only probed for this batch's keys: the (small) batch keys are
-    # broadcast into a narrow scan of the loaded keys, so history is never shuffled.
-    seen = earlier("match_detail_clean")
-    complete = F.col("match_type").isNotNull() & F.col("gender").isNotNull() & F.col("match_type_number").isNotNull()
-    batch_keys = docs.where(complete).select(*MATCH_KEY).distinct().persist()
-    if seen is not None:
-        loaded = seen.select(*MATCH_KEY).join(broadcast_if_small(batch_keys), MATCH_KEY, "left_semi").distinct()
-        fresh = docs.join(loaded, MATCH_KEY, "left_anti").unionByName(docs.where(~complete))
-    else:
-        fresh = docs
-    winners_ids = winner_ids(fresh, rule="arrival")
-    win = docs.join(winners_ids, DOC_ID, "left_semi").persist()
-    lost = docs.join(winners_ids, DOC_ID, "left_anti").select(
-        "stg_file_name", "stg_file_row_number", "stg_file_hashkey", "stg_modified_ts",
-        F.lit(RC.REASON_DUPLICATE_MATCH).alias("reason"))
-    _write(lost, lay, "rejects", batch_id)
+    ids, replaced = choose_versions(spark, lay, docs, batch_id, rule, state.get("match_id", 0))
+    win = docs.join(broadcast_if_small(ids), DOC_ID).persist()
+    lost = docs.join(broadcast_if_small(ids), DOC_ID, "left_anti").select(*RC.LINEAGE_COLUMNS).unionByName(
+        replaced.select(*RC.LINEAGE_COLUMNS))
+    write_batch(lost.withColumn("reason", F.lit(RC.REASON_DUPLICATE_MATCH)), lay, "rejects", batch_id)
+    if not replaced.isEmpty():
+        write_batch(replaced.select(*MATCH_KEY, "match_id", "version"), lay, "replaced", batch_id)
+    index_matches(win.where(COMPLETE_KEY).withColumn("version", F.lit(batch_id)), lay, batch_id, batch_id + 1)
 
     # Clean layer.
-    _write(C.match_header(win), lay, "match_detail_clean", batch_id)
-    _write(C.player_roster(win), lay, "player_clean_tbl", batch_id)
-    _write(C.delivery_detail(win, lineage=True), lay, "delivery_clean_tbl", batch_id)
-    _write(C.side_totals(win).drop("side_no", "winner"), lay, "side_scores", batch_id)
+    write_batch(C.match_header(win), lay, "match_detail_clean", batch_id)
+    write_batch(C.player_roster(win), lay, "player_clean_tbl", batch_id)
+    write_batch(C.delivery_detail(win, lineage=True), lay, "delivery_clean_tbl", batch_id)
+    write_batch(C.side_totals(win).drop("side_no", "winner"), lay, "side_scores", batch_id)
 
     # Dimensions, teams before players.
     prev = {d: earlier(d) for d in DIMS}
     new_teams, teams = _extend(spark, prev["team_dim"], DM.team_names(win), ["team_name"], "team_id",
                                "team_id long, team_name string", ordered=True, state=state)
-    _write(new_teams, lay, "team_dim", batch_id)
+    write_batch(new_teams, lay, "team_dim", batch_id)
     teams = teams.persist()
     pairs = DM.player_pairs(win).join(broadcast_if_small(teams), "team_name").select("team_id", "player_name")
     new_players, players = _extend(spark, prev["player_dim"], pairs, ["team_id", "player_name"], "player_id",
                                    "player_id long, team_id long, player_name string", state=state)
-    _write(new_players, lay, "player_dim", batch_id)
+    write_batch(new_players, lay, "player_dim", batch_id)
     known_venues = prev["venue_dim"] and prev["venue_dim"].select("venue_id", "venue_name", "city")
     new_venues, venues = _extend(spark, known_venues, DM.venue_pairs(win), ["venue_name", "city"], "venue_id",
                                  "venue_id long, venue_name string, city string", state=state)
-    _write(DM.conform(new_venues, VENUE_DIM) if grounds is None else DM.with_ground_attributes(new_venues, grounds),
+    write_batch(DM.conform(new_venues, VENUE_DIM) if grounds is None else DM.with_ground_attributes(new_venues, grounds),
            lay, "venue_dim", batch_id)
     fmts = win.select("match_type").where(F.col("match_type").isNotNull())
     new_fmts, formats = _extend(spark, prev["match_type_dim"], fmts, ["match_type"], "match_type_id",
                                 "match_type_id long, match_type string", state=state)
-    _write(new_fmts, lay, "match_type_dim", batch_id)
+    write_batch(new_fmts, lay, "match_type_dim", batch_id)
     refs = DM.official_slots(win).where(F.col("referee_name").isNotNull())
     new_refs, referees = _extend(spark, prev["referee_dim"], refs, ["referee_name", "referee_type"], "referee_id",
                                  "referee_id long, referee_name string, referee_type string", state=state)
@@ -306,31 +389,29 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
         unknown = unknown.join(prev["referee_dim"].select("referee_id"), "referee_id", "left_anti")
     new_refs = unknown.unionByName(new_refs)
     referees = referees.unionByName(unknown)
-    _write(new_refs, lay, "referee_dim", batch_id)
+    write_batch(new_refs, lay, "referee_dim", batch_id)
     new_days, days = _extend_calendar(spark, prev["date_dim"], win, state)
-    _write(new_days, lay, "date_dim", batch_id)
+    write_batch(new_days, lay, "date_dim", batch_id)
 
     dims = {"team_dim": teams, "player_dim": players.persist(), "venue_dim": venues,
             "match_type_dim": formats, "date_dim": days, "referee_dim": referees}
 
-    # Facts. A batch writes a match's header and facts together, so the winners,
-    # whose keys have no header yet, have no facts either. Their ids are new.
-    start = state.get("match_id", 0)
-    keyed = win.join(FT.match_ids(win), DOC_ID).withColumn("match_id", F.col("match_id") + F.lit(start)).persist()
-    _write(FT.match_fact(keyed, dims, keep_key=True), lay, "match_fact", batch_id)
-    _write(FT.delivery_fact(keyed, dims), lay, "delivery_fact", batch_id)
+    # Facts.
+    write_batch(FT.match_fact(win, dims, keep_key=True), lay, "match_fact", batch_id)
+    write_batch(FT.delivery_fact(win, dims), lay, "delivery_fact", batch_id)
+    write_batch(match_figures(win), lay, "match_figures", batch_id)
 
     # Largest ids so far, so the next batch need not scan the tables for them.
     new_ids = {"team_id": new_teams, "player_id": new_players, "venue_id": new_venues, "match_type_id": new_fmts,
-               "referee_id": new_refs, "date_id": new_days, "match_id": keyed}
+               "referee_id": new_refs, "date_id": new_days, "match_id": ids}
     maxima = [df.agg(F.lit(name).alias("id_name"), F.coalesce(
         F.greatest(F.max(name), F.lit(state.get(name, 0))), F.lit(0)).cast("long").alias("max_id"))
         for name, df in new_ids.items()]
-    _write(reduce(DataFrame.unionByName, maxima), lay, "_state", batch_id)
+    write_batch(reduce(DataFrame.unionByName, maxima), lay, "_state", batch_id)
 
     # Completion marker last: readers ignore batches without it.
-    _finish(spark, lay, batch_id)
-    for df in (docs, win, teams, dims["player_dim"], keyed, batch_keys, new_teams, new_players, new_venues,
+    finish_batch(spark, lay, batch_id)
+    for df in (docs, win, teams, dims["player_dim"], ids, replaced, new_teams, new_players, new_venues,
                new_fmts, cached_refs, new_days):
         df.unpersist()
 
@@ -359,22 +440,24 @@ def _extend_calendar(spark: SparkSession, existing: DataFrame | None, win: DataF
     return new_rows, current.unionByName(new_rows)
 
 
-def start_refresh(spark: SparkSession, lay: Layout, trigger: dict | None = None, grounds: DataFrame | None = None):
-    """The refresh stream over committed raw records."""
+def start_refresh(spark: SparkSession, lay: Layout, trigger: dict | None = None, grounds: DataFrame | None = None,
+                  rule: str = "arrival", process=None):
+    """The refresh stream over committed raw records; ``process`` is done with each batch instead if given."""
+    process = process or partial(process_batch, grounds=grounds, rule=rule)
     src = spark.readStream.schema(record_schema(spark, lay)).parquet(lay.records)
     w = src.writeStream.option("checkpointLocation", lay.checkpoint("refresh")).foreachBatch(
-        lambda df, bid: process_batch(spark, lay, df, bid, grounds))
+        lambda df, bid: process(spark, lay, df, bid))
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def run_once(spark: SparkSession, files: DataFrame, lay: Layout, feeds: bool = False,
-             grounds: DataFrame | None = None) -> None:
+             grounds: DataFrame | None = None, rule: str = "arrival") -> None:
     """Process everything landed so far and stop (``availableNow``), as a scheduled refresh."""
     q = start_ingest(spark, files, lay)
     q.awaitTermination()
-    if not _exists(spark, lay.records):
+    if not exists(spark, lay.records):
         return
-    q = start_refresh(spark, lay, grounds=grounds)
+    q = start_refresh(spark, lay, grounds=grounds, rule=rule)
     q.awaitTermination()
     if feeds:
         for c in CONSUMERS:
@@ -382,10 +465,10 @@ def run_once(spark: SparkSession, files: DataFrame, lay: Layout, feeds: bool = F
 
 
 def run_continuously(spark: SparkSession, files: DataFrame, lay: Layout, every: str = "5 minutes",
-                     grounds: DataFrame | None = None) -> list[StreamingQuery]:
+                     grounds: DataFrame | None = None, rule: str = "arrival") -> list[StreamingQuery]:
     """Start ingest, refresh and the raw feeds on a processing-time trigger; returns the queries in this order."""
     trigger = {"processingTime": every}
-    return [start_ingest(spark, files, lay, trigger), start_refresh(spark, lay, trigger, grounds),
+    return [start_ingest(spark, files, lay, trigger), start_refresh(spark, lay, trigger, grounds, rule),
             *[start_feed(spark, lay, c, trigger) for c in CONSUMERS]]
 
 
@@ -405,11 +488,29 @@ def scorecards(spark: SparkSession, lay: Layout) -> DataFrame:
     balls = table(spark, lay, "delivery_fact").groupBy("match_id").agg(F.count("*").alias("balls"))
     fact = FT.labelled_matches(table(spark, lay, "match_fact").join(balls, "match_id", "left"), dims)
     return fact.select(
-        *MATCH_KEY, "event_date", "team_a", "team_b", "venue", F.coalesce("city", F.lit("NA")).alias("city"),
+        *MATCH_KEY, "event_date", "team_a", "team_b", "venue", "city",
         "venue_country", "capacity", "flood_light", "winner", F.coalesce("balls", F.lit(0)).alias("balls"),
         F.col("total_score_by_team_a").alias("runs_a"), F.col("total_score_by_team_b").alias("runs_b"))
 
 
+def refresh_dashboard(spark: SparkSession, lay: Layout) -> DataFrame:
+    """Write the dashboard's reports, a folder each, from the stored figures of all matches; returns them."""
+    path = lay.batches("dashboard", 0, complete_batches(spark, lay))
+    dashboard(table(spark, lay, "match_figures")).write.partitionBy("report").mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("report", "name", "match_type", "measure", "value")
+
+
+def match_versions(spark: SparkSession, lay: Layout) -> DataFrame:
+    """The version of each match that the warehouse holds, with its balls, runs and wickets."""
+    balls = table(spark, lay, "delivery_fact").groupBy("match_id").agg(F.count("*").alias("balls"))
+    winners = table(spark, lay, "match_detail_clean").select(
+        *DOC_ID, F.when(F.col("winner") != "NA", F.col("winner")).alias("winner"))
+    return table(spark, lay, "match_fact").join(balls, "match_id", "left").join(winners, DOC_ID).select(
+        *MATCH_KEY, "revision", "stg_file_name", "winner", F.coalesce("balls", F.lit(0)).alias("balls"),
+        F.col("total_score_by_team_a").alias("runs_a"), F.col("wicket_lost_by_team_a").alias("wickets_a"),
+        F.col("total_score_by_team_b").alias("runs_b"), F.col("wicket_lost_by_team_b").alias("wickets_b"))
+
+
 def row_counts(spark: SparkSession, lay: Layout) -> DataFrame:
     """(table_name, row_count) of the refreshed warehouse, names as in the batch build."""
     out = raw_table(spark, lay).groupBy().count().select(F.lit("raw").alias("table_name"),

@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import docs as D
+import pytest
 from pyspark.sql import functions as F
 
+from crease import schemas as SC
 from crease.plans import clean as C
 from crease.plans import dimensions as DM
 from crease.plans import facts as FT
+from crease.plans import warehouse as WH
 from crease.plans.documents import resolve_matches, typed_documents, winning_documents
 from crease.sources import records as RC
 
@@ -285,3 +288,70 @@ def test_rejects_are_replaced_and_readable_when_empty(spark, tmp_path):
     single = WH.load_raw(spark, D.landed(spark, [("1.json", D.text(D.match(1)), D.at(1))]), str(tmp_path / "one"))
     WH.quarantine_superseded(spark, single.wh, typed_documents(single.raw()))
     assert single.rejects().count() == 0
+
+
+def test_a_failed_build_leaves_the_release_in_use(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    one = D.landed(spark, [("1.json", D.text(D.match(1)), D.at(1))])
+    wh = WH.star_build(spark, one, root, checked=True)
+    before = sorted(map(tuple, wh.read(spark, "team_dim").collect()))
+
+    def breaks(value: int) -> int:
+        raise RuntimeError("made to fail")
+
+    failing = wh.read(spark, "team_dim").select(F.udf(breaks, "long")("team_id").alias("team_id"), "team_name")
+    with pytest.raises(Exception, match="made to fail"):
+        with wh.build(spark):
+            wh.write(wh.read(spark, "venue_dim").limit(0), "venue_dim")
+            wh.write(failing, "team_dim")
+    for reader in (wh, WH.Warehouse(root)):
+        assert sorted(map(tuple, reader.read(spark, "team_dim").collect())) == before
+        assert reader.read(spark, "venue_dim").count() == 1 and reader.releases(spark) == [1]
+
+
+def test_releases_switch_together_and_back(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    files = [("1.json", D.text(D.match(1)), D.at(1)), ("2.json", D.text(D.match(2, teams=("Alpha XI", "Gamma"))), D.at(2))]
+    WH.star_build(spark, D.landed(spark, files[:1]), root, checked=True)
+    short = D.match(1, revision=2, innings_list=[D.innings("Alpha XI", [[D.ball()]])])
+    wh = WH.star_build(spark, D.landed(spark, [*files, ("3.json", D.text(short), D.at(3))]), root, checked=True)
+    got = {r[0]: tuple(r)[1:] for r in WH.release_changes(spark, wh, 1, 2).collect()}
+    assert got == {"match_fact": (1, 2, 1, 0), "delivery_fact": (3, 4, 3, 2), "team_dim": (2, 3, 1, 0),
+                   "player_dim": (6, 9, 3, 0), "venue_dim": (1, 1, 0, 0), "match_type_dim": (1, 1, 0, 0), "date_dim": (1, 1, 0, 0)}
+    assert wh.go_back(spark, 1) == 3
+    assert wh.read(spark, "match_fact").count() == 1 and wh.read(spark, "match_fact", 2).count() == 2
+
+
+def test_a_build_with_broken_keys_is_not_released(spark):
+    tables = {"team_dim": spark.createDataFrame([(1, "A"), (1, "B")], "team_id long, team_name string")}
+    with pytest.raises(ValueError, match="team_dim"):
+        WH.require_sound_keys({**{t: spark.createDataFrame([], _star_schema(t)) for t in WH.STAR_TABLES[4:]}, **tables})
+
+
+def _star_schema(table):
+    return getattr(SC, table.upper())
+
+
+def test_no_shuffle_carries_documents_or_balls(spark, tmp_path):
+    """With broadcasts switched off, the match fact shuffles no innings, and no join of the delivery fact sees a ball."""
+    files = D.landed(spark, [(f"{i}.json", D.text(D.match(i)), D.at(1)) for i in range(4)])
+    docs = typed_documents(WH.load_raw(spark, files, str(tmp_path / "wh")).raw()).checkpoint()
+    dims = {"team_dim": DM.team_dim(docs), "venue_dim": DM.venue_dim(docs), "match_type_dim": DM.match_type_dim(docs),
+            "date_dim": DM.date_dim(docs), "referee_dim": DM.referee_dim(docs)}
+    dims = {t: df.checkpoint() for t, df in {**dims, "player_dim": DM.player_dim(docs, dims["team_dim"])}.items()}
+    keyed = FT.with_match_ids(docs)
+    assert len({r.match_id for r in keyed.select("match_id").collect()}) == 4
+    spark.conf.set("crease.broadcast.maxRows", "0")
+    try:
+        plans = [build(keyed, dims)._jdf.queryExecution().optimizedPlan() for build in (FT.match_fact, FT.delivery_fact)]
+    finally:
+        spark.conf.unset("crease.broadcast.maxRows")
+    joins = [[node.output().mkString(" ") for node in _nodes(plan) if node.nodeName() == "Join"] for plan in plans]
+    assert len(joins[0]) > 5 and not any("innings#" in columns for columns in joins[0])
+    assert len(joins[1]) > 2 and not any("ball_no#" in columns or "d#" in columns.split("#")[0] for columns in joins[1])
+
+
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))

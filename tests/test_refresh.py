@@ -130,3 +130,50 @@ def test_merging_changes_no_row_and_no_id(spark, monkeypatch, tmp_path):
         single = RF._read_ranges(spark, lay, name, [(i, i + 1) for i in range(5)])
         assert sorted(map(str, RF.table(spark, lay, name).collect())) == sorted(map(str, single.collect()))
     assert _rows(spark, lay, "match_fact", ["match_id", "match_type_number"]) == [(1, 1), (2, 2), (3, 3)]
+
+
+def _apply(spark, lay, numbered_docs, rule="revision"):
+    for number, docs in numbered_docs:
+        files = D.landed(spark, [(f"{name}.json", D.text(doc), D.at(day)) for name, doc, day in docs])
+        RF.process_batch(spark, lay, RC.classified_records(files).select(*RF.RECORD_COLUMNS), number, rule=rule)
+
+
+def test_revisions_replace_earlier_versions_in_any_order(spark, tmp_path):
+    short = [D.innings("Alpha XI", [[D.ball(bat=2)]])]
+    first = ("first", D.match(1), 1)
+    third = ("third", D.match(1, revision=3, winner="Alpha XI", innings_list=short * 2,
+                              players={"Alpha XI": ["A1", "A9"], "Beta Side": ["B1"]}), 3)
+    resent = ("resent", D.match(1, revision=3, winner="Beta Side"), 4)
+    other = ("other", D.match(2), 5)
+    key = ("T20", "male")
+    expected = [(*key, 1, 3, "third.json", "Alpha XI", 2, 4, 0, 0, 0), (*key, 2, 1, "other.json", None, 3, 5, 0, 6, 0)]
+    for place, batches in {"rising": [[first, other], [third, resent]], "falling": [[resent], [third, other, first]]}.items():
+        lay = RF.Layout(str(tmp_path / place))
+        _apply(spark, lay, enumerate(batches))
+        assert sorted(map(tuple, RF.match_versions(spark, lay).collect())) == expected, place
+        assert sorted(r.match_id for r in RF.table(spark, lay, "match_fact").collect()) == [1, 2]
+        assert RF.table(spark, lay, "delivery_clean_tbl").count() == 5
+        # Replaced documents are listed with their lineage, each once.
+        assert _rows(spark, lay, "rejects", ["stg_file_name"]) == [("first.json",), ("resent.json",)]
+    players = _rows(spark, lay, "player_dim", ["team_id", "player_name", "player_id"])
+    # A replayed batch changes nothing.
+    _apply(spark, lay, [(1, batches[1])])
+    assert sorted(map(tuple, RF.match_versions(spark, lay).collect())) == expected
+    assert _rows(spark, lay, "player_dim", ["team_id", "player_name", "player_id"]) == players
+
+
+def test_a_batch_reads_only_the_buckets_of_its_matches(spark, tmp_path):
+    lay = RF.Layout(str(tmp_path))
+    columns = "match_type string, gender string, match_type_number long, revision int, stg_file_name string"
+    for batch in range(4):
+        known = spark.createDataFrame([("T20", "male", 100 * batch + i, 1, f"{batch}.json") for i in range(100)]
+                                      + [("T20", "male", -1, batch, f"{batch}.json")], columns)
+        RF.index_matches(known.select(
+            "*", F.lit(1).alias("stg_file_row_number"), F.lit("x").alias("stg_file_hashkey"), F.current_timestamp().alias("stg_modified_ts"),
+            F.col("match_type_number").alias("match_id"), F.lit(batch).alias("version")), lay, batch, batch + 1)
+    keys = spark.createDataFrame([("T20", "male", -1), ("T20", "male", 250), ("T20", "male", 9999)],
+                                 "match_type string, gender string, match_type_number long")
+    found = RF.known_matches(spark, lay, keys, 4)
+    assert sorted((r.match_type_number, r.revision) for r in found.collect()) == [(-1, 3), (250, 1)]
+    # Three matches: at most three buckets, whatever the number of matches known.
+    assert len({f.split("/range=")[0] for f in found.inputFiles()}) <= 3
