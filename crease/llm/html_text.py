@@ -22,6 +22,8 @@ from crease.llm.arrays import map_texts
 
 SMOOTHING_BLOCKS = 1.5
 REGION_SHARE = 0.8
+# An article beside the main one with less text of its own is a teaser.
+ARTICLE_CHARS = 200
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike "
@@ -31,6 +33,9 @@ SKIPPED = set("script style noscript template head title nav footer aside form b
 # Of these, the ones that may turn out to be a wrapper around the article.
 WRAPPERS = {"nav", "footer", "aside", "form", "button", "dialog", "menu"}
 REGIONS = {"article", "main"}
+# Elements of the text itself, and names that mark some of them as important.
+PARAGRAPHS = set("p li dd dt td th pre blockquote h1 h2 h3 h4 h5 h6".split())
+REMARK = re.compile(r"(?:alerts?|notices?)(?:[-_]\w+)*", re.I)
 # Names, as a whole class, id or role, of elements that hold the content.
 CONTENT = re.compile(r"(?:(?:main|page|post|entry|article|story|site|body)[-_]?)?content|(?:post|entry|article|story)[-_]?body"
                      r"|main|article|post|entry|story", re.I)
@@ -47,9 +52,9 @@ FORM = (r"(?:area|bar|box|block|section|container|wrapper|wrap|inner|list|items?
 FURNITURE = re.compile(rf"(?:{PLACE}[-_]+)*{PART}(?:[-_]+(?:{PART}|{FORM}))*", re.I)
 
 
-def named(attrs: list, names: re.Pattern) -> bool:
-    """Whether a class, the id or the role of an element is one of the names."""
-    return any(names.fullmatch(name) for k, v in attrs if k in ("class", "id", "role") for name in (v or "").split())
+def names_of(attrs: list) -> list[str]:
+    """The classes, the id and the role of an element."""
+    return [name for k, v in attrs if k in ("class", "id", "role") for name in (v or "").split()]
 
 
 class Blocks(HTMLParser):
@@ -71,6 +76,7 @@ class Blocks(HTMLParser):
         self.contents: set[int] = set()
         self.around_main: set[int] = set()
         self.around_article: set[int] = set()
+        self.forms: set[int] = set()
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -88,7 +94,10 @@ class Blocks(HTMLParser):
             return not any(t in REGIONS for t, _ in self.open)
         if tag in REGIONS or tag in ("html", "body"):
             return False
-        return any(k == "hidden" for k, _ in attrs) or named(attrs, FURNITURE)
+        if any(k == "hidden" for k, _ in attrs):
+            return True
+        inside = tag in PARAGRAPHS and any(t in REGIONS for t, _ in self.open)
+        return any(not (inside and REMARK.fullmatch(n)) for n in names_of(attrs) if FURNITURE.fullmatch(n))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += not self.skipping
@@ -108,12 +117,14 @@ class Blocks(HTMLParser):
                 (self.around_main if tag == "main" else self.around_article).update(n for _, n in self.open)
         elif tag in REGIONS:
             self.regions.add(self.number)
-        elif tag not in INLINE and tag not in ("html", "body") and named(attrs, CONTENT):
+        elif tag not in INLINE and tag not in ("html", "body") and any(map(CONTENT.fullmatch, names_of(attrs))):
             self.contents.add(self.number)
         hidden = not self.skipping and self.furniture(tag, attrs)
         self.open.append((tag, self.number))
         if hidden:
             self.skipping = self.number
+            if tag == "form":
+                self.forms.add(self.number)
         self.links += tag == "a"
 
     def leave(self, tag: str, within: set[str] = frozenset()) -> None:
@@ -181,10 +192,12 @@ def page_blocks(html: str) -> Blocks:
     parser = read_blocks(html)
     if parser.around_main:
         parser = read_blocks(html, frozenset(parser.around_main))
-    if parser.around_article and not parser.regions:
-        more = read_blocks(html, parser.spared | parser.around_article)
-        if sum(len(b[0]) for b in more.found) > 2 * sum(len(b[0]) for b in parser.found):
-            return more
+    # Some sites wrap the whole page in a form.
+    for wrappers in (parser.around_article, parser.forms):
+        if wrappers and not parser.regions:
+            more = read_blocks(html, parser.spared | wrappers)
+            if sum(len(b[0]) for b in more.found) > 2 * sum(len(b[0]) for b in parser.found):
+                return more
     return parser
 
 
@@ -211,7 +224,13 @@ def main_text(html: str) -> str:
     content = [e for e in around if e in parser.regions] or [e for e in around if e in parser.contents]
     region = min(content, default=region)
     if region in parser.regions:
-        return "\n\n".join(b[0] for b in found if region in b[3])
+        # Articles beside it belong to the page's text, too, unless they are mere teasers.
+        place, beside = around[:around.index(region)], dict.fromkeys(parser.regions, 0)
+        for text, _, linked, elements in found:
+            if elements[:len(place)] == place and len(elements) > len(place) and elements[len(place)] in beside:
+                beside[elements[len(place)]] += len(text) - linked
+        articles = {region} | {e for e, size in beside.items() if size >= ARTICLE_CHARS}
+        return "\n\n".join(b[0] for b in found if not articles.isdisjoint(b[3]))
     # A link by itself may be a heading; several in a row are a menu.
     runs = [m and (a or b) for a, m, b in zip([False, *menu], menu, [*menu[1:], False])]
     # Titles and leads may stand beside the region, but so may menus.

@@ -77,13 +77,13 @@ def clean_lines(
     Words are runs of anything but space, tab and line ends. Returns per row:
     the id, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``
     (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier
-    one), ``n_repeat_words``, ``n_lost_words`` (in failed lines), ``base_failed``
-    (under 10 words, or over 20 % of them repeated in windows of five), ``kept``
-    and, unless ``with_text`` is false, ``clean_text``. A null text has no words.
+    one), ``n_repeat_words``, ``base_failed`` (under 10 words, or over 20 % of them
+    repeated in windows of five), ``kept``, ``n_lost_words`` (in failed lines) and, unless ``with_text`` is false, ``clean_text``. A null text has no words.
     """
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lost_words"]
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     fields = [StructField(c, LongType()) for c in counts]
-    fields += [StructField("base_failed", BooleanType()), StructField("kept", BooleanType())]
+    fields += [StructField("base_failed", BooleanType()), StructField("kept", BooleanType()),
+               StructField("n_lost_words", LongType())]
     if with_text:
         fields.append(StructField("clean_text", StringType()))
 
@@ -102,7 +102,7 @@ def clean_lines(
         n, repeated = len(words), repeated_words(words)
         failed = n < LEAST_WORDS or 100 * repeated > MOST_REPEATED_PERCENT * n
         kept = not failed and lost <= MOST_LOST_SHARE * n
-        out = (n, sum(map(len, words)), sum(map(text.count, SYMBOLS)), duplicates, repeated, lost, failed, kept)
+        out = (n, sum(map(len, words)), sum(map(text.count, SYMBOLS)), duplicates, repeated, failed, kept, lost)
         return (*out, "\n".join(left)) if with_text else out
 
     def start():

@@ -17,6 +17,8 @@ from crease.operators.joins import broadcast_if_small
 
 BLOCK_TOKENS = 1_000_000
 ENTROPY = 0.95
+# How often a source may be repeated for each time that the least repeated one is read.
+MOST_REPEATS = 4.0
 # Exponents tried in one pass over the sources, and passes.
 SECTIONS, PASSES = 16, 6
 
@@ -133,6 +135,7 @@ def mix(
 
 
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every use of every document in a mixture of 95 % of the most possible entropy."""
+    """Every use of every document in a mixture of 95 % of the most possible entropy, or what comes nearest in four repeats."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return mix(docs.select("doc_id", "source", estimated_tokens(F.col("text")).alias("size")), tokens=F.col("size")).drop("size")
+    return mix(docs.select("doc_id", "source", estimated_tokens(F.col("text")).alias("size")), tokens=F.col("size"),
+               max_repeats=MOST_REPEATS).drop("size")

@@ -19,22 +19,26 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
 from crease.config import checkpoint_root
-from crease.llm.arrays import map_texts
+from crease.llm.arrays import map_texts, sorted_groups
 from crease.llm.components import connected_components
+from crease.llm.pairs import compare_blocks
+from crease.llm.skew import join_hot
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.995
 MOST_HASHES = 256
-# Shingles of a block of texts that one task compares with another block.
+# Shingles and texts of a block that one task compares with another block, and texts compared at once.
 BLOCK_SHINGLES = 1_000_000
+BLOCK_TEXTS = 8192
+STRIP_TEXTS = 1024
 CACHED_WORDS = 1_000_000
 WORD = re.compile(r"\w+")
 
@@ -139,57 +143,27 @@ def similar(sets: list[np.ndarray], others: list[np.ndarray], threshold: float)
         has = np.zeros((len(both), width), np.float32)
         has[owners[a:b], codes[a:b] - first] = 1
         common += has[: len(sets)] @ has[split:].T
+    sizes = sizes.astype(np.float32)
     left, right = sizes[: len(sets), None], sizes[None, split:]
     return common >= threshold * (left + right - common) - 1e-3
 
 
 def _verified(threshold: float, words: int):
-    """Compare the texts of each block pair; rows are sorted by it."""
-
-    def finish(key: tuple, rows: list[tuple]) -> pd.DataFrame:
-        _, left, right = key
-        mine = [r for r in rows if r[0] == left]
-        other = mine if left == right else [r for r in rows if r[0] == right]
-        if not mine or not other:
-            return pd.DataFrame({"doc": [], "links": [], "peer": []}).astype("int64")
-        a, b = [r[3] for r in mine], [r[3] for r in other]
-        linked = similar(a, a if other is mine else b, threshold)
-        if other is mine:
-            np.fill_diagonal(linked, False)
-        ids, peers = np.array([r[1] for r in mine]), np.array([r[1] for r in other])
-        copies, peer_copies = np.array([r[2] for r in mine]), np.array([r[2] for r in other])
-        # A spanning forest of the links, as one peer for each text.
-        names, parent = np.concatenate([ids, peers]), list(range(len(ids) + len(peers)))
-        if other is mine:
-            parent[len(ids):] = range(len(ids))
-
-        def root(x: int) -> int:
-            while parent[x] != x:
-                parent[x] = parent[parent[x]]
-                x = parent[x]
-            return x
-
-        for i in range(len(ids)):
-            for j in np.flatnonzero(linked[i]).tolist():
-                x, y = root(i), root(len(ids) + j)
-                if x != y:
-                    parent[max(x, y)] = min(x, y)
-        out = [(ids, linked @ peer_copies, [names[root(i)] for i in range(len(ids))])]
-        if other is not mine:
-            out.append((peers, linked.T @ copies, [names[root(len(ids) + j)] for j in range(len(peers))]))
-        return pd.concat(pd.DataFrame({"doc": d, "links": n, "peer": p}) for d, n, p in out)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles, key, rows = Shingles(words), None, []
-        for batch in batches:
-            for *now, block, doc, copies, text in batch.itertuples(index=False, name=None):
-                if tuple(now) != key:
-                    if rows:
-                        yield finish(key, rows)
-                    key, rows = tuple(now), []
-                rows.append((block, doc, copies, shingles.of(text)))
-        if rows:
-            yield finish(key, rows)
+    """Links between the texts of each pair of blocks: how many each has, and one text it is joined to."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingles = Shingles(words)
+        for (_, low, high), rows in sorted_groups(batches, 3):
+            sets = [shingles.of(text) for column in rows["text"].chunks for text in column.to_pylist()]
+
+            def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+                mine = [sets[i] for i in left]
+                return similar(mine, mine if right is left else [sets[i] for i in right], threshold)
+
+            groups, links = compare_blocks(rows["block"].to_numpy(), low, high, rows["copies"].to_numpy().astype(float),
+                                           linked, STRIP_TEXTS)
+            docs = rows["doc"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(links), pa.array(docs[groups])], ["doc", "links", "peer"])
 
     return run
 
@@ -230,20 +204,22 @@ def near_duplicates(
     # Representatives that agree in a band: an edge from each to the least of them.
     reps = signed.join(classes, (signed.set_hash == classes.set_hash) & (signed.doc == classes.rep), "left_semi")
     met = reps.select("doc", F.explode("bands").alias("band"))
+    least = met.groupBy("band").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1")
     edges = (
-        met.withColumn("least", F.min("doc").over(Window.partitionBy("band")))
+        join_hot(met, least, "band", "n", "doc")
         .where("least < doc")
         .select(F.col("doc").alias("a"), F.col("least").alias("b"))
     )
     near = connected_components(edges)
 
-    # Neighbourhoods, in blocks of about BLOCK_SHINGLES; each pair of blocks is one unit of work.
+    # Neighbourhoods, in blocks of about BLOCK_SHINGLES or BLOCK_TEXTS; each pair of blocks is one unit of work.
     sized = near.join(signed.dropDuplicates(["doc"]).select("doc", "n_shingles"), near.node == F.col("doc"))
     blocks = sized.groupBy("component").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks")
+        F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_TEXTS)).cast("int").alias("n_blocks"),
+        F.count("*").alias("texts"),
     )
     members = (
-        near.join(blocks, "component")
+        join_hot(near, blocks, "component", "texts", "node")
         .join(classes.select(F.col("rep").alias("node"), "copies"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
     )
@@ -260,7 +236,7 @@ def near_duplicates(
     links = (
         work.repartition(*key)
         .sortWithinPartitions(*key, "doc")
-        .mapInPandas(_verified(threshold, words), "doc long, links long, peer long")
+        .mapInArrow(_verified(threshold, words), "doc long, links long, peer long")
         .checkpoint()
     )
     groups = connected_components(links.select(F.col("doc").alias("a"), F.col("peer").alias("b")))
@@ -269,16 +245,15 @@ def near_duplicates(
         classes.join(groups, classes.rep == groups.node, "left")
         .join(counted, classes.rep == counted.doc, "left")
         .select(
-            "set_hash", "rep", F.coalesce("component", "rep").alias("class_id"),
+            "set_hash", "copies", "rep", F.coalesce("component", "rep").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
     )
-    return signed.join(found, "set_hash", "left").select(
-        F.col("doc").alias(id_col),
-        F.coalesce("class_id", "doc").alias("class_id"),
-        F.coalesce("rep", "doc").alias("same_words_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    columns = [F.col("doc").alias(id_col), "class_id", F.col("rep").alias("same_words_id"), "n_links"]
+    wordless = signed.where("set_hash is null").select(
+        "doc", F.col("doc").alias("class_id"), F.col("doc").alias("rep"), F.lit(0).cast("long").alias("n_links"))
+    return join_hot(signed.select("doc", "set_hash"), found, "set_hash", "copies", "doc").select(*columns).unionByName(
+        wordless.select(*columns))
 
 
 def linked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from crease.config import checkpoint_root
 from crease.llm.arrays import finite_vectors, sorted_groups
 from crease.llm.components import connected_components
+from crease.llm.pairs import compare_blocks
 from crease.llm.skew import in_blocks, join_hot
 
 THRESHOLD = 0.93
@@ -125,54 +126,16 @@ def possible_links(left: np.ndarray, right: np.ndarray, threshold: float) -> np.
     return short * short <= DEVIATIONS**2 * (variance(left)[:, None] + variance(right)[None])
 
 
-class Groups:
-    """Linked items, each group named by its least item."""
-
-    def __init__(self, size: int):
-        self.of = np.arange(size)
-
-    def link(self, item: int, others: np.ndarray) -> None:
-        met = self.of[others]
-        least = min(met.min(), self.of[item])
-        if met.max() > least or self.of[item] > least:
-            self.of[np.isin(self.of, np.append(np.unique(met), self.of[item]))] = least
-
-
-def compare_blocks(rows: pa.Table, prepare, linked, copies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Compare all pairs of a block, or of two blocks; returns the group of each row and its links.
-
-    ``rows`` holds columns low, high and block. ``prepare(i)`` gives the rows numbered ``i`` in the form that
-    ``linked(left, right)`` takes, which tells the links as a boolean matrix.
-    """
-    blocks = rows["block"].to_numpy()
-    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
-    mine = np.flatnonzero(blocks == low)
-    other = mine if low == high else np.flatnonzero(blocks == high)
-    groups, links = Groups(len(blocks)), np.zeros(len(blocks))
-    right = prepare(other)
-    for at in range(0, len(mine), STRIP):
-        strip = mine[at:at + STRIP]
-        found = linked(prepare(strip), right)
-        if low == high:
-            found[np.arange(len(strip)), np.arange(at, at + len(strip))] = False
-        links[strip] += found @ copies[other]
-        if low != high:
-            links[other] += copies[strip] @ found
-        for i in np.flatnonzero(found.any(1)).tolist():
-            groups.link(strip[i], other[found[i]])
-    return groups.of, links.astype(np.int64)
-
-
 def _candidates(threshold: float):
     """Edges between the vectors of a cell that may be near copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, size, *_), rows in sorted_groups(batches, 5):
+        for (_, size, _, low, high), rows in sorted_groups(batches, 5):
             if rows.num_rows == 1:
                 continue
             codes = decode(rows["code"].to_pylist(), size)
-            groups, _ = compare_blocks(rows, lambda i: codes[:, i], lambda a, b: possible_links(a, b, threshold),
-                                       np.ones(rows.num_rows))
+            groups, _ = compare_blocks(rows["block"].to_numpy(), low, high, np.ones(rows.num_rows),
+                                       lambda i, j: possible_links(codes[:, i], codes[:, j], threshold))
             nodes, joined = rows["node"].to_numpy(), np.flatnonzero(groups != np.arange(len(groups)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(nodes[groups[joined]])], ["a", "b"])
 
@@ -183,11 +146,11 @@ def _verified(threshold: float):
     """Links between the vectors of a group by their cosine: how many each has, and one vector it is joined to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in sorted_groups(batches, 3):
+        for (_, low, high), rows in sorted_groups(batches, 3):
             vectors = next(vectors for _, vectors in finite_vectors(rows["vector"].combine_chunks()))
             vectors = _unit(vectors)
-            groups, links = compare_blocks(rows, lambda i: vectors[i], lambda a, b: a @ b.T >= threshold,
-                                           rows["copies"].to_numpy().astype(float))
+            groups, links = compare_blocks(rows["block"].to_numpy(), low, high, rows["copies"].to_numpy().astype(float),
+                                           lambda i, j: vectors[i] @ vectors[j].T >= threshold)
             nodes = rows["node"].to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes), pa.array(links), pa.array(nodes[groups])], ["node", "links", "peer"])

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease.llm import (
-    components, fingerprints, html_text, language, licenses, line_rules, mixing, near_duplicates, packing, quality, sharding,
+    components, fingerprints, html_text, language, licenses, line_rules, mixing, near_duplicates, packing, quality, sharding, skew,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -338,3 +338,39 @@ def test_pipeline_stages_keep_the_columns(spark, table):
     for name, stage in pipeline.STAGES:
         columns, docs = docs.columns, stage(spark, docs, os.path.dirname(path)).checkpoint()
         assert docs.count() > 0 and (name == "best-fit packing" or docs.columns == columns)
+
+
+def test_pages_wrapped_in_a_form_and_articles_side_by_side():
+    other = "Other text. " * 30
+    assert html_text.main_text(f"<form id=all><div><p>{LONG}</p><p>{LONG}</p></div><select><option>x</select></form>") == f"{LONG}\n\n{LONG}"
+    for first, second in ((LONG * 9, other), (other, LONG * 9)):
+        page = f"<body><nav>Menu</nav><article><p>{first}</p></article><article><h2>B</h2><p>{second}</p></article></body>"
+        assert html_text.main_text(page).split("\n\n") == [first.strip(), "B", second.strip()]
+    marked = f'<article><p class="alert alert-info">Mind the gap.</p><p>{LONG}</p><p class="ad">Buy this.</p></article>'
+    assert html_text.main_text(marked) == f"Mind the gap.\n\n{LONG}"
+
+
+def test_large_groups_of_short_near_copies_are_compared_in_blocks(spark, monkeypatch):
+    """Every pair of a group meets once, however its texts are dealt into blocks and strips."""
+    numbers = random.Random(9)
+    base = prose(numbers, words=60).split()
+    texts = [" ".join([*base[:i % 9], str(i), *base[i % 9:]][3:]) for i in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts + texts[:20])), "doc_id long, text string")
+    whole = sorted(map(tuple, near_duplicates.near_duplicates(docs).collect()))
+    assert max(r[3] for r in whole) > 20
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 40)
+    monkeypatch.setattr(near_duplicates, "STRIP_TEXTS", 7)
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
+    assert sorted(map(tuple, near_duplicates.near_duplicates(docs).collect())) == whole
+
+
+def test_pipeline_keeps_different_documents_without_an_id_of_their_own(spark):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    numbers = random.Random(10)
+    first, second, third, fourth = (prose(numbers) for _ in range(4))
+    rows = [(1, first), (1, second), (None, third), (None, fourth), (None, fourth), (2, first), (3, first), (3, first)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text for r in kept) == sorted([first, second, third, fourth])
+    assert {r.doc_id for r in kept if r.text == first} == {2}
