@@ -224,8 +224,8 @@ def near_duplicates(
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
     )
     work = (
-        docs.dropDuplicates(["doc"])
-        .join(members, docs.doc == members.node)
+        docs.join(members, docs.doc == members.node)
+        .dropDuplicates(["doc"])
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .select(
             "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),

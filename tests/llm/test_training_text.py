@@ -373,4 +373,4 @@ def test_pipeline_keeps_different_documents_without_an_id_of_their_own(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = pipeline.one_of_each_group(spark, docs, "").collect()
     assert sorted(r.text for r in kept) == sorted([first, second, third, fourth])
-    assert {r.doc_id for r in kept if r.text == first} == {2}
+    assert {r.doc_id for r in kept if r.text == first} == {1}
