@@ -18,8 +18,6 @@ from crease.llm import language, mixing, near_duplicates, packing, quality
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # How often the most repeated source may be read while each document is read at least once.
 MOST_REPEATS = 1.5
-# Keys of documents whose id doesn't tell them apart start here.
-OWN_KEYS = 1 << 61
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,18 +41,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies.
 
-    Documents without an id, or with one that others have too, are told apart by
-    a hash of the whole row; it is greater than any usual id, so they come last.
+    Documents are told apart by a hash of the whole row, since some may have no
+    id, or one that others have too. Equal rows count once.
     """
-    shared = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(
-        F.col("doc_id").alias("_shared"))
-    row_hash = F.xxhash64(*docs.columns).bitwiseAND(F.lit(OWN_KEYS - 1)) + F.lit(OWN_KEYS)
-    keyed = docs.join(shared, F.col("doc_id") == F.col("_shared"), "left").withColumn(
-        "_key", F.when(F.col("doc_id").isNull() | F.col("_shared").isNotNull(), row_hash).otherwise(F.col("doc_id"))
-    ).drop("_shared")
+    keyed = docs.withColumn("_key", F.xxhash64(*docs.columns))
     groups = near_duplicates.near_duplicates(keyed, id_col="_key")
-    first = groups.where(F.col("_key") == F.col("class_id")).select("_key")
-    return keyed.dropDuplicates(["_key"]).join(first.distinct(), "_key", "left_semi").select(*docs.columns)
+    ids = keyed.groupBy("_key").agg(F.min("doc_id").alias("least_id"))
+    order = F.struct(F.col("least_id").isNull(), "least_id", "_key")
+    kept = groups.join(ids, "_key").groupBy("class_id").agg(F.min_by("_key", order).alias("_key")).select("_key")
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
