@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease import schemas as SC
+from crease.plans import chases as CH
 from crease.plans import clean as C
 from crease.plans import dimensions as DM
 from crease.plans import facts as FT
@@ -355,3 +356,28 @@ def _nodes(plan):
     yield plan
     for i in range(plan.children().size()):
         yield from _nodes(plan.children().apply(i))
+
+
+def test_an_over_without_deliveries_loses_no_chase(spark):
+    chase = D.innings("Beta Side", [[D.ball("B1", "A1", "B2", bat=6), D.ball("B1", "A1", "B2")]])
+    chase["overs"].append({"over": 1})
+    chase["target"] = {"overs": 20, "runs": 6}
+    doc = D.match(1, winner="Beta Side", innings_list=[D.innings("Alpha XI", [[D.ball(bat=5)]]), chase])
+    docs = _raw_docs(D.landed(spark, [("1.json", D.text(doc), D.at(1))]))
+    assert [r.runs_needed for r in CH.chase_balls(docs).orderBy("ball_no").collect()] == [6, 0]
+
+
+def test_a_match_without_a_venue_keeps_its_city(spark):
+    wicket = {"player_out": "A1", "kind": "caught", "fielders": [{"name": "B2"}]}
+    doc = D.match(1, venue=None, innings_list=[D.innings("Alpha XI", [[D.ball(wickets=[wicket])]])])
+    docs = _raw_docs(D.landed(spark, [("1.json", D.text(doc), D.at(1))]))
+    teams = DM.team_dim(docs)
+    dims = {"team_dim": teams, "player_dim": DM.player_dim(docs, teams), "venue_dim": DM.venue_dim(docs), "referee_dim": DM.referee_dim(docs),
+            "match_type_dim": DM.match_type_dim(docs), "date_dim": DM.date_dim(docs)}
+    keyed = FT.with_match_ids(docs)
+    card = FT.match_scorecard(FT.match_fact(keyed, dims, keep_key=True), dims).first()
+    assert (card.venue, card.city) == (None, "Northtown")
+    ball, names = FT.delivery_fact(keyed, dims).first(), {r.player_id: r.player_name for r in dims["player_dim"].collect()}
+    assert [names[i] for i in (ball.batter_id, ball.non_striker_id, ball.bowler_id)] == ["A1", "A2", "B1"]
+    assert C.delivery_detail(docs).schema["wickets"].dataType.simpleString() == (
+        "array<struct<player_out:string,kind:string,fielders:array<struct<name:string>>>>")
