@@ -24,6 +24,7 @@ from crease.plans import dimensions as DM
 from crease.plans import facts as FT
 from crease.plans import history as HI
 from crease.plans import people as PE
+from crease.plans import ratings as RT
 from crease.plans import reports as R
 from crease.plans import revisions as RV
 from crease.plans import warehouse as WH
@@ -509,6 +510,10 @@ def player_match_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PE.player_match_card(backlog_documents(spark, tables_dir))
 
 
+def player_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RT.player_ratings(backlog_documents(spark, tables_dir))
+
+
 def match_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the history of every match in all landed files to a fresh warehouse, and returns it as written."""
     tune_session(spark)
