@@ -1,15 +1,17 @@
 """Score the quality of documents with naive Bayes support vectors.
 
-A text's features are the n-grams of its word shapes: case, last character, and
-whether a word repeats the one before. Each feature that occurs is scaled by how
-much more often one class has it (the log-count ratio of naive Bayes), and a
-linear support vector machine is fitted to that by dual coordinate descent.
-Shapes carry over to words and languages that no labelled document has.
+A text's features are of two kinds: the n-grams of its words, and those of its word
+shapes: case, last character, and whether a word repeats the one before. Each
+feature that occurs is scaled by how much more often one class has it (the
+log-count ratio of naive Bayes), and a linear support vector machine is fitted to
+that by dual coordinate descent. Words tell what a text says; shapes carry over to words
+and languages that no labelled document has.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +30,12 @@ WORDS_IN_GRAM = 3
 CACHED_WORDS = 1_000_000
 ENDS = ".,;:!?*$%&#|<>()[]{}\"'-_=+~/\\@"
 WORD = re.compile(r"\S+")
+# Features from here on are hashed words and pairs of words; those below are shapes.
+FIRST_WORD = 1 << 62
 
 
-class ShapeGrams:
-    """Sets of n-grams of word shapes, as numbers."""
+class TextGrams:
+    """Sets of n-grams of words and word shapes, as numbers."""
 
     def __init__(self):
         self.known: dict[str, int] = {}
@@ -47,12 +51,12 @@ class ShapeGrams:
         return 8 * (ENDS.find(word[-1]) + 1) + case
 
     def of(self, text: str) -> np.ndarray:
-        """Distinct n-grams of one to three words; a text without words has none."""
+        """Distinct n-grams of one to three shapes and one to two words, in rising order; a text without words has none."""
         words, known = WORD.findall(text), self.known
         if len(known) > CACHED_WORDS:
             known.clear()
         for w in set(words).difference(known):
-            known[w] = len(known) << 10 | self._shape(w)
+            known[w] = zlib.crc32(w.strip(ENDS).lower().encode("utf-8", "surrogatepass")) << 10 | self._shape(w)
         codes = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
         shapes = (codes & 1023) + 1
         shapes[1:] += 1024 * (codes[1:] == codes[:-1])
@@ -60,7 +64,15 @@ class ShapeGrams:
         for _ in range(1, WORDS_IN_GRAM):
             last = grams[-1]
             grams.append(last[:-1] << 12 | shapes[len(shapes) - len(last) + 1:])
-        return np.unique(np.concatenate(grams))
+        spelled = codes >> 10
+        pairs = (spelled[:-1] * 0x5BD1E995 + spelled[1:]) & (FIRST_WORD - 1)
+        return np.unique(np.concatenate([*grams, spelled | FIRST_WORD, pairs | FIRST_WORD]))
+
+
+def _shares(grams: np.ndarray) -> np.ndarray:
+    """What each feature of a text counts, so that neither long texts nor one kind of feature outweigh the rest."""
+    shapes = int(np.searchsorted(grams, FIRST_WORD))
+    return np.repeat(1 / np.sqrt(np.maximum(1, [shapes, len(grams) - shapes])), [shapes, len(grams) - shapes])
 
 
 @dataclass
@@ -75,8 +87,7 @@ class QualityModel:
 
     def margin(self, grams: np.ndarray) -> float:
         at = np.minimum(np.searchsorted(self.features, grams), len(self.features) - 1)
-        found = at[self.features[at] == grams]
-        return float(self.weights[found].sum() / np.sqrt(max(1, len(found)))) + self.bias
+        return float(self.weights[at] @ np.where(self.features[at] == grams, _shares(grams), 0.0)) + self.bias
 
     def score(self, grams: np.ndarray) -> float:
         return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(grams) + self.shift, -30, 30))))
@@ -94,10 +105,11 @@ def fit(grams: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs:
         return QualityModel(np.zeros(1, np.int64), np.zeros(1), 0.0, 0.0, float(np.log(prior / (1 - prior))))
     features, uses = np.unique(np.concatenate(grams), return_counts=True)
     features = features[uses > 1] if (uses > 1).any() else features
-    rows = []
+    rows, shares = [], []
     for g in grams:
         at = np.minimum(np.searchsorted(features, g), len(features) - 1)
         rows.append(at[features[at] == g])
+        shares.append(_shares(g)[features[at] == g])
     numbers = np.random.default_rng(seed)
     order = numbers.permutation(len(rows))
     kept = order[: max(1, len(order) // 5)]
@@ -110,7 +122,7 @@ def fit(grams: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs:
 
     # Hinge loss in the dual: one multiplier a document, between 0 and its cost.
     y = 2.0 * labels - 1
-    values = [ratio[r] / np.sqrt(max(1, len(r))) for r in rows]
+    values = [ratio[r] * s for r, s in zip(rows, shares)]
     square = np.array([v @ v + 1 for v in values])
     most = cost * len(fitted) / (2 * np.maximum(1, np.bincount(labels[fitted], minlength=2)))[labels]
     weights, bias, dual = np.zeros(len(features)), 0.0, np.zeros(len(rows))
@@ -158,20 +170,21 @@ def train(
     texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(label_col, text_col)
 
     def start():
-        shapes = ShapeGrams()
-        return lambda columns: (range(len(columns[0])), [[shapes.of(t or "").tolist() for t in columns[0]]])
+        grams = TextGrams()
+        return lambda columns: (range(len(columns[0])), [[grams.of(t or "") for t in columns[0]]])
 
-    rows = map_texts(texts, [label_col, text_col], [StructField("grams", ArrayType(LongType()))], start).collect()
-    rows.sort(key=lambda r: (r[0], r[1]))
-    return fit([np.array(r[1], np.int64) for r in rows], np.array([r[0] for r in rows], np.int64))
+    found = map_texts(texts, [label_col, text_col], [StructField("grams", ArrayType(LongType()))], start).toArrow()
+    rows = [(label.as_py(), g.values.to_numpy()) for label, g in zip(*found.columns)]
+    rows.sort(key=lambda r: (r[0], r[1].tobytes()))
+    return fit([g for _, g in rows], np.array([label for label, _ in rows], np.int64))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``score`` of every document: 0 to 1, higher for better; null and empty texts get the score of no features."""
 
     def start():
-        shapes = ShapeGrams()
-        return lambda columns: (range(len(columns[0])), [[model.score(shapes.of(t or "")) for t in columns[0]]])
+        grams = TextGrams()
+        return lambda columns: (range(len(columns[0])), [[model.score(grams.of(t or "")) for t in columns[0]]])
 
     return map_texts(docs, [id_col, text_col], [StructField("score", DoubleType())], start)
 

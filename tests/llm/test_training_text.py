@@ -328,6 +328,19 @@ def test_quality(spark, docs, empty):
     assert nothing.score(np.empty(0, np.int64)) == pytest.approx(0.5)
 
 
+def test_quality_reads_what_a_text_says(spark):
+    """Invented adverts and plain sentences, alike in case and punctuation."""
+    numbers = random.Random(9)
+    parts = [("Buy Order Get Claim", "cheap free discount exclusive", "pills watches loans prizes", "online today now here"),
+             ("Watch See Cross Follow", "small wide quiet northern", "river valley forest harbour", "south slowly again below")]
+    texts = [(i, " ".join(" ".join(numbers.choice(p.split()) for p in parts[i % 2]) + "." for _ in range(5)), i % 2)
+             for i in range(200)]
+    known = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = quality.train(known.where("doc_id < 150"), known.select("doc_id", "quality"))
+    for r in quality.score_quality(known.where("doc_id >= 150"), model).collect():
+        assert (r.score >= 0.7) == bool(r.doc_id % 2)
+
+
 @pytest.mark.parametrize("table", ["sf0.001", "odd"])
 def test_pipeline_stages_keep_the_columns(spark, table):
     pipeline = pytest.importorskip("corpus_pipeline")
