@@ -213,16 +213,22 @@ def match_officials(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def single_match_deliveries(spark: SparkSession, tables_dir: str, match_type: str | None = None,
-                            gender: str | None = None, match_type_number: int | None = None) -> DataFrame:
-    """Deliveries of one match; without parameters, the first match of the backlog by key."""
-    docs = backlog_documents(spark, tables_dir)
+                            gender: str | None = None, match_type_number: int | None = None,
+                            warehouse: str | None = None) -> DataFrame:
+    """Deliveries of one match; without a key, of the first match by key.
+
+    They are read from the warehouse in the folder ``warehouse``, or else from the backlog's.
+    """
+    tune_session(spark)
+    wh = WH.Warehouse(warehouse) if warehouse else backlog_star(spark, tables_dir)
+    deliveries = wh.read(spark, "delivery_clean_tbl")
     if match_type is None:
-        first = docs.where("match_type is not null and gender is not null and match_type_number is not null") \
-            .select("match_type", "gender", "match_type_number").orderBy("match_type", "gender", "match_type_number").first()
+        keys = wh.read(spark, "match_detail_clean").select(*SC.MATCH_KEY).dropna()
+        first = keys.orderBy(*SC.MATCH_KEY).first()
         if first is None:
-            return C.single_match_deliveries(docs, "", "", -1)
+            return C.single_match_deliveries(deliveries, "", "", -1)
         match_type, gender, match_type_number = first
-    return C.single_match_deliveries(docs, match_type, gender, match_type_number)
+    return C.single_match_deliveries(deliveries, match_type, gender, match_type_number)
 
 
 def wicket_events(spark: SparkSession, tables_dir: str) -> DataFrame:

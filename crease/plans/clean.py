@@ -287,15 +287,26 @@ def side_totals(docs: DataFrame) -> DataFrame:
     )
 
 
-def single_match_deliveries(docs: DataFrame, match_type: str, gender: str, match_type_number: int) -> DataFrame:
+def in_match_order(docs: DataFrame) -> DataFrame:
+    """What deliveries need of the documents, dealt out in ranges of the match key.
+
+    Files written from it each hold few matches next to each other, so a reader
+    of one match can tell by their statistics which to skip. Documents without a
+    key are dealt out by their file.
+    """
+    order = [*MATCH_KEY, "stg_file_name", "stg_file_row_number"]
+    needed = docs.select(*MATCH_KEY, F.struct("info.teams").alias("info"), "innings", *LINEAGE_COLUMNS)
+    return needed.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def single_match_deliveries(deliveries: DataFrame, match_type: str, gender: str, match_type_number: int) -> DataFrame:
     """The clean deliveries of one match, in bowling order."""
-    one = docs.where(
+    one = deliveries.where(
         (F.col("match_type") == match_type) & (F.col("gender") == gender)
         & (F.col("match_type_number") == F.lit(match_type_number).cast("long"))
     )
     return (
-        delivery_detail(one)
-        .select("innings_no", "over", "ball_no", "country", "batter", "bowler", "non_striker", "runs", "total")
+        one.select("innings_no", "over", "ball_no", "country", "batter", "bowler", "non_striker", "runs", "total")
         .orderBy("innings_no", "over", "ball_no")
     )
 

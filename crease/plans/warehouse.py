@@ -8,7 +8,7 @@ Layout under one root folder::
     clean/match_documents      the typed document of each match that counts
     clean/match_detail_clean   clean header   (one row per winning document)
     clean/player_clean_tbl     clean roster   (one row per squad entry)
-    clean/delivery_clean_tbl   clean balls    (one row per ball)
+    clean/delivery_clean_tbl   clean balls    (one row per ball, in ranges of the match key)
     consumption/<dimension>    six dimensions
     consumption/match_fact, consumption/delivery_fact
     reports/<report>           the dashboard's reports
@@ -237,7 +237,7 @@ def build_clean(spark: SparkSession, raw: RawLoad, wh: Warehouse, rule: str = "r
     docs = winner_documents(spark, raw.raw(), wh, rule)
     wh.write(C.match_header(docs), "match_detail_clean")
     wh.write(C.player_roster(docs), "player_clean_tbl")
-    wh.write(C.delivery_detail(docs, lineage=True), "delivery_clean_tbl")
+    wh.write(C.delivery_detail(C.in_match_order(docs), lineage=True), "delivery_clean_tbl")
     # Declared key columns must be filled; the counts are kept beside the tables.
     clean = {t: wh.read(spark, t) for t in CLEAN_TABLES}
     keys = {t: cols for t, cols in NOT_NULL.items() if t in clean}
