@@ -266,9 +266,14 @@ def test_odd_pages(spark):
     assert len(got) == 6 and all(r.n_chars == len(r.text) for r in got)
 
 
-def test_licences(docs, empty):
+@pytest.fixture(scope="module")
+def licence_model():
     numbers = random.Random(6)
-    model = licenses.fit([prose(numbers, words=12) for _ in range(300)])
+    return licenses.fit([prose(numbers, words=12) for _ in range(300)])
+
+
+def test_licences(docs, empty, licence_model):
+    numbers, model = random.Random(7), licence_model
     for family, notices in licenses.NOTICES.items():
         for notice in notices:
             assert model.scan(notice)[0] == family
@@ -280,6 +285,37 @@ def test_licences(docs, empty):
     assert licenses.sample_paragraphs(empty) == [] and licenses.fit([]).scan("Licensed under CC BY 4.0.")[0] == "CC-BY"
 
 
+@pytest.mark.parametrize("text, family", [
+    ("SPDX-License-Identifier: GPL-2.0-only", "GPL"),
+    ("SPDX-License-Identifier: BSD-2-Clause", "BSD"),
+    ("SPDX-License-Identifier: CC-BY-4.0", "CC-BY"),
+    ("SPDX-License-Identifier: EPL-2.0", "other"),
+    ("Licensed under the Eclipse Public License, version 2.0.", "other"),
+    ("Licensed under the Apache License, Version 1.1.", "other"),
+    ("You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+     "the Free Software Foundation, either version 3 of the License, or any later version.", "AGPL"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+     "CC-BY-NC-SA"),
+    ("Available under CC BY-NC-SA 4.0, licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA"),
+    ("She was licensed under the new law to drive.", None),
+    ("Permission was granted to the company to use the software in the new building.", None),
+    ("The conditions of the contract are met by the copyright holder.", None),
+])
+def test_licences_of_the_same_makers_and_outside_the_list(licence_model, text, family):
+    """Neither family names nor other licences are mixed up, and prose in similar words is none."""
+    seen = licence_model.scan(text)
+    assert (seen and seen[0]) == family
+    assert [n[1] for n in licence_model.scan_text(f"A line before.\n\n{text}\n\nAnother.")] == [family] * bool(family)
+
+
+def test_other_licences_stand_only_alone(spark, licence_model):
+    other = "Licensed under the Eclipse Public License, version 2.0."
+    rows = [(1, other), (2, f"{other}\n\nLicensed under the MIT License."), (3, None), (4, "")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), licence_model)
+    got = {r.doc_id: (r.licenses, [n.license for n in r.notices]) for r in found.collect()}
+    assert got == {1: (["other"], ["other"]), 2: (["MIT"], ["other", "MIT"]), 3: ([], []), 4: ([], [])}
+
+
 WRAPPED = {
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
@@ -298,9 +334,8 @@ WRAPPED = {
 
 @pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", "dnl "])
 @pytest.mark.parametrize("width", [50, 78])
-def test_wrapped_licences(mark, width):
-    numbers = random.Random(6)
-    model = licenses.fit([prose(numbers, words=12) for _ in range(300)])
+def test_wrapped_licences(licence_model, mark, width):
+    model = licence_model
     lines = {f: [mark + line for line in textwrap.wrap(t, width)] for f, t in WRAPPED.items()}
     for family, own in lines.items():
         text = "\n".join([f"{mark}Copyright (c) 2020 The Authors", mark, *own, mark, "import os"])
