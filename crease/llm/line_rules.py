@@ -26,11 +26,17 @@ SYMBOLS = "#*$%&|<>"
 SEPARATORS = {"|", "||", "/", "»", "›", "·", "•", ">", ">>", "::", "-", "–"}
 # A word that ends in two or more of these, or three of any kind, was not written as prose.
 JUNK_END = re.compile(r"[#*$%&|<>~^=+_]{2,}$|[!?]{2,}$")
-# Phrases of page furniture, in lower case.
+# Phrases of page furniture in English, French, German and Spanish, in lower case.
 BOILERPLATE = re.compile(
     r"all rights reserved|terms (?:of (?:use|service)|and conditions)|privacy policy|cookie (?:policy|settings)"
     r"|(?:uses?|accept) cookies|enable javascript|javascript is (?:disabled|required)|lorem ipsum"
     r"|click here to|sign up for our newsletter|log in to (?:comment|reply)|skip to (?:main )?content"
+    r"|tous droits réservés|conditions (?:générales )?d['’]utilisation|politique de (?:confidentialité|cookies)"
+    r"|(?:utilise|accepter) (?:des|les) cookies|cliquez ici pour|aller au contenu"
+    r"|alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|cookie-(?:richtlinie|einstellungen)"
+    r"|(?:verwendet|akzeptieren) cookies|cookies akzeptieren|klicken sie hier|zum inhalt springen"
+    r"|todos los derechos reservados|(?:términos|condiciones) de uso|política de (?:privacidad|cookies)"
+    r"|(?:utiliza|aceptar) cookies|haga clic aquí|saltar al contenido"
 )
 # Above this many words a line is prose that mentions such a phrase.
 BOILERPLATE_WORDS = 40

@@ -211,6 +211,16 @@ def test_line_rules(spark, docs, empty):
     assert line_rules.clean_lines(docs).count() == docs.count() and line_rules.clean_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("line", [
+    "© 2020 Example. All rights reserved.", "© 2020 Exemple. Tous droits réservés.", "Alle Rechte vorbehalten.",
+    "Todos los derechos reservados.", "Ce site utilise des cookies.", "Zum Inhalt springen", "Lea la política de privacidad.",
+])
+def test_boilerplate_in_four_languages(line):
+    assert line_rules.line_fails(line, line.split())
+    prose_about_it = f"{line} " + "word " * line_rules.BOILERPLATE_WORDS
+    assert not line_rules.line_fails(prose_about_it, prose_about_it.split())
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><a href=x>Home</a></nav>
 <div class="cookie-notice">We use cookies, as every site does, and say so at great length in this notice.</div>
 %s
