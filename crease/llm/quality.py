@@ -103,13 +103,20 @@ def fit(grams: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs:
     if len(set(labels.tolist())) < 2:
         prior = np.clip(share, 1e-3, 1 - 1e-3)
         return QualityModel(np.zeros(1, np.int64), np.zeros(1), 0.0, 0.0, float(np.log(prior / (1 - prior))))
-    features, uses = np.unique(np.concatenate(grams), return_counts=True)
+    # All documents' features lie one after the other, so that memory is given back as a whole.
+    held = np.concatenate(grams)
+    features, uses = np.unique(held, return_counts=True)
     features = features[uses > 1] if (uses > 1).any() else features
-    rows, shares = [], []
-    for g in grams:
-        at = np.minimum(np.searchsorted(features, g), len(features) - 1)
-        rows.append(at[features[at] == g])
-        shares.append(_shares(g)[features[at] == g])
+    at = np.minimum(np.searchsorted(features, held), len(features) - 1).astype(np.int32)
+    known = features[at] == held
+    del held, uses
+    at, ends = at[known], np.cumsum([len(g) for g in grams])
+    places = np.concatenate([[0], np.cumsum(known, dtype=np.int64)])[[0, *ends]]
+    values = np.empty(len(at))
+    for g, end, a, b in zip(grams, ends, places, places[1:]):
+        values[a:b] = _shares(g)[known[end - len(g):end]]
+    del known
+    rows = [at[a:b] for a, b in zip(places, places[1:])]
     numbers = np.random.default_rng(seed)
     order = numbers.permutation(len(rows))
     kept = order[: max(1, len(order) // 5)]
@@ -122,7 +129,8 @@ def fit(grams: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, epochs:
 
     # Hinge loss in the dual: one multiplier a document, between 0 and its cost.
     y = 2.0 * labels - 1
-    values = [ratio[r] * s for r, s in zip(rows, shares)]
+    values *= ratio[at]
+    values = [values[a:b] for a, b in zip(places, places[1:])]
     square = np.array([v @ v + 1 for v in values])
     most = cost * len(fitted) / (2 * np.maximum(1, np.bincount(labels[fitted], minlength=2)))[labels]
     weights, bias, dual = np.zeros(len(features)), 0.0, np.zeros(len(rows))
@@ -175,7 +183,7 @@ def train(
 
     found = map_texts(texts, [label_col, text_col], [StructField("grams", ArrayType(LongType()))], start).toArrow()
     rows = [(label.as_py(), g.values.to_numpy()) for label, g in zip(*found.columns)]
-    rows.sort(key=lambda r: (r[0], r[1].tobytes()))
+    rows.sort(key=lambda r: (r[0], len(r[1]), zlib.crc32(r[1])))
     return fit([g for _, g in rows], np.array([label for label, _ in rows], np.int64))
 
 
