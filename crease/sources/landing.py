@@ -101,6 +101,15 @@ def spread(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores)
 
 
+def deal_out(files: DataFrame) -> DataFrame:
+    """Deal the landed files of a stream out to all cores by their path, whatever files hold them.
+
+    A Parquet file is read by one task for each of its row groups, and one row group
+    holds the text of hundreds of landed files.
+    """
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_path")
+
+
 # The manifest in SQL over a landing table registered as ``match_files``.
 FILE_MANIFEST_SQL = "SELECT file_path, file_size, modified_ts FROM match_files"
 

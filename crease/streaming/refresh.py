@@ -123,7 +123,7 @@ def start_ingest(spark: SparkSession, files: DataFrame, lay: Layout, trigger: di
 
     ``record_layout`` is 'document' (a value or an array per file) or 'lines'.
     """
-    recs = RC.classified_records(files, record_layout).select(*RECORD_COLUMNS)
+    recs = RC.classified_records(LD.deal_out(files), record_layout).select(*RECORD_COLUMNS)
     w = recs.writeStream.format("parquet").option("checkpointLocation", lay.checkpoint("ingest")).outputMode("append")
     w = w.trigger(**(trigger or {"availableNow": True}))
     return w.start(lay.records)

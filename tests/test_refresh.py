@@ -177,3 +177,14 @@ def test_a_batch_reads_only_the_buckets_of_its_matches(spark, tmp_path):
     assert sorted((r.match_type_number, r.revision) for r in found.collect()) == [(-1, 3), (250, 1)]
     # Three matches: at most three buckets, whatever the number of matches known.
     assert len({f.split("/range=")[0] for f in found.inputFiles()}) <= 3
+
+
+def test_files_of_one_landing_table_are_parsed_by_several_tasks(spark):
+    work = tempfile.mkdtemp(prefix="crease-refresh-")
+    lay = RF.Layout(os.path.join(work, "warehouse"))
+    D.landed(spark, [(f"json/{i}.json", D.text(D.match(i)), D.at(1)) for i in range(40)]).coalesce(1).write.parquet(f"{work}/landing")
+    RF.start_ingest(spark, RF.landed_stream(spark, f"{work}/landing"), lay).awaitTermination()
+    raw = RF.raw_table(spark, lay)
+    assert sorted(r.stg_file_name for r in raw.select("stg_file_name").collect()) == sorted(f"json/{i}.json" for i in range(40))
+    written = raw.select(F.input_file_name().alias("part")).distinct().count()
+    assert written > 1 or spark.sparkContext.defaultParallelism == 1
