@@ -163,13 +163,15 @@ def match_name_ids(docs: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     Batters are looked up in the innings' team and bowlers in the other one. The
     player '' stands for the team. Names without an id are left out.
     """
+    def named(team: Column, players: Column) -> Column:
+        return F.transform(F.array_distinct(players), lambda player: _named(team, player))
+
     def names(inn: Column) -> Column:
-        batting, bowling = inn.getField("team"), other_team(inn.getField("team"))
+        batting, bowling, bs = inn.getField("team"), other_team(inn.getField("team")), _innings_balls(inn)
         return F.concat(
             F.array(_named(batting, F.lit(_TEAM)), _named(bowling, F.lit(_TEAM))),
-            F.flatten(F.transform(_innings_balls(inn), lambda d: F.array(
-                _named(batting, d.getField("batter")), _named(batting, d.getField("non_striker")),
-                _named(bowling, d.getField("bowler"))))))
+            named(batting, F.concat(bs.getField("batter"), bs.getField("non_striker"))),
+            named(bowling, bs.getField("bowler")))
 
     used = docs.select("match_id", F.explode(F.array_distinct(
         F.flatten(F.transform(F.coalesce("innings", F.array()), names)))).alias("name"))

@@ -228,7 +228,9 @@ def _bucket() -> Column:
 def index_matches(rows: DataFrame, lay: Layout, first: int, end: int) -> None:
     """Add matches to the index, in place of what it holds for these batches."""
     columns = [part.split()[0] for part in INDEX_SCHEMA.split(", ")]
-    rows.select(*columns).withColumn("version", F.col("version").cast("long")).withColumns({"bucket": _bucket(), "range": F.lit(f"{first}-{end}")}).repartition("bucket").write.partitionBy(
+    # With a number of its own, this isn't merged into one task that would write every bucket's file.
+    tasks = min(KEY_BUCKETS, rows.sparkSession.sparkContext.defaultParallelism)
+    rows.select(*columns).withColumn("version", F.col("version").cast("long")).withColumns({"bucket": _bucket(), "range": F.lit(f"{first}-{end}")}).repartition(tasks, "bucket").write.partitionBy(
         "bucket", "range").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(lay.table("match_index"))
 
 

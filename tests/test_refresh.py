@@ -188,3 +188,17 @@ def test_files_of_one_landing_table_are_parsed_by_several_tasks(spark):
     assert sorted(r.stg_file_name for r in raw.select("stg_file_name").collect()) == sorted(f"json/{i}.json" for i in range(40))
     written = raw.select(F.input_file_name().alias("part")).distinct().count()
     assert written > 1 or spark.sparkContext.defaultParallelism == 1
+
+
+def test_index_of_matches_is_written_by_several_tasks(spark):
+    lay = RF.Layout(tempfile.mkdtemp(prefix="crease-refresh-"))
+    matches = spark.range(200).selectExpr(
+        "'T20' as match_type", "'male' as gender", "id as match_type_number", "1 as revision",
+        "timestamp'2024-01-01' as stg_modified_ts", "cast(id as string) as stg_file_name", "1L as stg_file_row_number",
+        "'' as stg_file_hashkey", "id as match_id", "0L as version")
+    RF.index_matches(matches, lay, 0, 1)
+    written = spark.read.parquet(lay.table("match_index"))
+    assert written.count() == 200
+    # A part file is named after the task that wrote it.
+    tasks = {os.path.basename(f)[:10] for f in written.inputFiles()}
+    assert len(tasks) > 1 or spark.sparkContext.defaultParallelism == 1
