@@ -13,6 +13,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from crease.llm.arrays import map_texts
 CAPACITY = 2048
 OPEN_SEQUENCES = 8192
 END_ID = 0
-# Bounds the memory of a task's cache of word tokens (about 150 bytes a word).
+# Bounds the memory of a worker's cache of word tokens (about 150 bytes a word).
 CACHED_WORDS = 1_500_000
 LONGEST_CACHED = 64
 PUNCTUATION = ".,;:!?*$%&#"
@@ -78,6 +79,12 @@ class WordTokenizer:
             (known if len(word) <= LONGEST_CACHED else rare)[word] = ids
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this process: a task finds the words that earlier tasks of the same worker learned."""
+    return WordTokenizer(definition)
+
+
 def token_pieces(
     docs: DataFrame,
     tokenizer_file: str,
@@ -104,7 +111,7 @@ def token_pieces(
     end = np.array([END_ID], "<u4").tobytes()
 
     def start():
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = word_tokenizer(definition.value)
         step = 4 * capacity
 
         def cut(columns):

@@ -78,6 +78,13 @@ def test_words_have_the_ids_of_the_whole_text():
     assert got == [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_tasks_of_a_worker_share_the_words_they_learned():
+    with open(packing.tokenizer_path(), encoding="utf-8") as f:
+        definition = f.read()
+    packing.word_tokenizer(definition).encode(["some uncommonly longish words"])
+    assert "uncommonly" in packing.word_tokenizer("".join([definition[:9], definition[9:]])).known
+
+
 def test_open_sequences_are_bounded_and_the_fullest_closes():
     bins = packing.OpenSequences(10, 2, 0)
     assert [bins.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
