@@ -11,6 +11,8 @@ the balls.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,11 +67,33 @@ def _lookup(df: DataFrame, dim: DataFrame, left_on: Column | list, dim_cols: lis
     return df.join(d, cond, "left").drop(*[f"{alias}__{c}" for c in dim_cols])
 
 
-def match_keys(docs: DataFrame, dims: dict[str, DataFrame], more: list[Column] | None = None) -> DataFrame:
+def _lookup_each(df: DataFrame, roles: list[tuple[str, DataFrame, list[str], list[str], str]]) -> DataFrame:
+    """Look up several names of each match at once; names that are null or unknown give a NULL id.
+
+    A role is the new column, the dimension, the columns with the name, those of
+    the dimension and its id. All dimensions are sent out together, as one small
+    table, instead of once for each role.
+    """
+    def key(columns: list[str]) -> Column:
+        return F.array(*[F.col(c).cast("string") for c in columns])
+
+    members, names = {}, []
+    for role, dim, columns, dim_columns, id_col in roles:
+        members[id_col] = dim.select(F.lit(id_col).alias("_kind"), key(dim_columns).alias("_name"), F.col(id_col).alias("_id"))
+        names.append(F.struct(F.lit(role).alias("role"), F.lit(id_col).alias("_kind"), key(columns).alias("_name")))
+    used = df.select("match_id", F.inline(F.array(*names))).where(F.forall("_name", lambda part: part.isNotNull()))
+    found = used.join(broadcast_if_small(reduce(DataFrame.unionByName, members.values())), ["_kind", "_name"])
+    ids = found.groupBy("match_id").agg(*[F.max(F.when(F.col("role") == r[0], F.col("_id"))).alias(r[0]) for r in roles])
+    return df.join(ids, "match_id", "left")
+
+
+def match_keys(docs: DataFrame, dims: dict[str, DataFrame], more: list[Column] | None = None,
+               teams: dict[str, str] | None = None) -> DataFrame:
     """Each match's date, team, format, venue and referee ids.
 
     ``more`` are further columns, computed from the document before the lookups,
     so that the joins carry a few values for each match and never its innings.
+    ``teams`` names those of them that hold a team, by the column for its id.
     """
     o = info_col().getField("officials")
     df = docs.select(
@@ -78,13 +102,17 @@ def match_keys(docs: DataFrame, dims: dict[str, DataFrame], more: list[Column] |
         info_col().getField("venue").alias("_venue"), city_or_na().alias("_city"),
         F.get(o.getField("match_referees"), 0).alias("_referee"),
     )
-    df = _lookup(df, dims["date_dim"], F.col("_date"), ["full_dt"], "date_id", "date_id")
-    df = _lookup(df, dims["team_dim"], F.col("_ta"), ["team_name"], "team_id", "team_a_id")
-    df = _lookup(df, dims["team_dim"], F.col("_tb"), ["team_name"], "team_id", "team_b_id")
-    df = _lookup(df, dims["match_type_dim"], F.col("match_type"), ["match_type"], "match_type_id", "match_type_id")
-    df = _lookup(df, dims["venue_dim"], [F.col("_venue"), F.col("_city")], ["venue_name", "city"], "venue_id", "venue_id")
-    refs = broadcast_if_small(dims["referee_dim"]).where(F.col("referee_type") == "match_referee")
-    df = _lookup(df, refs, F.col("_referee"), ["referee_name"], "referee_id", "_ref_id")
+    team, venue = ["team_name"], ["venue_name", "city"]
+    refs = dims["referee_dim"].where(F.col("referee_type") == "match_referee")
+    df = _lookup_each(df, [
+        ("date_id", dims["date_dim"], ["_date"], ["full_dt"], "date_id"),
+        ("team_a_id", dims["team_dim"], ["_ta"], team, "team_id"),
+        ("team_b_id", dims["team_dim"], ["_tb"], team, "team_id"),
+        ("match_type_id", dims["match_type_dim"], ["match_type"], ["match_type"], "match_type_id"),
+        ("venue_id", dims["venue_dim"], ["_venue", "_city"], venue, "venue_id"),
+        ("_ref_id", refs, ["_referee"], ["referee_name"], "referee_id"),
+        *[(role, dims["team_dim"], [name], team, "team_id") for role, name in (teams or {}).items()],
+    ])
     return df.withColumn(
         "referee_id", F.when(F.col("_referee").isNull(), F.lit(0).cast("long")).otherwise(F.col("_ref_id"))
     ).drop("_ref_id", "_date", "_ta", "_tb", "_venue", "_city", "_referee")
@@ -135,9 +163,7 @@ def match_fact(docs: DataFrame, dims: dict[str, DataFrame], keep_key: bool = Fal
         match_result().alias("match_result"),
         toss.getField("winner").alias("_toss_winner"),
         info_col().getField("outcome").getField("winner").alias("_winner"),
-    ])
-    df = _lookup(df, dims["team_dim"], F.col("_toss_winner"), ["team_name"], "team_id", "toss_winner_team_id")
-    df = _lookup(df, dims["team_dim"], F.col("_winner"), ["team_name"], "team_id", "winner_team_id")
+    ], {"toss_winner_team_id": "_toss_winner", "winner_team_id": "_winner"})
     cols = [f.name for f in MATCH_FACT.fields]
     keys = [*MATCH_KEY, "stg_file_name", "stg_file_row_number", "revision", "city"] if keep_key else []
     return df.select(*keys, *cols)

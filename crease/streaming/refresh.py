@@ -292,7 +292,8 @@ def _extend(spark, existing: DataFrame | None, candidates: DataFrame, keys: list
             schema: str, state: dict[str, int], ordered: bool = False) -> tuple[DataFrame, DataFrame]:
     """New dimension members numbered after the largest id so far; returns (new rows, full dimension)."""
     current = existing if existing is not None else _empty_like(spark, schema)
-    fresh = candidates.select(*keys).distinct().join(current.select(*keys), keys, "left_anti")
+    # Both sides are shuffled by their keys: a dimension grows with the history.
+    fresh = candidates.select(*keys).distinct().join(current.select(*keys).hint("merge"), keys, "left_anti")
     start = state.get(id_col, 0)
     numbered = ordered_ids(fresh, keys[0], id_col, start) if ordered else dense_ids(fresh, keys, id_col, start)
     # New members are few; keep them so the write, the lookups and the id
@@ -312,14 +313,14 @@ def choose_versions(spark: SparkSession, lay: Layout, docs: DataFrame, batch_id:
     known = known_matches(spark, lay, keys, batch_id).persist()
     best = match_identity(docs).join(winner_ids(docs, rule), DOC_ID, "left_semi")
     held = known.select(*MATCH_KEY, "match_id", order_key(rule).alias("held"))
-    best = best.join(broadcast_if_small(held), MATCH_KEY, "left")
+    best = best.join(held.hint("merge"), MATCH_KEY, "left")
     # By arrival, a match that is there stays as it is.
     better = F.lit(False) if rule == "arrival" else order_key(rule) < F.col("held")
     best = best.where(F.col("held").isNull() | better).select(*DOC_ID, "match_id", *MATCH_KEY).persist()
     new = dense_ids(best.where("match_id is null").select(*DOC_ID), DOC_ID, "match_id", last_id)
     old = best.where("match_id is not null")
     ids = old.select("match_id", *DOC_ID).unionByName(new).persist()
-    replaced = known.join(broadcast_if_small(old.select(*MATCH_KEY)), MATCH_KEY, "left_semi").persist()
+    replaced = known.join(old.select(*MATCH_KEY).hint("merge"), MATCH_KEY, "left_semi").persist()
     ids.count(), replaced.count()
     for used in (keys, known, best):
         used.unpersist()
@@ -348,13 +349,12 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
     state = _read_state(spark, lay, batch_id)
 
     ids, replaced = choose_versions(spark, lay, docs, batch_id, rule, state.get("match_id", 0))
-    win = docs.join(broadcast_if_small(ids), DOC_ID).persist()
-    lost = docs.join(broadcast_if_small(ids), DOC_ID, "left_anti").select(*RC.LINEAGE_COLUMNS).unionByName(
-        replaced.select(*RC.LINEAGE_COLUMNS))
+    chosen = docs.join(broadcast_if_small(ids), DOC_ID, "left").persist()
+    win = chosen.where("match_id is not null")
+    lost = chosen.where("match_id is null").select(*RC.LINEAGE_COLUMNS).unionByName(replaced.select(*RC.LINEAGE_COLUMNS))
     write_batch(lost.withColumn("reason", F.lit(RC.REASON_DUPLICATE_MATCH)), lay, "rejects", batch_id)
     if not replaced.isEmpty():
         write_batch(replaced.select(*MATCH_KEY, "match_id", "version"), lay, "replaced", batch_id)
-    index_matches(win.where(COMPLETE_KEY).withColumn("version", F.lit(batch_id)), lay, batch_id, batch_id + 1)
 
     # Clean layer.
     write_batch(C.match_header(win), lay, "match_detail_clean", batch_id)
@@ -411,9 +411,13 @@ def process_batch(spark: SparkSession, lay: Layout, batch: DataFrame, batch_id:
         for name, df in new_ids.items()]
     write_batch(reduce(DataFrame.unionByName, maxima), lay, "_state", batch_id)
 
+    # After all else that reads the batch: Spark drops what it has cached from a folder that is written to,
+    # and the choice of versions was read from the index.
+    index_matches(win.where(COMPLETE_KEY).withColumn("version", F.lit(batch_id)), lay, batch_id, batch_id + 1)
+
     # Completion marker last: readers ignore batches without it.
     finish_batch(spark, lay, batch_id)
-    for df in (docs, win, teams, dims["player_dim"], ids, replaced, new_teams, new_players, new_venues,
+    for df in (docs, chosen, teams, dims["player_dim"], ids, replaced, new_teams, new_players, new_venues,
                new_fmts, cached_refs, new_days):
         df.unpersist()
 

@@ -381,3 +381,12 @@ def test_a_match_without_a_venue_keeps_its_city(spark):
     assert [names[i] for i in (ball.batter_id, ball.non_striker_id, ball.bowler_id)] == ["A1", "A2", "B1"]
     assert C.delivery_detail(docs).schema["wickets"].dataType.simpleString() == (
         "array<struct<player_out:string,kind:string,fielders:array<struct<name:string>>>>")
+
+
+def test_names_of_a_match_are_looked_up_in_one_broadcast(spark):
+    docs = _raw_docs(D.landed(spark, [("f.json", D.text(D.match(1)), D.at(1))]))
+    keyed, dims = FT.with_match_ids(docs), _dims(docs)
+    plan = FT.match_fact(keyed.localCheckpoint(), {name: d.localCheckpoint() for name, d in dims.items()})
+    assert plan._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange") <= 2
+    row, teams = plan.first(), {r["team_name"]: r["team_id"] for r in dims["team_dim"].collect()}
+    assert (row["team_a_id"], row["team_b_id"]) == (teams["Alpha XI"], teams["Beta Side"])
