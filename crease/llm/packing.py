@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,11 @@ from crease.llm.arrays import map_texts
 CAPACITY = 2048
 OPEN_SEQUENCES = 8192
 END_ID = 0
-# Bounds the memory of a worker's cache of word tokens (about 150 bytes a word).
-CACHED_WORDS = 1_500_000
+# Bounds the memory of a worker's cache of word tokens (about 200 bytes a word). An executor may have more
+# workers than cores, as Spark keeps those of earlier stages and uses them in turn.
+CACHED_WORDS = 600_000
+# Words that stay when the cache is full: the first to be met, among which are the most frequent.
+KEPT_WORDS = 400_000
 LONGEST_CACHED = 64
 PUNCTUATION = ".,;:!?*$%&#"
 
@@ -50,7 +54,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > CACHED_WORDS:
-            self.known = {"": b""}
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
         words = [t.replace("\n", " ").split(" ") for t in texts]
         rare: dict[str, bytes] = {}
         self._learn(set().union(*words).difference(self.known), rare)

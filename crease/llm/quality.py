@@ -27,7 +27,7 @@ from crease.llm.sampling import hash_sample
 SAMPLE = 4000
 ACCEPTED = 0.7
 WORDS_IN_GRAM = 3
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 ENDS = ".,;:!?*$%&#|<>()[]{}\"'-_=+~/\\@"
 WORD = re.compile(r"\S+")
 # Features from here on are hashed words and pairs of words; those below are shapes.

@@ -85,6 +85,19 @@ def test_tasks_of_a_worker_share_the_words_they_learned():
     assert "uncommonly" in packing.word_tokenizer("".join([definition[:9], definition[9:]])).known
 
 
+def test_a_full_cache_of_words_keeps_the_first(monkeypatch):
+    with open(packing.tokenizer_path(), encoding="utf-8") as f:
+        tokenizer = packing.WordTokenizer(f.read())
+    monkeypatch.setattr(packing, "CACHED_WORDS", 20)
+    monkeypatch.setattr(packing, "KEPT_WORDS", 10)
+    first = tokenizer.encode(["often used"])
+    for i in range(10):
+        tokenizer.encode([" ".join(f"w{i}x{j}" for j in range(8))])
+        assert len(tokenizer.known) <= 20 + 8
+    assert {"often", "used"} <= tokenizer.known.keys()
+    assert tokenizer.encode(["often used"]) == first
+
+
 def test_open_sequences_are_bounded_and_the_fullest_closes():
     bins = packing.OpenSequences(10, 2, 0)
     assert [bins.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
