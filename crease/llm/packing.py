@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -34,14 +34,49 @@ CACHED_WORDS = 600_000
 KEPT_WORDS = 400_000
 LONGEST_CACHED = 64
 PUNCTUATION = ".,;:!?*$%&#"
+# The first code point after the Latin letters that are in use.
+LATIN_END = 0x250
+
+
+class WordIds(dict):
+    """The token ids of words, as little-endian unsigned 32-bit numbers; a word is tokenised when first asked for."""
+
+    def __init__(self, tokenizer, words: Iterable[tuple[str, bytes]] = ()):
+        super().__init__(words)
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        # What the model gets to see of each Latin letter. Runs of letters reach it whole, so words of such
+        # letters need no normalising and splitting, which take longer than the model does.
+        self.letters = {}
+        if tokenizer.normalizer and tokenizer.pre_tokenizer:
+            for letter in filter(str.isalpha, map(chr, range(LATIN_END))):
+                normal = tokenizer.normalizer.normalize_str(letter)
+                if normal.isalpha():
+                    self.letters[letter] = "".join(p for p, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        self.seen_as = str.maketrans(self.letters)
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(PUNCTUATION)
+        if not word:
+            ids = b""
+        elif self.letters.keys() >= set(word):
+            ids = array("I", [t.id for t in self.model.tokenize(word.translate(self.seen_as))]).tobytes()
+        # Letters and the punctuation after them are split apart anyway. But a
+        # capital dotted I ends in a combining dot in lower case, which joins them.
+        elif stem is not word and stem.isalpha() and stem.lower().isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = array("I", self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids).tobytes()
+        if len(word) <= LONGEST_CACHED:
+            self[word] = ids
+        return ids
 
 
 class WordTokenizer:
     """Token ids of texts, keeping the ids of words seen before.
 
-    For tokenizers that split texts at white space before anything else, such
-    as BPE with word ends: the ids of a text are then those of its words in
-    turn, and most words of a corpus are repeats.
+    For tokenizers that split texts at white space before anything else and
+    keep runs of letters together, such as BPE with word ends: the ids of a text
+    are then those of its words in turn, and most words of a corpus are repeats.
     """
 
     def __init__(self, definition: str):
@@ -49,38 +84,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = WordIds(self.tokenizer)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         if len(self.known) > CACHED_WORDS:
-            self.known = dict(islice(self.known.items(), KEPT_WORDS))
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        rare: dict[str, bytes] = {}
-        self._learn(set().union(*words).difference(self.known), rare)
-        if rare:
-            return [b"".join([self.known[w] if w in self.known else rare[w] for w in ws]) for ws in words]
-        known = self.known.__getitem__
-        return [b"".join(map(known, ws)) for ws in words]
-
-    def _learn(self, words: set[str], rare: dict[str, bytes]) -> None:
-        known, stems, whole = self.known, {}, set()
-        for word in words:
-            stem = word.rstrip(PUNCTUATION)
-            # Letters and the punctuation after them are split apart anyway. But a
-            # capital dotted I ends in a combining dot in lower case, which joins them.
-            if stem and stem is not word and stem.isalpha() and stem.lower().isalpha():
-                stems[word] = stem, word[len(stem):]
-                whole.update(stems[word])
-            else:
-                whole.add(word)
-        new = [w for w in whole if w not in known]
-        for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            into = known if len(word) <= LONGEST_CACHED else rare
-            into[word] = array("I", got.ids).tobytes()
-        for word, (stem, end) in stems.items():
-            ids = (known[stem] if stem in known else rare[stem]) + (known[end] if end in known else rare[end])
-            (known if len(word) <= LONGEST_CACHED else rare)[word] = ids
+            self.known = WordIds(self.tokenizer, islice(self.known.items(), KEPT_WORDS))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, t.replace("\n", " ").split(" "))) for t in texts]
 
 
 @lru_cache(maxsize=1)

@@ -78,6 +78,21 @@ def test_words_have_the_ids_of_the_whole_text():
     assert got == [Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_latin_words_need_only_the_model():
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(packing.tokenizer_path())
+    latin = "".join(filter(str.isalpha, map(chr, range(0x250)))).replace("İ", "")
+    texts = ["Élan GROẞ. straße, cœur", " ".join(latin), latin, latin[::-1], "ΟΔΟΣ. Слово, e\u0301t\u0331 \u212aelvin 漢字 İ"]
+    with open(packing.tokenizer_path(), encoding="utf-8") as f:
+        words = packing.WordTokenizer(f.read())
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)]
+    assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+    words.known.tokenizer = None  # only the model is left
+    assert np.frombuffer(words.encode(["Cœurs élancés"])[0], "<u4").tolist() == whole.encode("Cœurs élancés").ids
+
+
 def test_tasks_of_a_worker_share_the_words_they_learned():
     with open(packing.tokenizer_path(), encoding="utf-8") as f:
         definition = f.read()
