@@ -154,7 +154,8 @@ def load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return WH.load_raw(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "raw-load")).raw()
+    load = WH.load_raw(spark, backlog_files(spark, tables_dir), new_work_dir(spark, "raw-load"))
+    return load.raw().select(*RC.RAW_COLUMNS)
 
 
 def _loaded_warehouse(spark: SparkSession, tables_dir: str) -> tuple[WH.Warehouse, DataFrame]:
